@@ -155,7 +155,7 @@ def limit_groups(df: DataFrame, key: str, n: int) -> DataFrame:
     first = df.select(key).distinct().orderBy(key).limit(n)
     if n <= BROADCAST_GROUP_LIMIT:
         first = F.broadcast(first)
-    return df.join(first, on=key, how="left_semi")
+    return df.join(first, on=key, how="left_semi").select(*df.columns)
 
 
 def key_fraction(keys: Sequence[str | Column], seed: int) -> Column:
