@@ -40,6 +40,15 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
     return ranked.agg(F.count(F.lit(1)).alias("n"), pearson_expr("_rx", "_ry").alias("spearman"))
 
 
+def correlations(df: DataFrame, x: str, y: str) -> DataFrame:
+    """One row over rows having both values: n, Pearson and Spearman correlation."""
+    both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(x, y)
+    ranked = average_ranks(average_ranks(both, x, "_rx"), y, "_ry")
+    return ranked.agg(
+        F.count(F.lit(1)).alias("n"), pearson_expr(x, y).alias("pearson"), pearson_expr("_rx", "_ry").alias("spearman")
+    )
+
+
 def mean_squared_error(df: DataFrame, label: str = "label", prediction: str = "prediction") -> float | None:
     """Mean squared difference, without a square root."""
     return df.agg(F.avg(F.pow(F.col(label) - F.col(prediction), 2))).first()[0]
