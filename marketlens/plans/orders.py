@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.relational import filter_status_window, latest_versions
-from marketlens.session import table
+from marketlens.session import scratch_path, table
 
 ORDER_COLUMNS = [
     "order_id",
@@ -241,3 +241,34 @@ def approx_distinct_buyers_daily(spark: SparkSession, root: str, rsd: float = 0.
     return feed.groupBy("merchant_id", F.to_date("trade_time").alias("trade_date")).agg(
         F.approx_count_distinct("member_id", rsd).alias("buyers_approx")
     )
+
+
+def order_report_incremental(
+    spark: SparkSession,
+    root: str,
+    report_path: str | None = None,
+    checkpoint_path: str | None = None,
+    statuses: Sequence[str] = REPORT_STATUSES,
+    start: str = REPORT_START,
+    end: str = REPORT_END,
+) -> DataFrame:
+    """The daily merchant order report maintained from ``trade_orders`` read as a stream.
+
+    With the same ``report_path`` and ``checkpoint_path`` a later call picks
+    up newly arrived feed files and updates only what they change.
+    """
+    from marketlens.streaming.order_report import run_incremental_report
+
+    schema = table(spark, root, "trade_orders").schema
+    report = run_incremental_report(
+        spark,
+        root,
+        schema,
+        report_path or scratch_path(spark, "order-report"),
+        checkpoint_path or scratch_path(spark, "order-report-progress"),
+        statuses,
+        start,
+        end,
+        glob="trade_orders.parquet",
+    )
+    return report if report is not None else daily_merchant_order_report(spark, root).limit(0)
