@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import boosting, features, metrics, supervised
 from marketlens.operators.relational import split_by_key
 from marketlens.session import scratch_path, table
-from marketlens.sources.files import write_text
+from marketlens.sources.files import read_delimited, write_text
 
 N_FEATURES = 40
 HOLDOUT_SEED = 2016
@@ -260,3 +260,16 @@ def credit_regularized_boosting_eval(spark: SparkSession, root: str, lam: float
     row = {"test_rows": scored.count(), "auc": _auc(scored, "score"), "train_loss": model.train_loss}
     scored.unpersist()
     return _one_row(spark, row, "test_rows bigint, auc double, train_loss array<double>")
+
+
+SCORE_SCHEMA = "uid bigint, score double"
+
+
+def write_scores(scores: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write ``uid,score`` lines; parallel part files unless ``single_file`` is asked for."""
+    write_text(scores, path, ["uid", "score"], ",", single_file)
+
+
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``uid,score`` lines back with a fixed schema, failing on malformed lines."""
+    return read_delimited(spark, path, SCORE_SCHEMA, ",")
