@@ -159,3 +159,16 @@ def test_libsvm_style_examples_fill_missing_with_zero(spark, tmp_path):
     root = write_tables(spark, str(tmp_path), weather_obs=(rows, schema))
     ex = weather.rain_examples(spark, root).collect()
     assert [(r["label"], r["features"]) for r in ex] == [(1.0, [0.0, 50.0, 1000.0, 0.0, 0.0])]
+
+
+def test_in_row_and_distributed_kmeans_agree(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = [(f"g{g}", float(int(rnd.paretovariate(1.1)))) for g in range(5) for _ in range(rnd.randint(1, 60))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    a = {r["g"]: tuple(r)[1:] for r in clustering.grouped_kmeans_1d(df, "g", "v").collect()}
+    b = {r["g"]: tuple(r)[1:] for r in clustering.grouped_kmeans_1d(df, "g", "v", in_row_limit=3).collect()}
+    assert a == b
+    one = clustering.grouped_kmeans_1d(df, None, "v").first()
+    assert one["points"] == len(rows)
