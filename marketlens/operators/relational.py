@@ -28,9 +28,23 @@ def project(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     return df.select(*columns)
 
 
-def drop_repeats(df: DataFrame, keys: str | Iterable[str]) -> DataFrame:
-    """Keep one row per key, for tables whose rows equal in ``keys`` are copies."""
-    return df.dropDuplicates(_cols(keys))
+def drop_repeats(df: DataFrame, keys: str | Iterable[str], columns: Sequence[str] | None = None,
+                 by_key: bool = False) -> DataFrame:
+    """One row per key, for tables whose rows equal in ``keys`` are exact copies.
+
+    Because such rows are identical, ``distinct`` over the key and the wanted
+    ``columns`` removes exactly the copies. It plans as a hash aggregate with
+    map-side combine; ``dropDuplicates`` would need ``first()`` buffers over
+    string columns, which fall back to a sort-based aggregate. With
+    ``by_key`` the rows are first hash-partitioned on the key alone, so later
+    per-key aggregations (say, per document and term) need no new shuffle.
+    """
+    keys = _cols(keys)
+    cols = [c for c in (columns if columns is not None else df.columns) if c not in keys]
+    out = df.select(*keys, *cols)
+    if by_key:
+        out = out.repartition(*keys)
+    return out.distinct()
 
 
 def latest_versions(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import HASH_FEATURES, java_split, term_index
+from marketlens.session import cut_lineage
 
 
 def _keys(doc: str | Sequence[str]) -> list[str]:
@@ -23,10 +24,21 @@ def _keys(doc: str | Sequence[str]) -> list[str]:
 def term_frequencies(docs: DataFrame, doc: str | Sequence[str], tokens: str = "tokens") -> DataFrame:
     """Occurrences of every term in every document: ``(doc..., term, tf)``."""
     keys = _keys(doc)
-    terms = docs.select(*keys, F.explode(tokens).alias("term"))
+    terms = explode_terms(docs.select(*keys, tokens), tokens)
     return terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def explode_terms(docs: DataFrame, tokens: str = "tokens", out: str = "term") -> DataFrame:
+    """One row per token occurrence.
+
+    ``explode_outer`` plus a null filter, rather than ``explode``: a plain
+    explode makes Spark infer ``size(tokens) > 0`` and push it into the scan,
+    which would evaluate the segmentation expression a second time.
+    """
+    others = [c for c in docs.columns if c != tokens]
+    return docs.select(*others, F.explode_outer(tokens).alias(out)).where(F.col(out).isNotNull())
+
+
 def document_frequencies(tf: DataFrame) -> DataFrame:
     """Documents containing each term, from a long-form term-frequency table."""
     return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
@@ -54,8 +66,12 @@ def term_weights(weights: DataFrame) -> DataFrame:
 
 
 def corpus_tfidf_pairs(docs: DataFrame, doc: str | Sequence[str], tokens: str = "tokens") -> DataFrame:
-    """Tokenised documents to their distinct non-zero (term, weight) pairs in one plan."""
-    tf = term_frequencies(docs, doc, tokens)
+    """Tokenised documents to their distinct non-zero (term, weight) pairs.
+
+    The term-frequency table is used twice (document frequencies and the
+    join), so it is materialised once in the checkpoint folder.
+    """
+    tf = cut_lineage(term_frequencies(docs, doc, tokens))
     n = docs.count()
     return term_weights(tfidf(tf, idf_fit(tf, n), doc))
 

@@ -19,9 +19,9 @@ MIN_CONFIDENCE = 0.3
 RULE_SEPARATOR = "\x01"
 
 
-def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Order lines with repeated (order_id, line_no) rows removed."""
-    return drop_repeats(table(spark, root, "order_lines"), ["order_id", "line_no"])
+def distinct_lines(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Order lines (keys plus ``columns``) with repeated (order_id, line_no) rows removed."""
+    return drop_repeats(table(spark, root, "order_lines"), ["order_id", "line_no"], columns)
 
 
 def item_names(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +182,7 @@ def item_sales(spark: SparkSession, root: str) -> DataFrame:
     Quantities are summed per (merchant, item) before the catalogue join, so
     the join sees one row per sold item instead of one per line.
     """
-    lines = distinct_lines(spark, root)
+    lines = distinct_lines(spark, root, ["merchant_id", "item_id", "qty"])
     per_item = lines.groupBy("merchant_id", "item_id").agg(
         F.sum(F.coalesce(F.col("qty"), F.lit(0))).alias("_units")
     )
@@ -201,7 +201,7 @@ GROUP BY d.merchant_id, g.item_name
 
 def top_items_per_merchant(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each merchant's ``k`` best-selling items by units, ties by item id."""
-    units = distinct_lines(spark, root).groupBy("merchant_id", "item_id").agg(
+    units = distinct_lines(spark, root, ["merchant_id", "item_id", "qty"]).groupBy("merchant_id", "item_id").agg(
         F.sum(F.coalesce(F.col("qty"), F.lit(0))).cast("long").alias("units")
     )
     ranked = top_k_per_group(units, "merchant_id", [F.desc("units"), F.asc("item_id")], k)

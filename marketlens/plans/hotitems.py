@@ -81,7 +81,7 @@ def hot_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def item_corpus_weights(spark: SparkSession, root: str) -> DataFrame:
     """Per item id: occurrences over all orders, orders containing it, and total weighted by IDF."""
-    lines = distinct_lines(spark, root).select("order_id", "item_id")
+    lines = distinct_lines(spark, root, ["item_id"])
     n_orders = table(spark, root, "order_lines").select("order_id").distinct().count()
     return txt.item_corpus_weights(lines, "order_id", "item_id", n_orders)
 
@@ -103,7 +103,7 @@ def denoised_hot_keywords(spark: SparkSession, root: str) -> DataFrame:
     goods = table(spark, root, "goods").where(F.col("item_name").isNotNull()).select("item_id", "item_name")
     named = hot.join(goods, "item_id")
     pattern = lexicon_pattern(spark, root)
-    terms = named.select("item_id", F.explode(segment("item_name", pattern)).alias("term"))
+    terms = txt.explode_terms(named.select("item_id", segment("item_name", pattern).alias("tokens")))
     return terms.groupBy("term").agg(
         F.count_distinct("item_id").alias("items"), F.count(F.lit(1)).alias("occurrences")
     )

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import keep_terms, lexicon_terms, segment, segmentation_pattern
 from marketlens.operators import text as txt
-from marketlens.operators.relational import index_rows, split_by_key
-from marketlens.session import scratch_path, table
+from marketlens.operators.relational import drop_repeats, index_rows, split_by_key
+from marketlens.session import cut_lineage, scratch_path, table
 from marketlens.sources.files import write_text
 
 NOUN_TAG = "n"
 
 
-def distinct_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """One row per review_id."""
-    return table(spark, root, "reviews").dropDuplicates(["review_id"])
+def distinct_reviews(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per review_id (rows sharing a review_id are copies)."""
+    return drop_repeats(table(spark, root, "reviews"), "review_id", columns, by_key=True)
 
 
 def lexicon_pattern(spark: SparkSession, root: str) -> str:
@@ -37,7 +37,7 @@ def nouns_of(spark: SparkSession, root: str) -> list[str]:
 def tokenize_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Per review, its words in text order by forward longest match with the lexicon."""
     pattern = lexicon_pattern(spark, root)
-    return distinct_reviews(spark, root).select("review_id", segment("text", pattern).alias("tokens"))
+    return distinct_reviews(spark, root, ["text"]).select("review_id", segment("text", pattern).alias("tokens"))
 
 
 def noun_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -53,23 +53,30 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 def hash_vocabulary(spark: SparkSession, root: str, num_features: int = 1 << 20) -> DataFrame:
     """Every corpus term with its hashed index and how many other terms share it."""
-    terms = tokenize_reviews(spark, root).select(F.explode("tokens").alias("term"))
+    terms = txt.explode_terms(tokenize_reviews(spark, root).select("tokens"))
     return txt.hash_vocabulary(terms, num_features)
 
 
+def review_count(spark: SparkSession, root: str) -> int:
+    """Number of distinct reviews (the document count N), from the ids alone."""
+    return table(spark, root, "reviews").select("review_id").distinct().count()
+
+
 def idf_fit(spark: SparkSession, root: str, min_doc_freq: int = 0) -> DataFrame:
     """Inverse document frequency of every term over all reviews."""
-    docs = tokenize_reviews(spark, root)
-    n = docs.count()
-    return txt.idf_fit(txt.term_frequencies(docs, "review_id"), n, min_doc_freq)
+    tf = txt.term_frequencies(tokenize_reviews(spark, root), "review_id")
+    return txt.idf_fit(tf, review_count(spark, root), min_doc_freq)
 
 
 def review_tfidf(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Long-form term frequencies and their TF-IDF weights."""
-    docs = tokenize_reviews(spark, root)
-    n = docs.count()
-    tf = txt.term_frequencies(docs, "review_id")
-    return tf, txt.tfidf(tf, txt.idf_fit(tf, n), "review_id")
+    """Long-form term frequencies and their TF-IDF weights.
+
+    The term-frequency table feeds both the document frequencies and the
+    join, so it is materialised once in the checkpoint folder instead of
+    segmenting every review twice.
+    """
+    tf = cut_lineage(txt.term_frequencies(tokenize_reviews(spark, root), "review_id"))
+    return tf, txt.tfidf(tf, txt.idf_fit(tf, review_count(spark, root)), "review_id")
 
 
 def tfidf(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import clustering, metrics, supervised
-from marketlens.operators.relational import split_by_key
+from marketlens.operators.relational import drop_repeats, split_by_key
 from marketlens.session import scratch_path, table
 
 READINGS = ["temp_c", "humidity", "pressure_hpa", "wind_ms", "precip_mm"]
@@ -24,8 +24,8 @@ KMEANS_SEED = 7
 
 
 def distinct_readings(spark: SparkSession, root: str) -> DataFrame:
-    """One row per obs_id."""
-    return table(spark, root, "weather_obs").dropDuplicates(["obs_id"])
+    """One row per obs_id (rows sharing an obs_id are copies)."""
+    return drop_repeats(table(spark, root, "weather_obs"), "obs_id")
 
 
 def weather_correlations(spark: SparkSession, root: str) -> DataFrame:
