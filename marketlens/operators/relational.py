@@ -236,7 +236,12 @@ def ordered_prefix(
     totals of the buckets below it, which are a few numbers per bucket. With
     unique order keys and no weight this is a consecutive 0-based index.
     """
+    from marketlens.session import cut_lineage
+
     buckets = buckets or _default_buckets(df)
+    # Three passes read the input (quantiles, bucket totals, the ranking), so
+    # it is materialised once rather than recomputed by each.
+    df = cut_lineage(df)
     b = _bucket_column(df, order_cols[0], buckets)
     staged = df.withColumn("_bucket", b)
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order_cols])

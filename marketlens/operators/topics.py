@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import cut_lineage
+
 
 @dataclass
 class TopicModel:
@@ -52,7 +54,7 @@ def lda_fit(docs: DataFrame, doc: str, tokens: str, k: int = 6, iters: int = 20,
     """LDA (expectation-maximisation by default) on the documents' TF-IDF vectors."""
     n = docs.count()
     vectors, cv = tfidf_vectors(docs, doc, tokens)
-    corpus = nonzero_documents(vectors, tokens, n).select(doc, "tfidf").cache()
+    corpus = cut_lineage(nonzero_documents(vectors, tokens, n).select(doc, "tfidf"))
     lda = LDA(k=k, maxIter=iters, seed=seed, optimizer=optimizer, featuresCol="tfidf")
     return TopicModel(lda.fit(corpus), list(cv.vocabulary), corpus)
 
@@ -111,8 +113,15 @@ def top_documents_per_topic(tm: TopicModel, doc: str, n: int = 10) -> DataFrame:
 
 
 def word2vec_fit(sentences: DataFrame, tokens: str, size: int = 100, min_count: int = 5, window: int = 5,
-                 iters: int = 1, seed: int = 7, partitions: int = 1) -> Word2VecModel:
-    """Skip-gram word vectors from token sequences."""
+                 iters: int = 1, seed: int = 7, partitions: int | None = None) -> Word2VecModel:
+    """Skip-gram word vectors from token sequences.
+
+    Training is spread over ``partitions`` tasks (default: the session's
+    shuffle partitions) whose updates Spark averages; a single partition
+    would push the whole corpus through one task.
+    """
+    if partitions is None:
+        partitions = int(sentences.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
     w2v = Word2Vec(vectorSize=size, minCount=min_count, windowSize=window, maxIter=iters, seed=seed,
                    inputCol=tokens, outputCol="_docvec", numPartitions=partitions)
     return w2v.fit(sentences)
