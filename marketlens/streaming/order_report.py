@@ -23,9 +23,11 @@ store provider (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.operators.relational import day_between
 
+# The per-order function travels to executors by value, so they need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEYS = ["system_id", "merchant_id", "merchant_type", "stat_date"]
 
 DELTA_SCHEMA = T.StructType(
@@ -74,31 +80,35 @@ def prepare_versions(feed: DataFrame, statuses: Sequence[str], start: str, end:
     )
 
 
+_DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
+
+
 def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Report deltas for one order when a newer version than the one held arrives."""
+    """Report deltas for one order when a newer version than the one held arrives.
+
+    Input rows are ``(order_id, version, qualifies, system_id, merchant_id,
+    merchant_type, stat_date)``; an order has a handful of rows, so plain
+    tuples are cheaper here than pandas indexing.
+    """
     newest = None
     for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["version"].idxmax()]
-            if newest is None or row["version"] > newest["version"]:
+        for row in pdf.itertuples(index=False, name=None):
+            if newest is None or row[1] > newest[1]:
                 newest = row
     if newest is None:
         return
     held = state.get if state.exists else None
-    if held is not None and held[0] >= newest["version"]:
+    if held is not None and held[0] >= newest[1]:
         return
     out = []
     if held is not None and held[1]:
         out.append((held[2], held[3], held[4], held[5], -1))
-    counted = bool(newest["qualifies"])
+    counted = bool(newest[2])
     if counted:
-        out.append((newest["system_id"], newest["merchant_id"], newest["merchant_type"], newest["stat_date"], 1))
-    state.update(
-        (int(newest["version"]), counted, newest["system_id"], newest["merchant_id"], newest["merchant_type"],
-         newest["stat_date"] if counted else None)
-    )
+        out.append((newest[3], newest[4], newest[5], newest[6], 1))
+    state.update((int(newest[1]), counted, newest[3], newest[4], newest[5], newest[6] if counted else None))
     if out:
-        yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
+        yield pd.DataFrame.from_records(out, columns=_DELTA_COLUMNS)
 
 
 def _latest_batch(spark: SparkSession, report_path: str, before: int | None = None) -> int | None:
