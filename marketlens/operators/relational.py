@@ -265,3 +265,15 @@ def ordered_prefix(
 def index_rows(df: DataFrame, order_by: str | Sequence[str], out: str = "doc_index") -> DataFrame:
     """Consecutive 0-based row numbers in ``order_by`` order (keys must be unique)."""
     return ordered_prefix(df, _cols(order_by), None, out).withColumn(out, F.col(out).cast("long"))
+
+
+def run_sql(spark, text: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
+    """Register ``tables`` under their names and run ``text`` with named parameters ``:name``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args=args or {})
+
+
+def join_predictions(actual: DataFrame, predicted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Actual and predicted values side by side; unscored pairs drop out, repeated keys multiply."""
+    return actual.join(predicted, list(keys), "inner")

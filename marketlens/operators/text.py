@@ -91,6 +91,11 @@ def hashed_term_frequencies(tf: DataFrame, doc: str | Sequence[str], num_feature
     )
 
 
+def join_terms(vocabulary: DataFrame, weights: DataFrame) -> DataFrame:
+    """Put words back on hashed weights: every term of an index gets every weight of that index."""
+    return vocabulary.select("term_index", "term").join(weights, "term_index", "inner")
+
+
 def item_corpus_weights(occurrences: DataFrame, doc: str, item: str, n_docs: int) -> DataFrame:
     """Per item: occurrences, documents containing it, and ``total * ln((N+1)/(df+1))``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import boosting, features, metrics, supervised
 from marketlens.operators.relational import split_by_key
 from marketlens.session import scratch_path, table
-from marketlens.sources.files import read_delimited, write_text
+from marketlens.sources.files import read_delimited, read_numbered_lines, write_text
 
 N_FEATURES = 40
 HOLDOUT_SEED = 2016
@@ -30,6 +30,12 @@ def loan_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
+def read_feature_rows(spark: SparkSession, export_root: str) -> tuple[DataFrame, DataFrame]:
+    """Valid rows and quarantined lines of an export folder tree (``train/...`` and ``test/...`` files)."""
+    lines = read_numbered_lines(spark, export_root)
+    return features.ingest_feature_lines(lines, N_FEATURES)
+
+
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     """Path and line number of every malformed export line."""
     return features.ingest_feature_lines(table(spark, root, "loan_lines"), N_FEATURES)[1]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,48 @@ def read_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFr
     return reader.text(root).select(F.col("_metadata.file_path").alias("path"), "value")
 
 
+def read_numbered_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Every text line under ``root`` as ``(path, line_no, line)``; ``path`` is relative to ``root``.
+
+    Files are read in parallel splits. A line's number is the number of
+    lines in the earlier splits of its file plus its position inside its own
+    split; positions come from the scan order (row ids are consecutive within
+    a split), so no window over lines and no per-file task is needed. The
+    scan is materialised once so the row ids cannot change between passes.
+    """
+    from urllib.parse import urlparse
+
+    from marketlens.session import cut_lineage
+
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    base = urlparse(root).path.rstrip("/") + "/"
+    full = F.col("_metadata.file_path")
+    rel = F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{base}') + {len(base)})")
+    scanned = cut_lineage(
+        reader.text(root).select(
+            rel.alias("path"),
+            full.alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_seq"),
+            F.col("value").alias("line"),
+        )
+    )
+    blocks = scanned.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    # One row per file split: earlier splits of the same file give the offset.
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    numbered = scanned.join(offsets, ["_file", "_block"])
+    line_no = F.col("_off") + (F.col("_seq") - F.col("_first")) + 1
+    return numbered.select("path", line_no.cast("long").alias("line_no"), "line")
+
+
+def read_partition(spark: SparkSession, root: str, column: str, value: str, fmt: str = "parquet") -> DataFrame:
+    """One partition of a ``column=value`` directory layout; other partitions are never listed into the scan."""
+    return spark.read.format(fmt).load(root).where(F.col(column) == F.lit(value))
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
     """Headerless delimited records with a fixed schema; malformed lines fail the read."""
     return (

@@ -105,3 +105,57 @@ def test_rcfile_roundtrip_in_hive_session(tmp_path):
     res = subprocess.run([sys.executable, "-c", script], cwd=str(tmp_path), capture_output=True, text=True,
                          timeout=600, env=env)
     assert "RCFILE-OK" in res.stdout, res.stderr[-3000:]
+
+
+def test_numbered_lines_across_splits_and_feature_rows(spark, sf, tmp_path):
+    rows = spark.read.parquet(f"{sf}/loan_lines.parquet").orderBy("path", "line_no").collect()
+    root = tmp_path / "exports"
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["path"], []).append(r)
+    for path, rs in by_file.items():
+        # Repeated (path, line_no) rows are copies: write each line once, in order.
+        seen = {}
+        for r in rs:
+            seen[r["line_no"]] = r["line"]
+        assert sorted(seen) == list(range(1, len(seen) + 1))
+        target = root / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("".join(seen[i].rstrip("\r") + "\n" for i in sorted(seen)), encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = {(r["path"], r["line_no"]): r["line"] for r in files.read_numbered_lines(spark, str(root)).collect()}
+        good, bad = credit.read_feature_rows(spark, str(root))
+        good_keys = {(r["path"], r["line_no"]) for r in good.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {(r["path"], r["line_no"]): r["line"].rstrip("\r") for r in rows}
+    assert got == want
+    table_good = {(r["path"], r["line_no"]) for r in credit.loan_lines_ingest(spark, sf).collect()}
+    assert good_keys == table_good
+    assert bad.count() == len(want) - len(table_good)
+
+
+def test_read_partition_prunes(spark, tmp_path):
+    df = spark.createDataFrame([("20151217", 1), ("20151218", 2), ("20151218", 3)], "dt string, v int")
+    df.write.partitionBy("dt").parquet(str(tmp_path / "p"))
+    one = files.read_partition(spark, str(tmp_path / "p"), "dt", "20151218")
+    assert sorted(r["v"] for r in one.collect()) == [2, 3]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan
+
+
+def test_run_sql_and_joins(spark):
+    from marketlens.operators import text as txt
+    from marketlens.operators.relational import join_predictions, run_sql
+
+    a = spark.createDataFrame([(1, 1, 5.0), (1, 1, 5.0), (2, 2, 3.0)], "u int, i int, rating double")
+    p = spark.createDataFrame([(1, 1, 4.5)], "u int, i int, prediction double")
+    assert join_predictions(a, p, ["u", "i"]).count() == 2
+    n = run_sql(spark, "SELECT count(*) AS n FROM r WHERE u = :u", {"r": a}, {"u": 2}).first()["n"]
+    assert n == 1
+    vocab = spark.createDataFrame([("a", 7), ("b", 7), ("c", 9)], "term string, term_index int")
+    w = spark.createDataFrame([(7, 0.5), (9, 1.5)], "term_index int, weight double")
+    assert sorted(tuple(r) for r in txt.join_terms(vocab, w).select("term", "weight").collect()) == [
+        ("a", 0.5), ("b", 0.5), ("c", 1.5)]
