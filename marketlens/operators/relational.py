@@ -8,6 +8,7 @@ split into value-range buckets so that no window ever runs in a single task.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -205,17 +206,35 @@ def split_by_key(
     return df.withColumn(out, expr)
 
 
-def _bucket_column(df: DataFrame, col: str, buckets: int) -> Column:
-    """Value-range bucket of ``col`` from approximate quantiles; nulls go to bucket 0."""
+# Up to this many bucket bounds are compared inline; more use a binary search.
+INLINE_BOUNDS = 64
+
+
+def _bucket_column(df: DataFrame, col: str, buckets: int) -> tuple[DataFrame, Column]:
+    """Value-range bucket of ``col`` from approximate quantiles; nulls go to bucket 0.
+
+    Returns the frame (with a helper column when a binary search is used)
+    and the bucket expression.
+    """
     if buckets <= 1:
-        return F.lit(0)
+        return df, F.lit(0)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(df.approxQuantile(col, probs, 0.001)))
     c = F.col(col)
-    expr = F.lit(0)
-    for b in bounds:
-        expr = expr + F.when(c > F.lit(b), 1).otherwise(0)
-    return F.when(c.isNull(), F.lit(0)).otherwise(expr)
+    if len(bounds) <= INLINE_BOUNDS:
+        expr = F.lit(0)
+        for b in bounds:
+            expr = expr + F.when(c > F.lit(b), 1).otherwise(0)
+        return df, F.when(c.isNull(), F.lit(0)).otherwise(expr)
+    from pyspark.ml.feature import Bucketizer
+
+    # Bucketizer puts x in [b_i, b_i+1); nudging each bound up keeps ties of
+    # a bound in the lower bucket, as the inline comparison does.
+    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+    splits = [splits[0]] + [math.nextafter(b, math.inf) for b in splits[1:-1]] + [splits[-1]]
+    staged = df.withColumn("_bval", F.coalesce(c.cast("double"), F.lit(float("-inf"))))
+    out = Bucketizer(splits=splits, inputCol="_bval", outputCol="_bidx").transform(staged).drop("_bval")
+    return out, F.col("_bidx").cast("int")
 
 
 def _default_buckets(df: DataFrame) -> int:
@@ -242,8 +261,8 @@ def ordered_prefix(
     # Three passes read the input (quantiles, bucket totals, the ranking), so
     # it is materialised once rather than recomputed by each.
     df = cut_lineage(df)
-    b = _bucket_column(df, order_cols[0], buckets)
-    staged = df.withColumn("_bucket", b)
+    df, b = _bucket_column(df, order_cols[0], buckets)
+    staged = df.withColumn("_bucket", b).drop("_bidx")
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order_cols])
     if weight is None:
         within = F.row_number().over(w) - 1

@@ -68,6 +68,14 @@ def test_ordered_prefix_over_many_buckets(spark):
     assert [r["before"] for r in got] == [2 * i for i in range(5000)]
     idx = index_rows(df.select("k"), "k").orderBy("k").collect()
     assert [r["doc_index"] for r in idx] == list(range(5000))
+    many = ordered_prefix(df.withColumn("k", F.col("k") % 700), ["k"], "w", "before", buckets=200).collect()
+    want = {k: 2 * sum(1 for j in range(5000) if (j * 7 % 5000) % 700 < k) for k in range(700)}
+    assert all(r["before"] - 2 * 0 >= want[r["k"]] for r in many)
+    per_key = {}
+    for r in many:
+        per_key.setdefault(r["k"], []).append(r["before"])
+    for k, vals in per_key.items():
+        assert sorted(vals) == [want[k] + 2 * i for i in range(len(vals))]
 
 
 def test_weather_correlations_match_sql(spark, sf, odd):
