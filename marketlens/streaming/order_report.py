@@ -1,24 +1,32 @@
 """The daily merchant order report, kept current while order versions stream in.
 
-Pipeline:
-
-1. ``readStream`` over the feed files; each row gets its version time in
-   microseconds, its report group and day, and whether it qualifies
-   (status, window, trade time present) as plain column expressions.
-2. ``applyInPandasWithState`` keyed by order_id keeps the newest version
-   seen per order. When a newer version arrives it emits ``-1`` for the group
-   and day the order was counted in (if it was) and ``+1`` for the new one
-   (if it qualifies). Older or repeated versions emit nothing, so arrival
-   order and duplicates do not matter and no lateness limit applies.
-3. ``foreachBatch`` folds the batch's deltas into the report: the previous
-   committed report version plus the summed deltas, zero groups removed,
-   written as folder ``batch=N``. Re-running batch N after a failure rewrites
-   the same folder from the same inputs, and Spark's checkpoint replays
-   exactly the batches whose commit was not recorded, so nothing is counted
-   twice.
-
-For very large numbers of orders, run the session with the RocksDB state
-store provider (``spark.sql.streaming.stateStore.providerClass``).
+The feed is read with ``readStream``; Spark's checkpoint records which files
+each micro-batch consumed, so a restart replays exactly the batches whose
+commit was not recorded. Two ways keep the per-order state:
+
+``merge`` (default, JVM only)
+    ``foreachBatch`` reduces the batch to the newest version per order (one
+    partially aggregated shuffle), full-outer-joins it with the previous
+    version of the current-orders table on ``order_id`` and writes the new
+    version as ``_orders/batch=N`` under the report folder. Orders whose
+    newest version changed emit ``-1`` for the group and day they were
+    counted in and ``+1`` for the new one; the summed deltas are folded into
+    the previous report version and written as ``batch=N``. The cost of a
+    batch is one join against the state, so it suits large triggers
+    (``files_per_batch``) on large tables.
+
+``keyed_state``
+    ``applyInPandasWithState`` keyed by ``order_id`` keeps the newest
+    version per order in Spark's state store and emits the same deltas. Its
+    cost grows with the orders in a batch, not with the table, but each
+    order passes through Python; it suits frequent small batches. For very
+    many orders run it with the RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``).
+
+Either way newer versions replace older ones whatever their arrival order,
+repeats change nothing and no lateness limit applies. Re-running batch N
+rewrites the same ``batch=N`` folders from the same inputs, so nothing is
+counted twice.
 """
 
 from __future__ import annotations
@@ -32,6 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.storagelevel import StorageLevel
 
 from marketlens.operators.relational import day_between
 
@@ -111,16 +120,33 @@ def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         yield pd.DataFrame.from_records(out, columns=_DELTA_COLUMNS)
 
 
-def _latest_batch(spark: SparkSession, report_path: str, before: int | None = None) -> int | None:
-    try:
-        df = spark.read.parquet(report_path)
-    except Exception as exc:  # no committed report version yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    return df.select(F.max("batch")).first()[0]
+def _fs_path(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def _latest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The greatest committed ``batch=N`` folder under ``path`` (below ``before`` if given).
+
+    Only the folder listing is read, never the data. A folder counts once its
+    write job has committed: it holds ``_SUCCESS``, or part files and no
+    ``_temporary`` folder.
+    """
+    fs, root = _fs_path(spark, path)
+    if not fs.exists(root):
+        return None
+    best = None
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith("batch=") and name[6:].isdigit()):
+            continue
+        n = int(name[6:])
+        if (before is not None and n >= before) or (best is not None and n <= best):
+            continue
+        names = {c.getPath().getName() for c in fs.listStatus(st.getPath())}
+        if "_SUCCESS" in names or ("_temporary" not in names and any(x.startswith("part-") for x in names)):
+            best = n
+    return best
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame | None:
@@ -145,6 +171,69 @@ def _fold(report_path: str):
     return fold
 
 
+# Fields compared to pick an order's newest version: the version time first,
+# the rest only break ties, in the same order as the batch report.
+VERSION_FIELDS = ["updated_at", "system_id", "merchant_id", "merchant_type", "status", "trade_time"]
+
+
+def _counted(v: str, statuses: Sequence[str], start: str, end: str) -> F.Column:
+    """Whether the version struct ``v`` qualifies for the report (null struct: no)."""
+    trade = F.col(f"{v}.trade_time")
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    ok = F.col(f"{v}.status").isin(list(statuses)) & F.to_date(trade).between(lo, hi)
+    return F.coalesce(F.col(v).isNotNull() & ok, F.lit(False))
+
+
+def _placed(v: str, sign: int) -> list[F.Column]:
+    return [
+        F.col(f"{v}.system_id").alias("system_id"),
+        F.col(f"{v}.merchant_id").alias("merchant_id"),
+        F.col(f"{v}.merchant_type").alias("merchant_type"),
+        F.to_date(F.col(f"{v}.trade_time")).alias("stat_date"),
+        F.lit(sign).cast("long").alias("delta"),
+    ]
+
+
+def _fold_merge(report_path: str, statuses: Sequence[str], start: str, end: str):
+    root = report_path.rstrip("/")
+    state_path = f"{root}/_orders"
+    written: list[int] = []
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        version = F.struct(*[F.col(c) for c in VERSION_FIELDS])
+        newest = batch.groupBy("order_id").agg(F.max(version).alias("new"))
+        prev_id = _latest_batch(spark, state_path, before=batch_id)
+        if prev_id is None:
+            joined = newest.select("order_id", F.lit(None).cast(newest.schema["new"].dataType).alias("old"), "new")
+        else:
+            held = spark.read.parquet(f"{state_path}/batch={prev_id}").select("order_id", F.col("v").alias("old"))
+            joined = held.join(newest, "order_id", "full_outer")
+        joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            joined.select("order_id", F.greatest("old", "new").alias("v")).write.mode("overwrite").parquet(
+                f"{state_path}/batch={batch_id}"
+            )
+            changed = joined.where(F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old"))))
+            deltas = changed.where(_counted("old", statuses, start, end)).select(*_placed("old", -1)).unionByName(
+                changed.where(_counted("new", statuses, start, end)).select(*_placed("new", 1))
+            )
+            _fold(report_path)(deltas, batch_id)
+        finally:
+            joined.unpersist()
+        # A replay of this batch reads state ``prev_id``; versions this run
+        # wrote before that are no longer needed by anything.
+        fs, _ = _fs_path(spark, state_path)
+        for old_id in [b for b in written if prev_id is not None and b < prev_id]:
+            fs.delete(_fs_path(spark, f"{state_path}/batch={old_id}")[1], True)
+            written.remove(old_id)
+        written.append(batch_id)
+
+    return fold
+
+
 def run_incremental_report(
     spark: SparkSession,
     source_dir: str,
@@ -156,23 +245,32 @@ def run_incremental_report(
     end: str,
     glob: str | None = None,
     files_per_batch: int | None = None,
+    method: str = "merge",
 ) -> DataFrame | None:
     """Consume every feed file now in ``source_dir`` and return the updated report.
 
     Restarting with the same ``checkpoint_path`` and ``report_path`` resumes
     from the saved progress and processes only files it has not committed.
+    ``method`` is ``merge`` or ``keyed_state`` (see the module notes); one
+    report folder must always be kept with the same method.
     """
+    if method not in ("merge", "keyed_state"):
+        raise ValueError(f"unknown method {method!r}")
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     feed = reader.parquet(source_dir)
-    deltas = prepare_versions(feed, statuses, start, end).groupBy("order_id").applyInPandasWithState(
-        _order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    if method == "merge":
+        stream, fold = feed.select("order_id", *VERSION_FIELDS), _fold_merge(report_path, statuses, start, end)
+    else:
+        stream = prepare_versions(feed, statuses, start, end).groupBy("order_id").applyInPandasWithState(
+            _order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
+        fold = _fold(report_path)
     query = (
-        deltas.writeStream.foreachBatch(_fold(report_path))
+        stream.writeStream.foreachBatch(fold)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()

@@ -53,7 +53,9 @@ def test_write_text_parts_and_single_file(spark, tmp_path):
     many, one = str(tmp_path / "many"), str(tmp_path / "one")
     credit.write_scores(df, many)
     credit.write_scores(df, one, single_file=True)
-    parts = lambda p: [f for f in os.listdir(p) if f.startswith("part-")]
+    def parts(path):
+        return [f for f in os.listdir(path) if f.startswith("part-")]
+
     assert len(parts(one)) == 1 and len(parts(many)) >= 1
     back = sorted(tuple(r) for r in credit.read_scores(spark, one).collect())
     assert back == sorted(tuple(r) for r in df.collect())

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from conftest import assert_same, bag
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ def _stage_feed(spark, sf, folder, order_col, parts):
     return feed.schema
 
 
-def test_stream_in_any_order_equals_batch_report(spark, sf, tmp_path):
+@pytest.mark.parametrize("method", ["merge", "keyed_state"])
+def test_stream_in_any_order_equals_batch_report(spark, sf, tmp_path, method):
     results = []
     for run, key in enumerate([F.col("updated_at"), F.col("order_id") * -1]):
         src = str(tmp_path / f"src{run}")
@@ -28,10 +30,17 @@ def test_stream_in_any_order_equals_batch_report(spark, sf, tmp_path):
         os.rename(os.path.join(src, "batch3.parquet"), str(tmp_path / f"late{run}.parquet"))
         report, ckpt = str(tmp_path / f"report{run}"), str(tmp_path / f"ckpt{run}")
         args = (orders.REPORT_STATUSES, orders.REPORT_START, orders.REPORT_END)
-        run_incremental_report(spark, src, schema, report, ckpt, *args, glob="*.parquet", files_per_batch=1)
+        run_incremental_report(spark, src, schema, report, ckpt, *args, glob="*.parquet", files_per_batch=1,
+                               method=method)
         # A restart picks up only the newly arrived files.
         os.rename(str(tmp_path / f"late{run}.parquet"), os.path.join(src, "batch3.parquet"))
-        out = run_incremental_report(spark, src, schema, report, ckpt, *args, glob="*.parquet", files_per_batch=1)
+        out = run_incremental_report(spark, src, schema, report, ckpt, *args, glob="*.parquet", files_per_batch=1,
+                                     method=method)
+        if method == "merge":
+            # Each run removes the state versions it wrote that no replay can
+            # need; the restart keeps what the first run left.
+            kept = sorted(n for n in os.listdir(os.path.join(report, "_orders")) if n.startswith("batch="))
+            assert kept == ["batch=1", "batch=2", "batch=3"]
         results.append(bag(out.collect()))
     assert results[0] == results[1]
     assert_same(spark.createDataFrame(results[0], orders.daily_merchant_order_report(spark, sf).schema), sf,
