@@ -49,3 +49,25 @@ def test_stream_in_any_order_equals_batch_report(spark, sf, tmp_path, method):
 
 def test_registered_stream_job(spark, odd):
     assert_same(orders.order_report_incremental(spark, odd), odd, orders.DAILY_MERCHANT_ORDER_REPORT_SQL)
+
+
+@pytest.mark.parametrize("method", ["merge", "keyed_state"])
+def test_replayed_batch_is_not_counted_twice(spark, sf, tmp_path, method):
+    src = str(tmp_path / "src")
+    schema = _stage_feed(spark, sf, src, F.col("order_id"), 3)
+    report, ckpt = str(tmp_path / "report"), str(tmp_path / "ckpt")
+    args = (orders.REPORT_STATUSES, orders.REPORT_START, orders.REPORT_END)
+    first = bag(run_incremental_report(spark, src, schema, report, ckpt, *args, glob="*.parquet",
+                                       files_per_batch=1, method=method).collect())
+    # A stop after the last batch wrote its output but before Spark recorded
+    # its commit: the restart runs that batch again over the same files.
+    commits = os.path.join(ckpt, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    again = bag(run_incremental_report(spark, src, schema, report, ckpt, *args, glob="*.parquet",
+                                       files_per_batch=1, method=method).collect())
+    assert again == first
+    assert_same(spark.createDataFrame(first, orders.daily_merchant_order_report(spark, sf).schema), sf,
+                orders.DAILY_MERCHANT_ORDER_REPORT_SQL)
