@@ -8,11 +8,13 @@ commit was not recorded. Two ways keep the per-order state:
     ``foreachBatch`` reduces the batch to the newest version per order (one
     partially aggregated shuffle), full-outer-joins it with the previous
     version of the current-orders table on ``order_id`` and writes the new
-    version as ``_orders/batch=N`` under the report folder. Orders whose
+    version as ``_orders/buckets=B/batch=N`` under the report folder,
+    bucketed by ``order_id``, so the next batch reads it without shuffling
+    it; only the batch's own orders are exchanged. Orders whose
     newest version changed emit ``-1`` for the group and day they were
     counted in and ``+1`` for the new one; the summed deltas are folded into
-    the previous report version and written as ``batch=N``. The cost of a
-    batch is one join against the state, so it suits large triggers
+    the previous report version and written as ``batch=N``. Every batch
+    still reads and rewrites the whole state, so it suits large triggers
     (``files_per_batch``) on large tables.
 
 ``keyed_state``
@@ -31,6 +33,7 @@ counted twice.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -194,27 +197,62 @@ def _placed(v: str, sign: int) -> list[F.Column]:
     ]
 
 
-def _fold_merge(report_path: str, statuses: Sequence[str], start: str, end: str):
+def _state_buckets(spark: SparkSession, state_path: str, wanted: int | None) -> int:
+    """The bucket count of the current-orders table: fixed by its first version."""
+    fs, root = _fs_path(spark, state_path)
+    if fs.exists(root):
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("buckets=") and name[8:].isdigit():
+                return int(name[8:])
+    return wanted or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _fold_merge(report_path: str, statuses: Sequence[str], start: str, end: str, state_buckets: int | None):
     root = report_path.rstrip("/")
     state_path = f"{root}/_orders"
+    # Catalog names under which state versions are registered while a batch
+    # runs; the registrations are dropped afterwards, the folders stay.
+    table_prefix = "marketlens_orders_" + hashlib.md5(state_path.encode()).hexdigest()[:16]
     written: list[int] = []
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
+        buckets = _state_buckets(spark, state_path, state_buckets)
+        versions = f"{state_path}/buckets={buckets}"
         version = F.struct(*[F.col(c) for c in VERSION_FIELDS])
         newest = batch.groupBy("order_id").agg(F.max(version).alias("new"))
-        prev_id = _latest_batch(spark, state_path, before=batch_id)
+        prev_id = _latest_batch(spark, versions, before=batch_id)
+        prev_name, new_name = f"{table_prefix}_{prev_id}", f"{table_prefix}_{batch_id}"
         if prev_id is None:
             joined = newest.select("order_id", F.lit(None).cast(newest.schema["new"].dataType).alias("old"), "new")
         else:
-            held = spark.read.parquet(f"{state_path}/batch={prev_id}").select("order_id", F.col("v").alias("old"))
+            # Registered with its bucketing, the previous version is joined
+            # without shuffling it: only the batch's orders are exchanged.
+            spark.sql(f"DROP TABLE IF EXISTS {prev_name}")
+            spark.sql(
+                f"CREATE TABLE {prev_name} (order_id {newest.schema['order_id'].dataType.simpleString()}, "
+                f"v {newest.schema['new'].dataType.simpleString()}) USING parquet "
+                f"CLUSTERED BY (order_id) INTO {buckets} BUCKETS "
+                f"LOCATION {_sql_text(f'{versions}/batch={prev_id}')}"
+            )
+            held = spark.table(prev_name).select("order_id", F.col("v").alias("old"))
             joined = held.join(newest, "order_id", "full_outer")
         joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            joined.select("order_id", F.greatest("old", "new").alias("v")).write.mode("overwrite").parquet(
-                f"{state_path}/batch={batch_id}"
+            spark.sql(f"DROP TABLE IF EXISTS {new_name}")
+            (
+                joined.select("order_id", F.greatest("old", "new").alias("v"))
+                .write.bucketBy(buckets, "order_id")
+                .mode("overwrite")
+                .option("path", f"{versions}/batch={batch_id}")
+                .saveAsTable(new_name)
             )
             changed = joined.where(F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old"))))
             deltas = changed.where(_counted("old", statuses, start, end)).select(*_placed("old", -1)).unionByName(
@@ -223,11 +261,13 @@ def _fold_merge(report_path: str, statuses: Sequence[str], start: str, end: str)
             _fold(report_path)(deltas, batch_id)
         finally:
             joined.unpersist()
+            spark.sql(f"DROP TABLE IF EXISTS {prev_name}")
+            spark.sql(f"DROP TABLE IF EXISTS {new_name}")
         # A replay of this batch reads state ``prev_id``; versions this run
         # wrote before that are no longer needed by anything.
-        fs, _ = _fs_path(spark, state_path)
+        fs, _ = _fs_path(spark, versions)
         for old_id in [b for b in written if prev_id is not None and b < prev_id]:
-            fs.delete(_fs_path(spark, f"{state_path}/batch={old_id}")[1], True)
+            fs.delete(_fs_path(spark, f"{versions}/batch={old_id}")[1], True)
             written.remove(old_id)
         written.append(batch_id)
 
@@ -246,13 +286,16 @@ def run_incremental_report(
     glob: str | None = None,
     files_per_batch: int | None = None,
     method: str = "merge",
+    state_buckets: int | None = None,
 ) -> DataFrame | None:
     """Consume every feed file now in ``source_dir`` and return the updated report.
 
     Restarting with the same ``checkpoint_path`` and ``report_path`` resumes
     from the saved progress and processes only files it has not committed.
     ``method`` is ``merge`` or ``keyed_state`` (see the module notes); one
-    report folder must always be kept with the same method.
+    report folder must always be kept with the same method. ``state_buckets``
+    sizes the merged current-orders table (default: the session's shuffle
+    partitions); it is fixed when the first version is written.
     """
     if method not in ("merge", "keyed_state"):
         raise ValueError(f"unknown method {method!r}")
@@ -263,7 +306,7 @@ def run_incremental_report(
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     feed = reader.parquet(source_dir)
     if method == "merge":
-        stream, fold = feed.select("order_id", *VERSION_FIELDS), _fold_merge(report_path, statuses, start, end)
+        stream, fold = feed.select("order_id", *VERSION_FIELDS), _fold_merge(report_path, statuses, start, end, state_buckets)
     else:
         stream = prepare_versions(feed, statuses, start, end).groupBy("order_id").applyInPandasWithState(
             _order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

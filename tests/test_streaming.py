@@ -39,7 +39,10 @@ def test_stream_in_any_order_equals_batch_report(spark, sf, tmp_path, method):
         if method == "merge":
             # Each run removes the state versions it wrote that no replay can
             # need; the restart keeps what the first run left.
-            kept = sorted(n for n in os.listdir(os.path.join(report, "_orders")) if n.startswith("batch="))
+            (layout,) = os.listdir(os.path.join(report, "_orders"))
+            assert layout.startswith("buckets=")
+            versions = os.path.join(report, "_orders", layout)
+            kept = sorted(n for n in os.listdir(versions) if n.startswith("batch="))
             assert kept == ["batch=1", "batch=2", "batch=3"]
         results.append(bag(out.collect()))
     assert results[0] == results[1]
