@@ -35,12 +35,12 @@ def order_item_lists(spark: SparkSession, root: str) -> DataFrame:
 
     Repeated lines are removed inside the same aggregation that builds the
     list (one shuffle on order_id): copies of a line are identical, so
-    distinct (line_no, item_id) pairs are exactly the order's lines.
+    distinct (line_no, item_id) pairs are exactly the order's lines. The set
+    is built in the map-side partial aggregate, so copies never reach the
+    shuffle, however many there are of one order.
     """
     lines = table(spark, root, "order_lines")
-    per_order = lines.groupBy("order_id").agg(
-        F.array_distinct(F.collect_list(F.struct("line_no", "item_id"))).alias("_lines")
-    )
+    per_order = lines.groupBy("order_id").agg(F.collect_set(F.struct("line_no", "item_id")).alias("_lines"))
     items = F.array_sort(F.transform("_lines", lambda x: x["item_id"]))
     return per_order.select(
         "order_id", items.alias("items"), F.size("_lines").cast("int").alias("n_lines")
