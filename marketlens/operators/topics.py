@@ -88,12 +88,19 @@ def topic_term_matrix(tm: TopicModel) -> DataFrame:
     size = len(tm.vocabulary)
     topics = tm.model.describeTopics(size)
     vocab = F.array(*[F.lit(t) for t in tm.vocabulary])
+    # Each topic row carries all its weights, so the total is an array sum
+    # on that row: no window and no shuffle.
+    total = F.aggregate("termWeights", F.lit(0.0), lambda acc, w: acc + w)
     long = topics.select(
         F.col("topic").cast("int").alias("topic"),
+        total.alias("_total"),
         F.explode(F.arrays_zip("termIndices", "termWeights")).alias("_e"),
-    ).select("topic", F.element_at(vocab, F.col("_e.termIndices") + 1).alias("term"), F.col("_e.termWeights").alias("w"))
-    total = Window.partitionBy("topic")
-    return long.select("topic", "term", (F.col("w") / F.sum("w").over(total)).alias("weight"))
+    )
+    return long.select(
+        "topic",
+        F.element_at(vocab, F.col("_e.termIndices") + 1).alias("term"),
+        (F.col("_e.termWeights") / F.col("_total")).alias("weight"),
+    )
 
 
 def describe_topics(tm: TopicModel, n: int = 5) -> DataFrame:
