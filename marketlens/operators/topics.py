@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import LDA, KMeans, LDAModel
 from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import cut_lineage
@@ -84,10 +84,16 @@ def top_topics_per_document(tm: TopicModel, doc: str, n: int = 3) -> DataFrame:
 
 
 def topic_term_matrix(tm: TopicModel) -> DataFrame:
-    """Probability of every vocabulary term in every topic (each topic sums to 1)."""
+    """Probability of every vocabulary term in every topic (each topic sums to 1).
+
+    Terms are put back by a join with the fitted vocabulary (at most
+    CountVectorizer's vocabulary size, held by the model), not a literal
+    array in the plan.
+    """
+    spark = SparkSession.active()
     size = len(tm.vocabulary)
     topics = tm.model.describeTopics(size)
-    vocab = F.array(*[F.lit(t) for t in tm.vocabulary])
+    vocab = spark.createDataFrame(list(enumerate(tm.vocabulary)), "_idx int, term string")
     # Each topic row carries all its weights, so the total is an array sum
     # on that row: no window and no shuffle.
     total = F.aggregate("termWeights", F.lit(0.0), lambda acc, w: acc + w)
@@ -95,12 +101,12 @@ def topic_term_matrix(tm: TopicModel) -> DataFrame:
         F.col("topic").cast("int").alias("topic"),
         total.alias("_total"),
         F.explode(F.arrays_zip("termIndices", "termWeights")).alias("_e"),
-    )
-    return long.select(
+    ).select(
         "topic",
-        F.element_at(vocab, F.col("_e.termIndices") + 1).alias("term"),
+        F.col("_e.termIndices").cast("int").alias("_idx"),
         (F.col("_e.termWeights") / F.col("_total")).alias("weight"),
     )
+    return long.join(vocab, "_idx").select("topic", "term", "weight")
 
 
 def describe_topics(tm: TopicModel, n: int = 5) -> DataFrame:
