@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.relational import filter_status_window, latest_versions
-from marketlens.session import scratch_path, table
+from marketlens.session import latest_partition, scratch_path, table
 
 ORDER_COLUMNS = [
     "order_id",
@@ -67,13 +67,7 @@ def merge_order_batch(spark: SparkSession, table_path: str, batch: DataFrame) ->
 
 
 def _latest_version(spark: SparkSession, table_path: str) -> int:
-    try:
-        versions = spark.read.parquet(table_path).select(F.max("version").alias("v")).first()
-    except Exception as exc:  # an empty or absent table has no committed version yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return 0
-        raise
-    return int(versions["v"] or 0)
+    return latest_partition(spark, table_path, "version") or 0
 
 
 def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame | None:

@@ -54,3 +54,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def latest_partition(spark: SparkSession, path: str, column: str, before: int | None = None) -> int | None:
+    """The greatest committed ``column=N`` folder under ``path`` (below ``before`` if given).
+
+    Only the folder listing is read, never the data. A folder counts once its
+    write job has committed: it holds ``_SUCCESS``, or part files and no
+    ``_temporary`` folder.
+    """
+    fs, root = fs_path(spark, path)
+    if not fs.exists(root):
+        return None
+    prefix = f"{column}="
+    best = None
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit()):
+            continue
+        n = int(name[len(prefix):])
+        if (before is not None and n >= before) or (best is not None and n <= best):
+            continue
+        names = {c.getPath().getName() for c in fs.listStatus(st.getPath())}
+        if "_SUCCESS" in names or ("_temporary" not in names and any(x.startswith("part-") for x in names)):
+            best = n
+    return best

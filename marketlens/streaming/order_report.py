@@ -46,6 +46,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.storagelevel import StorageLevel
 
 from marketlens.operators.relational import day_between
+from marketlens.session import fs_path, latest_partition
 
 # The per-order function travels to executors by value, so they need not
 # have this package installed.
@@ -123,38 +124,9 @@ def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         yield pd.DataFrame.from_records(out, columns=_DELTA_COLUMNS)
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def _latest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """The greatest committed ``batch=N`` folder under ``path`` (below ``before`` if given).
-
-    Only the folder listing is read, never the data. A folder counts once its
-    write job has committed: it holds ``_SUCCESS``, or part files and no
-    ``_temporary`` folder.
-    """
-    fs, root = _fs_path(spark, path)
-    if not fs.exists(root):
-        return None
-    best = None
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("batch=") and name[6:].isdigit()):
-            continue
-        n = int(name[6:])
-        if (before is not None and n >= before) or (best is not None and n <= best):
-            continue
-        names = {c.getPath().getName() for c in fs.listStatus(st.getPath())}
-        if "_SUCCESS" in names or ("_temporary" not in names and any(x.startswith("part-") for x in names)):
-            best = n
-    return best
-
-
 def read_report(spark: SparkSession, report_path: str) -> DataFrame | None:
     """The newest committed version of the incrementally kept report."""
-    b = _latest_batch(spark, report_path)
+    b = latest_partition(spark, report_path, "batch")
     if b is None:
         return None
     return spark.read.parquet(f"{report_path.rstrip('/')}/batch={b}").select(*KEYS, "order_amount")
@@ -164,7 +136,7 @@ def _fold(report_path: str):
     def fold(deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
         change = deltas.groupBy(*KEYS).agg(F.sum("delta").alias("order_amount"))
-        prev_id = _latest_batch(spark, report_path, before=batch_id)
+        prev_id = latest_partition(spark, report_path, "batch", before=batch_id)
         if prev_id is not None:
             prev = spark.read.parquet(f"{report_path.rstrip('/')}/batch={prev_id}").select(*KEYS, "order_amount")
             change = prev.unionByName(change)
@@ -199,7 +171,7 @@ def _placed(v: str, sign: int) -> list[F.Column]:
 
 def _state_buckets(spark: SparkSession, state_path: str, wanted: int | None) -> int:
     """The bucket count of the current-orders table: fixed by its first version."""
-    fs, root = _fs_path(spark, state_path)
+    fs, root = fs_path(spark, state_path)
     if fs.exists(root):
         for st in fs.listStatus(root):
             name = st.getPath().getName()
@@ -228,7 +200,7 @@ def _fold_merge(report_path: str, statuses: Sequence[str], start: str, end: str,
         versions = f"{state_path}/buckets={buckets}"
         version = F.struct(*[F.col(c) for c in VERSION_FIELDS])
         newest = batch.groupBy("order_id").agg(F.max(version).alias("new"))
-        prev_id = _latest_batch(spark, versions, before=batch_id)
+        prev_id = latest_partition(spark, versions, "batch", before=batch_id)
         prev_name, new_name = f"{table_prefix}_{prev_id}", f"{table_prefix}_{batch_id}"
         if prev_id is None:
             joined = newest.select("order_id", F.lit(None).cast(newest.schema["new"].dataType).alias("old"), "new")
@@ -265,9 +237,9 @@ def _fold_merge(report_path: str, statuses: Sequence[str], start: str, end: str,
             spark.sql(f"DROP TABLE IF EXISTS {new_name}")
         # A replay of this batch reads state ``prev_id``; versions this run
         # wrote before that are no longer needed by anything.
-        fs, _ = _fs_path(spark, versions)
+        fs, _ = fs_path(spark, versions)
         for old_id in [b for b in written if prev_id is not None and b < prev_id]:
-            fs.delete(_fs_path(spark, f"{versions}/batch={old_id}")[1], True)
+            fs.delete(fs_path(spark, f"{versions}/batch={old_id}")[1], True)
             written.remove(old_id)
         written.append(batch_id)
 
