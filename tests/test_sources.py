@@ -161,3 +161,27 @@ def test_run_sql_and_joins(spark):
     w = spark.createDataFrame([(7, 0.5), (9, 1.5)], "term_index int, weight double")
     assert sorted(tuple(r) for r in txt.join_terms(vocab, w).select("term", "weight").collect()) == [
         ("a", 0.5), ("b", 0.5), ("c", 1.5)]
+
+
+def test_latest_partition_skips_uncommitted_folders(spark, tmp_path):
+    from marketlens.session import latest_partition
+
+    def folder(name, *files):
+        d = tmp_path / "t" / name
+        d.mkdir(parents=True)
+        for f in files:
+            if f == "_temporary":
+                (d / f).mkdir()
+            else:
+                (d / f).write_text("")
+
+    assert latest_partition(spark, str(tmp_path / "t"), "batch") is None
+    folder("batch=0", "part-0.parquet", "_SUCCESS")
+    folder("batch=3", "_temporary")  # a write still in progress
+    folder("batch=2", "part-0.parquet")  # committed without a success marker
+    folder("batch=x", "part-0.parquet")
+    folder("other=5", "part-0.parquet", "_SUCCESS")
+    root = str(tmp_path / "t")
+    assert latest_partition(spark, root, "batch") == 2
+    assert latest_partition(spark, root, "batch", before=2) == 0
+    assert latest_partition(spark, root, "other") == 5
