@@ -215,7 +215,16 @@ def _fold_merge(report_path: str, statuses: Sequence[str], start: str, end: str,
                 f"LOCATION {_sql_text(f'{versions}/batch={prev_id}')}"
             )
             held = spark.table(prev_name).select("order_id", F.col("v").alias("old"))
-            joined = held.join(newest, "order_id", "full_outer")
+            known = F.col("order_id").isNotNull()
+            joined = held.where(known).join(newest.where(known), "order_id", "full_outer")
+            # Rows without an order id are one order, as in the batch report.
+            # An equi-join never matches nulls, so that order (at most one
+            # row per side) is paired with a null-safe join of its own.
+            h, n = held.where(~known).alias("h"), newest.where(~known).alias("n")
+            unknown = h.join(n, F.col("h.order_id").eqNullSafe(F.col("n.order_id")), "full_outer").select(
+                F.lit(None).cast(newest.schema["order_id"].dataType).alias("order_id"), "old", "new"
+            )
+            joined = joined.unionByName(unknown)
         joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             spark.sql(f"DROP TABLE IF EXISTS {new_name}")

@@ -74,3 +74,36 @@ def test_replayed_batch_is_not_counted_twice(spark, sf, tmp_path, method):
     assert again == first
     assert_same(spark.createDataFrame(first, orders.daily_merchant_order_report(spark, sf).schema), sf,
                 orders.DAILY_MERCHANT_ORDER_REPORT_SQL)
+
+
+@pytest.mark.parametrize("method", ["merge", "keyed_state"])
+def test_rows_without_order_id_are_one_order(spark, sf, tmp_path, method):
+    import datetime as dt
+
+    schema = spark.read.parquet(f"{sf}/trade_orders.parquet").schema
+
+    def row(order_id, status, day, minute, merchant="m1"):
+        trade = dt.datetime(2015, 3, day, 10, 0)
+        return (order_id, "s1", merchant, "t1", 7, status, trade, trade + dt.timedelta(minutes=minute), 1.0, None)
+
+    # Made-up orders for the test, in two arrival batches. The null-id order
+    # is settled first, then moved to another merchant and day by a later
+    # version, and one id-less row is an older version arriving last.
+    batches = [
+        [row(None, "SUCCESS", 1, 1), row(1, "SUCCESS", 2, 1), row(2, "REFUND", 2, 1)],
+        [row(None, "SUCCESS", 5, 9, "m2"), row(None, "SUCCESS", 1, 0), row(1, "CLOSED", 2, 5), row(2, "REFUND", 2, 1)],
+    ]
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    for i, rows in enumerate(batches):
+        out = str(tmp_path / f"stage{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(out)
+        part = next(f for f in os.listdir(out) if f.endswith(".parquet"))
+        os.rename(os.path.join(out, part), os.path.join(src, f"b{i}.parquet"))
+    whole = str(tmp_path / "whole")
+    spark.createDataFrame([r for b in batches for r in b], schema).write.parquet(f"{whole}/trade_orders.parquet")
+    args = (orders.REPORT_STATUSES, orders.REPORT_START, orders.REPORT_END)
+    got = run_incremental_report(spark, src, schema, str(tmp_path / "report"), str(tmp_path / "ckpt"), *args,
+                                 glob="*.parquet", files_per_batch=1, method=method)
+    assert bag(got.collect()) == bag(orders.daily_merchant_order_report(spark, whole).collect())
+    assert bag(got.collect()) == bag([("s1", "m2", "t1", dt.date(2015, 3, 5), 1), ("s1", "m1", "t1", dt.date(2015, 3, 2), 1)])
