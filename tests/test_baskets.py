@@ -98,3 +98,9 @@ def test_item_lists_keep_repeats_and_baskets_drop_them(spark, sf):
 def test_limit_all_merchants_returns_input(spark, sf):
     lines = spark.read.parquet(f"{sf}/order_lines.parquet")
     assert bag(baskets.limit_merchants(spark, sf, 10_000).collect()) == bag(lines.collect())
+
+
+def test_order_lines_deduplicated_before_shuffle(spark, sf):
+    plan = baskets.order_item_lists(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    below_exchange = plan.split("Exchange hashpartitioning")[1]
+    assert "partial_collect_set" in below_exchange
