@@ -184,6 +184,32 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _join_state(spark: SparkSession, newest: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """``(order_id, old, new)``: the state version at ``path`` full-outer-joined with the batch's newest versions.
+
+    Registered under ``name`` with its bucketing, the state version is joined
+    without shuffling it: only the batch's orders are exchanged. The caller
+    drops the registration.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} (order_id {newest.schema['order_id'].dataType.simpleString()}, "
+        f"v {newest.schema['new'].dataType.simpleString()}) USING parquet "
+        f"CLUSTERED BY (order_id) INTO {buckets} BUCKETS LOCATION {_sql_text(path)}"
+    )
+    held = spark.table(name).select("order_id", F.col("v").alias("old"))
+    known = F.col("order_id").isNotNull()
+    joined = held.where(known).join(newest.where(known), "order_id", "full_outer")
+    # Rows without an order id are one order, as in the batch report. An
+    # equi-join never matches nulls, so that order (at most one row per
+    # side) is paired with a null-safe join of its own.
+    h, n = held.where(~known).alias("h"), newest.where(~known).alias("n")
+    unknown = h.join(n, F.col("h.order_id").eqNullSafe(F.col("n.order_id")), "full_outer").select(
+        F.lit(None).cast(newest.schema["order_id"].dataType).alias("order_id"), "old", "new"
+    )
+    return joined.unionByName(unknown)
+
+
 def _fold_merge(report_path: str, statuses: Sequence[str], start: str, end: str, state_buckets: int | None):
     root = report_path.rstrip("/")
     state_path = f"{root}/_orders"
@@ -205,26 +231,7 @@ def _fold_merge(report_path: str, statuses: Sequence[str], start: str, end: str,
         if prev_id is None:
             joined = newest.select("order_id", F.lit(None).cast(newest.schema["new"].dataType).alias("old"), "new")
         else:
-            # Registered with its bucketing, the previous version is joined
-            # without shuffling it: only the batch's orders are exchanged.
-            spark.sql(f"DROP TABLE IF EXISTS {prev_name}")
-            spark.sql(
-                f"CREATE TABLE {prev_name} (order_id {newest.schema['order_id'].dataType.simpleString()}, "
-                f"v {newest.schema['new'].dataType.simpleString()}) USING parquet "
-                f"CLUSTERED BY (order_id) INTO {buckets} BUCKETS "
-                f"LOCATION {_sql_text(f'{versions}/batch={prev_id}')}"
-            )
-            held = spark.table(prev_name).select("order_id", F.col("v").alias("old"))
-            known = F.col("order_id").isNotNull()
-            joined = held.where(known).join(newest.where(known), "order_id", "full_outer")
-            # Rows without an order id are one order, as in the batch report.
-            # An equi-join never matches nulls, so that order (at most one
-            # row per side) is paired with a null-safe join of its own.
-            h, n = held.where(~known).alias("h"), newest.where(~known).alias("n")
-            unknown = h.join(n, F.col("h.order_id").eqNullSafe(F.col("n.order_id")), "full_outer").select(
-                F.lit(None).cast(newest.schema["order_id"].dataType).alias("order_id"), "old", "new"
-            )
-            joined = joined.unionByName(unknown)
+            joined = _join_state(spark, newest, prev_name, f"{versions}/batch={prev_id}", buckets)
         joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             spark.sql(f"DROP TABLE IF EXISTS {new_name}")

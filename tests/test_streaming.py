@@ -107,3 +107,23 @@ def test_rows_without_order_id_are_one_order(spark, sf, tmp_path, method):
                                  glob="*.parquet", files_per_batch=1, method=method)
     assert bag(got.collect()) == bag(orders.daily_merchant_order_report(spark, whole).collect())
     assert bag(got.collect()) == bag([("s1", "m2", "t1", dt.date(2015, 3, 5), 1), ("s1", "m1", "t1", dt.date(2015, 3, 2), 1)])
+
+
+def test_merge_state_is_joined_without_shuffling_it(spark, sf, tmp_path):
+    from marketlens.streaming.order_report import VERSION_FIELDS, _join_state
+
+    src, report = str(tmp_path / "src"), str(tmp_path / "report")
+    schema = _stage_feed(spark, sf, src, F.col("order_id"), 1)
+    args = (orders.REPORT_STATUSES, orders.REPORT_START, orders.REPORT_END)
+    run_incremental_report(spark, src, schema, report, str(tmp_path / "ckpt"), *args, glob="*.parquet",
+                           state_buckets=4)
+    feed = spark.read.parquet(f"{sf}/trade_orders.parquet")
+    newest = feed.groupBy("order_id").agg(F.max(F.struct(*[F.col(c) for c in VERSION_FIELDS])).alias("new"))
+    joined = _join_state(spark, newest, "merge_plan_check", f"{report}/_orders/buckets=4/batch=0", 4)
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == newest.count()
+    finally:
+        spark.sql("DROP TABLE IF EXISTS merge_plan_check")
+    # Spark reads buckets as such only where that spares the join a shuffle.
+    assert "Bucketed: true" in plan
