@@ -77,11 +77,14 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return mix(parts.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def _bands(elements: np.ndarray) -> np.ndarray:
+    return band_keys(bag_minhash(elements)) if len(elements) else np.zeros(0, np.int64)
+
+
 @F.pandas_udf("array<bigint>")
 def bands_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in texts:
-        found = [shingles(x, RUN) for x in batch]
-        yield pd.Series([band_keys(bag_minhash(x)) if len(x) else np.zeros(0, np.int64) for x in found], dtype=object)
+        yield pd.Series([_bands(shingles(x, RUN)) for x in batch], dtype=object)
 
 
 def near_duplicate_classes(
