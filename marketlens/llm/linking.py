@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from marketlens.llm.words import mix
 from marketlens.session import cut_lineage
@@ -30,7 +31,7 @@ def overlap(a: np.ndarray, b: np.ndarray) -> float:
     return shared / union if union else 1.0
 
 
-@F.pandas_udf("similarity double, splits array<bigint>")
+@F.pandas_udf(StructType().add("similarity", DoubleType()).add("splits", ArrayType(LongType())))
 def compared(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     """Exact similarity of an item to its centre, and the finer buckets it goes to below that centre."""
     seeds = mix(np.arange(1, SPLITS + 1, dtype=np.uint64))

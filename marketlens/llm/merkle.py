@@ -18,6 +18,7 @@ from hashlib import blake2b
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 SLICE = 256
 
@@ -79,12 +80,12 @@ def changed_paragraphs(a: str, b: str) -> list[tuple[int, int]]:
     return out
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fingerprint_of(texts: pd.Series) -> pd.Series:
     return texts.map(fingerprint).astype(object)
 
 
-@F.pandas_udf("fingerprint string, near_next double")
+@F.pandas_udf(StructType().add("fingerprint", StringType()).add("near_next", DoubleType()))
 def fingerprint_pair(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     """A text's fingerprint and its likeness to that of a second text."""
     for texts, others in batches:
@@ -97,7 +98,7 @@ def fingerprint_pair(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator
         yield pd.DataFrame(rows[::-1], columns=["fingerprint", "near_next"])
 
 
-@F.pandas_udf("edited_fingerprint string, near_edited double")
+@F.pandas_udf(StructType().add("edited_fingerprint", StringType()).add("near_edited", DoubleType()))
 def compared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     """Fingerprint an edited text; likeness of the original's fingerprint to it."""
     for edited, own in batches:

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from marketlens.llm import linking
 from marketlens.llm.membership import key_filter, passes
@@ -81,7 +82,7 @@ def _bands(elements: np.ndarray) -> np.ndarray:
     return band_keys(bag_minhash(elements)) if len(elements) else np.zeros(0, np.int64)
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(ArrayType(LongType()))
 def bands_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in texts:
         yield pd.Series([_bands(shingles(x, RUN)) for x in batch], dtype=object)

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructType
 
 from marketlens.llm.words import byte_set, text_bytes, windows, word_hashes, word_spans
 
@@ -25,10 +26,13 @@ BASE_REPEAT_PERCENT = 30
 _SYMBOLS = byte_set(b"#*$%&|<>")
 _BLANKS = " \t\n\x0b\x0c\r"
 
-MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
-    "top_run_share double, repeat_share double, dup_line_share double, kept boolean"
-)
+MEASURES = StructType()
+for _name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"):
+    MEASURES.add(_name, LongType())
+MEASURES.add("base_failed", BooleanType())
+for _name in ("top_run_share", "repeat_share", "dup_line_share"):
+    MEASURES.add(_name, DoubleType())
+MEASURES.add("kept", BooleanType())
 
 
 def _covered(hit: np.ndarray, n: int, words: int) -> np.ndarray:
@@ -114,9 +118,8 @@ def measure(text: str | None) -> tuple:
 
 @F.pandas_udf(MEASURES)
 def repetition(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    names = [x.split()[0] for x in MEASURES.split(", ")]
     for batch in texts:
-        yield pd.DataFrame([measure(x) for x in batch], columns=names)
+        yield pd.DataFrame([measure(x) for x in batch], columns=MEASURES.names)
 
 
 def repetition_measures(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
