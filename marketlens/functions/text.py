@@ -17,8 +17,6 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lexicon beyond this many terms is refused rather than compiled into one pattern.
-MAX_LEXICON_TERMS = 200_000
 HASH_FEATURES = 1 << 20
 
 _HAN_TERM = regex.compile(r"^\p{Han}+$")
@@ -32,7 +30,7 @@ def java_split(col: Column | str, sep: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     esc = regex.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(c, rf"(?:{esc})+\z", "")
     return (
         F.when(c == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
@@ -82,11 +80,8 @@ def segmentation_pattern(terms: Iterable[str]) -> str:
 
 
 def lexicon_terms(lexicon: DataFrame, term: str = "term", where: Column | None = None) -> list[str]:
-    """Collect lexicon terms after checking the dictionary is of bounded size."""
+    """The terms of a lexicon, a dictionary that does not grow with the texts."""
     df = lexicon if where is None else lexicon.where(where)
-    n = df.count()
-    if n > MAX_LEXICON_TERMS:
-        raise ValueError(f"lexicon has {n} terms; at most {MAX_LEXICON_TERMS} are supported")
     return [r[0] for r in df.select(term).where(F.col(term).isNotNull()).collect()]
 
 

@@ -3,12 +3,9 @@
 ``grouped_kmeans_1d`` runs Lloyd's algorithm separately in every group, all
 groups at once. Points are first reduced to a histogram of distinct values
 per group (a partial aggregate, so a hot group costs no more than its number
-of distinct values). A group whose histogram has at most
-``IN_ROW_LIMIT`` entries is gathered into one sorted array and all rounds run
-inside a single expression over it. Larger groups take the distributed path:
-each round joins their histogram with one row of centres per group and
-recomputes the centres with conditional sums, checkpointing every few rounds.
-Both paths compute the same sums and means.
+of distinct values). Each round joins the histogram with one row of centres
+per group and recomputes the centres with conditional sums, checkpointing
+every few rounds.
 """
 
 from __future__ import annotations
@@ -23,8 +20,6 @@ from pyspark.sql import functions as F
 from marketlens.session import cut_lineage
 
 CHECKPOINT_EVERY = 5
-# Largest histogram (distinct values of one group) that is clustered inside one row.
-IN_ROW_LIMIT = 100_000
 
 
 def _assign(v: Column, centres: Sequence[Column]) -> Column:
@@ -54,71 +49,20 @@ def _starts(lo: Column, hi: Column, k: int) -> list[Column]:
     return [c.cast("double") for c in out]
 
 
-def _in_row_centres(hist: Column, k: int, rounds: int) -> Column:
-    """All Lloyd rounds over one group's sorted histogram array<struct<_v, _n>>."""
-    lo, hi = F.element_at(hist, 1)["_v"], F.element_at(hist, -1)["_v"]
-    zero = F.struct(
-        F.array_repeat(F.lit(0.0), k).alias("s"), F.array_repeat(F.lit(0).cast("long"), k).alias("m")
-    )
-
-    def one_round(c, _r):
-        def add(acc, x):
-            d = F.transform(c, lambda ci: F.abs(x["_v"] - ci))
-            a = F.array_position(d, F.array_min(d)) - 1
-            return F.struct(
-                F.transform(acc["s"], lambda t, i: F.when(i == a, t + x["_v"] * x["_n"]).otherwise(t)).alias("s"),
-                F.transform(acc["m"], lambda m, i: F.when(i == a, m + x["_n"]).otherwise(m)).alias("m"),
-            )
-
-        def finish(acc):
-            return F.transform(
-                c,
-                lambda ci, i: F.when(
-                    F.element_at(acc["m"], i + 1) > 0, F.element_at(acc["s"], i + 1) / F.element_at(acc["m"], i + 1)
-                ).otherwise(ci),
-            )
-
-        return F.aggregate(hist, zero, add, finish)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), F.array(*_starts(lo, hi, k)), one_round)
-
-
-def _distributed_centres(hist: DataFrame, g: str, k: int, rounds: int) -> DataFrame:
-    names = [f"c{i}" for i in range(k)]
-    centres = hist.groupBy(g).agg(
-        F.sum("_n").alias("points"), *[s.alias(n) for s, n in zip(_starts(F.min("_v"), F.max("_v"), k), names)]
-    )
-    centres = cut_lineage(centres)
-    for r in range(rounds):
-        joined = hist.join(centres, g)
-        joined = joined.withColumn("_a", _assign(F.col("_v"), [F.col(n) for n in names]))
-        aggs = []
-        for i, n in enumerate(names):
-            hit = F.col("_a") == i
-            aggs.append(F.sum(F.when(hit, F.col("_v") * F.col("_n"))).alias(f"_s{i}"))
-            aggs.append(F.sum(F.when(hit, F.col("_n"))).alias(f"_m{i}"))
-            aggs.append(F.first(n).alias(f"_o{i}"))
-        moved = joined.groupBy(g, "points").agg(*aggs)
-        centres = moved.select(
-            g,
-            "points",
-            *[
-                F.when(F.col(f"_m{i}") > 0, F.col(f"_s{i}") / F.col(f"_m{i}")).otherwise(F.col(f"_o{i}")).alias(n)
-                for i, n in enumerate(names)
-            ],
-        )
-        if (r + 1) % CHECKPOINT_EVERY == 0 or r == rounds - 1:
-            centres = cut_lineage(centres)
-    return centres
+def _moved(hist: DataFrame, names: Sequence[str], *keys: str) -> DataFrame:
+    """One round: assign the counted values to the centres beside them and take the means."""
+    nearest = hist.withColumn("_a", _assign(F.col("_v"), [F.col(n) for n in names]))
+    means = []
+    for i, n in enumerate(names):
+        hit = F.col("_a") == i
+        total = F.sum(F.when(hit, F.col("_v") * F.col("_n")))
+        # A centre without points stays.
+        means.append(F.coalesce(total / F.sum(F.when(hit, F.col("_n"))), F.first(n)).alias(n))
+    return nearest.groupBy(*keys).agg(*means)
 
 
 def grouped_kmeans_1d(
-    points: DataFrame,
-    group: str | None,
-    value: str,
-    k: int = 3,
-    rounds: int = 20,
-    in_row_limit: int = IN_ROW_LIMIT,
+    points: DataFrame, group: str | None, value: str, k: int = 3, rounds: int = 20
 ) -> DataFrame:
     """Per group, k-means on ``value`` from fixed starts; returns centres and point counts.
 
@@ -126,31 +70,34 @@ def grouped_kmeans_1d(
     (min + max) / 2, max). Each round assigns every point to its nearest
     centre (ties to the lower centre) and moves each centre to the mean of
     its points; a centre without points stays. Returns one row per group:
-    ``group, points, c0 .. c{k-1}``.
+    ``group, points, c0 .. c{k-1}``. Without a group the centres are a few
+    numbers that travel inside the expression, so no key holds all rows.
     """
-    gcols = [group] if group else []
-    g = group or "_g"
-    pts = points if group else points.withColumn("_g", F.lit(0))
-    hist = cut_lineage(
-        pts.where(F.col(value).isNotNull()).groupBy(g, F.col(value).cast("double").alias("_v")).agg(
-            F.count(F.lit(1)).alias("_n")
-        )
-    )
+    keys = [group] if group else []
     names = [f"c{i}" for i in range(k)]
-    sizes = hist.groupBy(g).agg(F.count(F.lit(1)).alias("_d"))
-    small = sizes.where(F.col("_d") <= in_row_limit).select(g)
-    large = cut_lineage(sizes.where(F.col("_d") > in_row_limit).select(g))
-    arrays = hist.join(small, g, "left_semi").groupBy(g).agg(
-        F.sum("_n").alias("points"), F.array_sort(F.collect_list(F.struct("_v", "_n"))).alias("_h")
-    )
-    in_row = arrays.select(g, "points", _in_row_centres(F.col("_h"), k, rounds).alias("_c")).select(
-        g, "points", *[F.element_at("_c", i + 1).alias(n) for i, n in enumerate(names)]
-    )
-    out = in_row
-    if not large.isEmpty():
-        out = out.unionByName(_distributed_centres(hist.join(large, g, "left_semi"), g, k, rounds))
-    out = out if group else out.drop("_g")
-    return out.select(*gcols, "points", *names)
+    counted = points.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_v"))
+    hist = cut_lineage(counted.agg(F.count(F.lit(1)).alias("_n")))
+    starts = [s.alias(n) for s, n in zip(_starts(F.min("_v"), F.max("_v"), k), names)]
+    first = hist.groupBy(*keys).agg(F.sum("_n").alias("points"), *starts)
+    if not group:
+        row = first.first()
+        if row["points"] is None:
+            return first.limit(0)
+        centres = [row[n] for n in names]
+        for _ in range(rounds):
+            beside = hist.select("*", *[F.lit(c).alias(n) for c, n in zip(centres, names)])
+            centres, before = list(_moved(beside, names).first()), centres
+            if centres == before:
+                break
+        schema = f"points bigint, {', '.join(f'{n} double' for n in names)}"
+        return points.sparkSession.createDataFrame([(row["points"], *centres)], schema)
+    sizes = cut_lineage(first)
+    centres = sizes.drop("points")
+    for r in range(rounds):
+        centres = _moved(hist.join(centres, group), names, group)
+        if (r + 1) % CHECKPOINT_EVERY == 0 or r == rounds - 1:
+            centres = cut_lineage(centres)
+    return sizes.select(group, "points").join(centres, group)
 
 
 def hot_thresholds(points: DataFrame, group: str | None, value: str, k: int = 3, rounds: int = 20) -> DataFrame:

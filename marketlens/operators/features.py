@@ -16,14 +16,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-FIELD = r'^(-?[0-9]+(\.[0-9]+)?|"-?[0-9]+")$'
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+FIELD = r'^(-?[0-9]+(\.[0-9]+)?|"-?[0-9]+")\z'
 MIN_BINS = 32
 
 
 def parse_feature_lines(lines: DataFrame, n_features: int = 40) -> DataFrame:
     """Split raw lines and flag each as valid or not; adds split, label, uid, fields, valid."""
-    clean = F.regexp_replace("line", r"\s+$", "")
+    clean = F.regexp_replace("line", r"\s+\z", "")
     parts = F.split(clean, ",", -1)
     side = F.when(F.col("path").startswith("train/"), "train").when(F.col("path").startswith("test/"), "test")
     staged = lines.select("path", "line_no", side.alias("split"), parts.alias("_p"))
@@ -36,7 +36,7 @@ def parse_feature_lines(lines: DataFrame, n_features: int = 40) -> DataFrame:
     valid = (
         F.col("split").isNotNull()
         & (F.size("_p") == expected)
-        & uid_s.rlike(r"^-?[0-9]+$")
+        & uid_s.rlike(r"^-?[0-9]+\z")
         & uid_s.try_cast("long").isNotNull()
         & label_ok
         & F.forall(fields, lambda x: x.rlike(FIELD))

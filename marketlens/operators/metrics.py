@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.relational import ordered_prefix
+from marketlens.session import cut_lineage
 
 
 def pearson_expr(x: str, y: str) -> F.Column:
@@ -25,28 +26,36 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     return both.agg(F.count(F.lit(1)).alias("n"), pearson_expr(x, y).alias("pearson"))
 
 
-def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Add ``out``: the 1-based rank of ``col``, tied values sharing the mean of their positions."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = ordered_prefix(counts, [col], "_c", "_before")
-    ranks = ranked.select(col, (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(out))
-    return df.join(ranks, col)
+def average_ranks(counts: DataFrame, col: str, out: str) -> DataFrame:
+    """Each value of ``col`` with its 1-based rank among rows counted in ``_n``; ties share their mean position."""
+    values = counts.groupBy(col).agg(F.sum("_n").alias("_c"))
+    ranked = ordered_prefix(values, [col], "_c", "_before")
+    return ranked.select(col, (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(out))
 
 
 def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
-    """One row: rows with both values and the Pearson correlation of their average ranks."""
-    both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(x, y)
-    ranked = average_ranks(average_ranks(both, x, "_rx"), y, "_ry")
-    return ranked.agg(F.count(F.lit(1)).alias("n"), pearson_expr("_rx", "_ry").alias("spearman"))
+    """One row: rows with both values and the Pearson correlation of their average ranks.
+
+    Only distinct pairs of values, with their counts, are joined to the ranks,
+    so a value that most rows share weighs no more than any other.
+    """
+    both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    pairs = cut_lineage(both.groupBy(x, y).agg(F.count(F.lit(1)).alias("_n")))
+    rows = pairs.agg(F.sum("_n")).first()[0] or 0
+    ranked = pairs.join(average_ranks(pairs, x, "_rx"), x).join(average_ranks(pairs, y, "_ry"), y)
+    # The mean of all average ranks is known, so one pass gives the centred sums.
+    dx, dy = F.col("_rx") - (rows + 1) / 2.0, F.col("_ry") - (rows + 1) / 2.0
+    spread = F.sqrt(F.sum(F.col("_n") * dx * dx) * F.sum(F.col("_n") * dy * dy))
+    return ranked.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("n"),
+        F.when(spread > 0, F.sum(F.col("_n") * dx * dy) / spread).alias("spearman"),
+    )
 
 
 def correlations(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row over rows having both values: n, Pearson and Spearman correlation."""
-    both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(x, y)
-    ranked = average_ranks(average_ranks(both, x, "_rx"), y, "_ry")
-    return ranked.agg(
-        F.count(F.lit(1)).alias("n"), pearson_expr(x, y).alias("pearson"), pearson_expr("_rx", "_ry").alias("spearman")
-    )
+    both = pearson(df, x, y).unionByName(spearman(df, x, y), allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in ("n", "pearson", "spearman")])
 
 
 def mean_squared_error(df: DataFrame, label: str = "label", prediction: str = "prediction") -> float | None:

@@ -68,6 +68,7 @@ def grouped_frequent_itemsets(
     of distinct ``items``. Empty baskets count towards the group size.
     Returns ``(group, items, freq)`` with items sorted.
     """
+    baskets = cut_lineage(baskets)
     sized = baskets.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     thresholds = cut_lineage(sized.select(group, _min_count(F.col("_n"), min_support).alias("_min")))
 

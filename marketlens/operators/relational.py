@@ -15,20 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest number of groups that limit_groups broadcasts; beyond it the
-# semi join is shuffled instead.
-BROADCAST_GROUP_LIMIT = 100_000
-
 
 def _cols(names: str | Iterable[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def project(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    """Pick, reorder or compute columns."""
-    return df.select(*columns)
-
-
 def drop_repeats(df: DataFrame, keys: str | Iterable[str], columns: Sequence[str] | None = None,
                  by_key: bool = False) -> DataFrame:
     """One row per key, for tables whose rows equal in ``keys`` are exact copies.
@@ -95,11 +86,6 @@ def day_between(df: DataFrame, time_col: str, start: str | _dt.date, end: str |
     return (c >= _time_literal(dtype, lo)) & (c < _time_literal(dtype, hi))
 
 
-def filter_by_key(df: DataFrame, key: str, value) -> DataFrame:
-    """Rows whose ``key`` equals ``value`` exactly."""
-    return df.where(F.col(key) == F.lit(value))
-
-
 def filter_status_window(
     df: DataFrame,
     statuses: Sequence[str],
@@ -112,43 +98,6 @@ def filter_status_window(
     return df.where(F.col(status_col).isin(list(statuses)) & day_between(df, time_col, start, end))
 
 
-def row_counts(df: DataFrame, predicate: Column) -> DataFrame:
-    """One row: all rows and rows passing ``predicate``."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(predicate).alias("passing"))
-
-
-def distinct_keys(df: DataFrame, columns: str | Iterable[str]) -> DataFrame:
-    """Distinct values of ``columns``."""
-    return df.select(*_cols(columns)).distinct()
-
-
-def min_max_by_key(df: DataFrame, key: str | Iterable[str], value: str) -> DataFrame:
-    """Smallest and largest ``value`` per key, in one aggregation."""
-    return df.groupBy(*_cols(key)).agg(F.min(value).alias("min"), F.max(value).alias("max"))
-
-
-def collect_items(df: DataFrame, keys: str | Iterable[str], item: str, distinct: bool = False) -> DataFrame:
-    """Sorted list of ``item`` per key; repeats kept unless ``distinct``."""
-    agg = F.collect_set(item) if distinct else F.collect_list(item)
-    return df.groupBy(*_cols(keys)).agg(F.sort_array(agg).alias("items"))
-
-
-def flatten_items(df: DataFrame, column: str, with_position: bool = False) -> DataFrame:
-    """One row per array element, repeats kept."""
-    others = [c for c in df.columns if c != column]
-    if with_position:
-        return df.select(*others, F.posexplode(column).alias("pos", "item"))
-    return df.select(*others, F.explode(column).alias("item"))
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Bag union by column name."""
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.unionByName(other)
-    return out
-
-
 def top_k_per_group(
     df: DataFrame,
     keys: str | Iterable[str],
@@ -168,8 +117,6 @@ def top_k_per_group(
 def limit_groups(df: DataFrame, key: str, n: int) -> DataFrame:
     """Rows of the first ``n`` distinct ``key`` values in key order."""
     first = df.select(key).distinct().orderBy(key).limit(n)
-    if n <= BROADCAST_GROUP_LIMIT:
-        first = F.broadcast(first)
     return df.join(first, on=key, how="left_semi").select(*df.columns)
 
 
@@ -206,33 +153,25 @@ def split_by_key(
     return df.withColumn(out, expr)
 
 
-# Up to this many bucket bounds are compared inline; more use a binary search.
-INLINE_BOUNDS = 64
-
-
 def _bucket_column(df: DataFrame, col: str, buckets: int) -> tuple[DataFrame, Column]:
     """Value-range bucket of ``col`` from approximate quantiles; nulls go to bucket 0.
 
-    Returns the frame (with a helper column when a binary search is used)
-    and the bucket expression.
+    Returns the frame with a helper column, and the bucket expression.
     """
     if buckets <= 1:
         return df, F.lit(0)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(col, probs, 0.001)))
-    c = F.col(col)
-    if len(bounds) <= INLINE_BOUNDS:
-        expr = F.lit(0)
-        for b in bounds:
-            expr = expr + F.when(c > F.lit(b), 1).otherwise(0)
-        return df, F.when(c.isNull(), F.lit(0)).otherwise(expr)
+    # The error shrinks with the buckets, or more of them would bring no finer ranges.
+    bounds = sorted(set(df.approxQuantile(col, probs, min(0.001, 0.2 / buckets))))
+    if not bounds:
+        return df, F.lit(0)
     from pyspark.ml.feature import Bucketizer
 
     # Bucketizer puts x in [b_i, b_i+1); nudging each bound up keeps ties of
-    # a bound in the lower bucket, as the inline comparison does.
+    # a bound in the lower bucket.
     splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
     splits = [splits[0]] + [math.nextafter(b, math.inf) for b in splits[1:-1]] + [splits[-1]]
-    staged = df.withColumn("_bval", F.coalesce(c.cast("double"), F.lit(float("-inf"))))
+    staged = df.withColumn("_bval", F.coalesce(F.col(col).cast("double"), F.lit(float("-inf"))))
     out = Bucketizer(splits=splits, inputCol="_bval", outputCol="_bidx").transform(staged).drop("_bval")
     return out, F.col("_bidx").cast("int")
 

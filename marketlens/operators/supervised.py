@@ -7,7 +7,13 @@ DataFrame, so the node table never passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    GBTClassifier,
+    LinearSVC,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +76,11 @@ def raw_margin(column: str = "rawPrediction") -> F.Column:
 def describe_trees(spark: SparkSession, model, path: str | None = None) -> DataFrame:
     """The splits and leaves of a fitted tree ensemble, one row per node.
 
+    A leaf's ``prediction`` is what the tree adds to the ensemble's mean: the
+    value of a regression tree, the share of class 1 in a classification tree.
+    The mean over the trees is a forest's regression value, or its probability
+    of class 1, which it predicts above 0.5.
+
     The model is saved to ``path`` (a new folder by default) and its node
     data read back; node depth comes from walking down from the roots one
     level per join, which takes at most the model's depth in rounds.
@@ -77,11 +88,14 @@ def describe_trees(spark: SparkSession, model, path: str | None = None) -> DataF
     target = path or scratch_path(spark, "tree-model")
     model.write().overwrite().save(target)
     data = spark.read.parquet(f"{target}/data")
+    stats = F.col("nodeData.impurityStats")
+    votes = isinstance(model, (RandomForestClassificationModel, DecisionTreeClassificationModel))
+    value = stats[1] / F.aggregate(stats, F.lit(0.0), lambda a, b: a + b) if votes else F.col("nodeData.prediction")
     tree_col = "treeID" if "treeID" in data.columns else None
     nodes = data.select(
         (F.col(tree_col) if tree_col else F.lit(0)).cast("int").alias("tree"),
         F.col("nodeData.id").alias("node_id"),
-        F.col("nodeData.prediction").alias("prediction"),
+        value.alias("prediction"),
         F.col("nodeData.leftChild").alias("left"),
         F.col("nodeData.rightChild").alias("right"),
         F.col("nodeData.split.featureIndex").alias("feature"),

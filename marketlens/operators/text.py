@@ -83,14 +83,6 @@ def hash_vocabulary(terms: DataFrame, num_features: int = HASH_FEATURES, term: s
     return vocab.join(shared, "term_index").select(term, "term_index", F.col("collisions").cast("long"))
 
 
-def hashed_term_frequencies(tf: DataFrame, doc: str | Sequence[str], num_features: int = HASH_FEATURES) -> DataFrame:
-    """Long-form hashed term vectors: ``(doc..., term_index, tf)`` summed over colliding terms."""
-    keys = _keys(doc)
-    return tf.groupBy(*keys, term_index("term", num_features).alias("term_index")).agg(
-        F.sum("tf").alias("tf")
-    )
-
-
 def join_terms(vocabulary: DataFrame, weights: DataFrame) -> DataFrame:
     """Put words back on hashed weights: every term of an index gets every weight of that index."""
     return vocabulary.select("term_index", "term").join(weights, "term_index", "inner")

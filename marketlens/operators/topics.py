@@ -31,7 +31,8 @@ class TopicModel:
 
 def tfidf_vectors(docs: DataFrame, doc: str, tokens: str) -> tuple[DataFrame, CountVectorizerModel]:
     """TF-IDF vectors over every term that occurs; idf = ln((N+1)/(df+1)) over all documents."""
-    cv = CountVectorizer(inputCol=tokens, outputCol="_tf", minDF=1.0, minTF=1.0).fit(docs)
+    terms = docs.select(F.explode(tokens).alias("t")).distinct().count()
+    cv = CountVectorizer(inputCol=tokens, outputCol="_tf", minDF=1.0, minTF=1.0, vocabSize=max(1, terms)).fit(docs)
     tf = cv.transform(docs)
     idf = IDF(inputCol="_tf", outputCol="tfidf", minDocFreq=0).fit(tf)
     return idf.transform(tf).select(doc, tokens, "tfidf"), cv
@@ -86,9 +87,8 @@ def top_topics_per_document(tm: TopicModel, doc: str, n: int = 3) -> DataFrame:
 def topic_term_matrix(tm: TopicModel) -> DataFrame:
     """Probability of every vocabulary term in every topic (each topic sums to 1).
 
-    Terms are put back by a join with the fitted vocabulary (at most
-    CountVectorizer's vocabulary size, held by the model), not a literal
-    array in the plan.
+    Terms are put back by a join with the fitted vocabulary, which the model
+    holds, not a literal array in the plan.
     """
     spark = SparkSession.active()
     size = len(tm.vocabulary)

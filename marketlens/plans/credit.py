@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import boosting, features, metrics, supervised
 from marketlens.operators.relational import split_by_key
-from marketlens.session import scratch_path, table
+from marketlens.session import cut_lineage, scratch_path, table
 from marketlens.sources.files import read_delimited, read_numbered_lines, write_text
 
 N_FEATURES = 40
@@ -156,7 +156,7 @@ def _scoring_job(spark: SparkSession, root: str, fit, score_col, out_path: str |
     scored = model.transform(prep.test).withColumn("score", score_col())
     if "probability" in columns:
         scored = scored.withColumn("probability", F.col("score"))
-    out = scored.select(*columns)
+    out = cut_lineage(scored.select(*columns))
     write_text(out, out_path or scratch_path(spark, "credit-scores"), list(text_columns))
     return ScoringResult(out, auc)
 

@@ -16,7 +16,7 @@ from marketlens.operators import text as txt
 from marketlens.operators.clustering import hot_thresholds, kmeans_1d_oracle_sql
 from marketlens.plans.baskets import ITEM_SALES_SQL, distinct_lines, item_sales
 from marketlens.plans.reviews import lexicon_pattern
-from marketlens.session import scratch_path, table
+from marketlens.session import cut_lineage, scratch_path, table
 from marketlens.sources.files import write_text
 
 ROUNDING = 6
@@ -42,7 +42,7 @@ SELECT n.merchant_id, n.points, t.threshold FROM n JOIN t ON t.g = n.merchant_id
 
 def hot_items(spark: SparkSession, root: str) -> DataFrame:
     """Item sales rows whose units reach their merchant's hot threshold."""
-    sales = item_sales(spark, root)
+    sales = cut_lineage(item_sales(spark, root))
     thresholds = hot_thresholds(sales, "merchant_id", "sold").select("merchant_id", "threshold")
     return (
         sales.join(thresholds, "merchant_id")
@@ -66,16 +66,19 @@ def _name_docs(df: DataFrame, pattern: str) -> DataFrame:
 def hot_item_keywords(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Distinct non-zero TF-IDF (term, weight) pairs over the hot item names; also written as text."""
     docs = _name_docs(hot_items(spark, root), lexicon_pattern(spark, root))
-    pairs = txt.corpus_tfidf_pairs(docs, ["merchant_id", "item_name"])
+    pairs = cut_lineage(txt.corpus_tfidf_pairs(docs, ["merchant_id", "item_name"]))
     write_text(pairs, out_path or scratch_path(spark, "hot-item-keywords"), sep="\t")
     return pairs
 
 
 def hot_terms(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF term weights of all sold item names whose rounded weight is in the top cluster."""
-    docs = _name_docs(item_sales(spark, root), lexicon_pattern(spark, root))
+    docs = _name_docs(cut_lineage(item_sales(spark, root)), lexicon_pattern(spark, root))
     pairs = txt.corpus_tfidf_pairs(docs, ["merchant_id", "item_name"]).withColumn("_w6", _scaled("weight"))
-    threshold = hot_thresholds(pairs, None, "_w6").first()["threshold"]
+    pairs = cut_lineage(pairs)
+    top = hot_thresholds(pairs, None, "_w6").first()
+    # Without any weight nothing is hot.
+    threshold = top["threshold"] if top else float("inf")
     return pairs.where(F.col("_w6") >= F.lit(threshold)).select("term", "weight")
 
 
@@ -98,7 +101,10 @@ FROM d, n GROUP BY item_id, n.n
 def denoised_hot_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Terms in the names of items whose corpus weight is hot: hot items containing each, and occurrences."""
     weights = item_corpus_weights(spark, root).withColumn("_w6", _scaled("weight"))
-    threshold = hot_thresholds(weights, None, "_w6").first()["threshold"]
+    weights = cut_lineage(weights)
+    top = hot_thresholds(weights, None, "_w6").first()
+    # Without any weight nothing is hot.
+    threshold = top["threshold"] if top else float("inf")
     hot = weights.where(F.col("_w6") >= F.lit(threshold)).select("item_id")
     goods = table(spark, root, "goods").where(F.col("item_name").isNotNull()).select("item_id", "item_name")
     named = hot.join(goods, "item_id")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.relational import filter_status_window, latest_versions
-from marketlens.session import latest_partition, scratch_path, table
+from marketlens.session import fs_path, latest_partition, scratch_path, table
 
 ORDER_COLUMNS = [
     "order_id",
@@ -254,15 +254,18 @@ def order_report_incremental(
     from marketlens.streaming.order_report import run_incremental_report
 
     schema = table(spark, root, "trade_orders").schema
+    # A stream reads folders: the table's own where it is one, else its parent's single file.
+    fs, feed = fs_path(spark, f"{root}/trade_orders.parquet")
+    is_folder = fs.getFileStatus(feed).isDirectory()
     report = run_incremental_report(
         spark,
-        root,
+        f"{root}/trade_orders.parquet" if is_folder else root,
         schema,
         report_path or scratch_path(spark, "order-report"),
         checkpoint_path or scratch_path(spark, "order-report-progress"),
         statuses,
         start,
         end,
-        glob="trade_orders.parquet",
+        glob=None if is_folder else "trade_orders.parquet",
     )
     return report if report is not None else daily_merchant_order_report(spark, root).limit(0)

@@ -83,6 +83,7 @@ def tfidf(spark: SparkSession, root: str, out_path: str | None = None) -> DataFr
     """TF-IDF weight of every term in every review; both tables are also written as text."""
     tf, weights = review_tfidf(spark, root)
     base = out_path or scratch_path(spark, "review-tfidf")
+    weights = cut_lineage(weights)
     write_text(tf, f"{base}/tf")
     write_text(weights, f"{base}/tfidf")
     return weights
@@ -113,7 +114,7 @@ def split_train_test(spark: SparkSession, root: str, seed: int = 111) -> DataFra
 
 def word_count(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Occurrences of each space-separated token over all review text lines, also written as text."""
-    counts = txt.word_count(table(spark, root, "reviews"), "text")
+    counts = cut_lineage(txt.word_count(table(spark, root, "reviews"), "text"))
     write_text(counts, out_path or scratch_path(spark, "word-count"), sep="\t")
     return counts
 

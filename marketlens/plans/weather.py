@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import clustering, metrics, supervised
 from marketlens.operators.relational import drop_repeats, split_by_key
-from marketlens.session import scratch_path, table
+from marketlens.session import cut_lineage, scratch_path, table
 
 READINGS = ["temp_c", "humidity", "pressure_hpa", "wind_ms", "precip_mm"]
 POINT_READINGS = ["temp_c", "humidity", "pressure_hpa"]
@@ -30,7 +30,8 @@ def distinct_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson and Spearman correlation of each reading pair over rows having both values."""
-    obs = distinct_readings(spark, root)
+    needed = table(spark, root, "weather_obs").select("obs_id", *sorted({c for pair in PAIRS for c in pair}))
+    obs = cut_lineage(drop_repeats(needed, "obs_id"))
     parts = [
         metrics.correlations(obs, x, y).select(F.lit(f"{x}~{y}").alias("pair"), "n", "pearson", "spearman")
         for x, y in PAIRS
@@ -84,10 +85,15 @@ def weather_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
     return metrics.classification_error(model.transform(test)).select("test_rows", "errors", "error_rate")
 
 
-def weather_forest_regressor(spark: SparkSession, root: str) -> DataFrame:
-    """Hold-out MSE of a three-tree regression forest (depth 4, 32 bins) on the rain label."""
+def fit_rain_regressor(spark: SparkSession, root: str):
+    """Three-tree regression forest (depth 4, 32 bins) on the 70 % side; returns the model and the 30 % side."""
     train, test = _split_examples(spark, root)
-    model = supervised.forest_regressor(train, trees=3, depth=4, bins=32, subset="auto")
+    return supervised.forest_regressor(train, trees=3, depth=4, bins=32, subset="auto"), test
+
+
+def weather_forest_regressor(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out MSE of the three-tree regression forest on the rain label."""
+    model, test = fit_rain_regressor(spark, root)
     scored = model.transform(test)
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"), F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse")
@@ -100,6 +106,12 @@ def describe_trees(spark: SparkSession, root: str) -> DataFrame:
     return supervised.describe_trees(spark, model)
 
 
+def describe_regression_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Node table of the three-tree rain regressor."""
+    model, _ = fit_rain_regressor(spark, root)
+    return supervised.describe_trees(spark, model)
+
+
 def weather_points(spark: SparkSession, root: str) -> DataFrame:
     """Complete (temp, humidity, pressure) readings as 3-D points, one per obs_id."""
     obs = distinct_readings(spark, root).where(

@@ -114,6 +114,11 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType | str) -
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
+def _joined(cols: Sequence[Column], sep: str) -> Column:
+    """One text line per row; a null value is an empty field, so later fields keep their place."""
+    return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])
+
+
 def write_text(df: DataFrame, path: str, columns: Sequence[str] | None = None, sep: str = ",",
                single_file: bool = False) -> None:
     """Write rows as text lines (``columns`` joined by ``sep``).
@@ -122,7 +127,7 @@ def write_text(df: DataFrame, path: str, columns: Sequence[str] | None = None, s
     one task and should only be asked for when the result is known to be small.
     """
     cols = list(columns or df.columns)
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]) if len(cols) > 1 else F.col(cols[0]).cast("string")
+    line = _joined([F.col(c) for c in cols], sep)
     out = df.select(line.alias("value"))
     if single_file:
         out = out.coalesce(1)
@@ -138,8 +143,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\x01", partition_by: S
         c = F.col(f.name)
         if isinstance(f.dataType, T.ArrayType):
             c = F.concat(F.lit("["), F.array_join(c.cast("array<string>"), ", "), F.lit("]"))
-        cols.append(c.cast("string"))
-    out = df.select(*partition_by, F.concat_ws(sep, *cols).alias("value"))
+        cols.append(c)
+    out = df.select(*partition_by, _joined(cols, sep).alias("value"))
     out.write.mode("overwrite").partitionBy(*partition_by).text(path)
 
 

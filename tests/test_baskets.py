@@ -2,7 +2,7 @@ import itertools
 import math
 
 import pytest
-from conftest import assert_same, bag
+from table_checks import assert_same, bag
 from pyspark.sql import functions as F
 
 from marketlens.operators import patterns

@@ -1,8 +1,8 @@
 import pytest
-from conftest import assert_same, write_tables
+from table_checks import assert_same, write_tables
 from pyspark.sql import functions as F
 
-from marketlens.operators import clustering, metrics
+from marketlens.operators import clustering, metrics, supervised
 from marketlens.operators.relational import index_rows, ordered_prefix
 from marketlens.plans import weather
 
@@ -154,7 +154,7 @@ def test_weather_forests_and_trees(spark, sf):
             n = root
             while not n["is_leaf"]:
                 n = tree[n["left_child"] if p["features"][n["feature"]] <= n["threshold"] else n["right_child"]]
-            assert n["prediction"] == p["prediction"]
+            assert float(n["prediction"] > 0.5) == p["prediction"]
 
 
 def test_libsvm_style_examples_fill_missing_with_zero(spark, tmp_path):
@@ -169,14 +169,47 @@ def test_libsvm_style_examples_fill_missing_with_zero(spark, tmp_path):
     assert [(r["label"], r["features"]) for r in ex] == [(1.0, [0.0, 50.0, 1000.0, 0.0, 0.0])]
 
 
-def test_in_row_and_distributed_kmeans_agree(spark):
+def test_grouped_kmeans_follows_plain_rounds(spark):
     import random
 
     rnd = random.Random(11)
     rows = [(f"g{g}", float(int(rnd.paretovariate(1.1)))) for g in range(5) for _ in range(rnd.randint(1, 60))]
+
+    def plain(values):
+        centres = [min(values), (min(values) + max(values)) / 2, max(values)]
+        for _ in range(20):
+            parts = [[], [], []]
+            for v in values:
+                parts[min(range(3), key=lambda i: (abs(v - centres[i]), i))].append(v)
+            centres = [sum(p) / len(p) if p else c for p, c in zip(parts, centres)]
+        return centres
+
     df = spark.createDataFrame(rows, "g string, v double")
-    a = {r["g"]: tuple(r)[1:] for r in clustering.grouped_kmeans_1d(df, "g", "v").collect()}
-    b = {r["g"]: tuple(r)[1:] for r in clustering.grouped_kmeans_1d(df, "g", "v", in_row_limit=3).collect()}
-    assert a == b
+    got = {r["g"]: r for r in clustering.grouped_kmeans_1d(df, "g", "v").collect()}
+    for g in {g for g, _ in rows}:
+        values = [v for k, v in rows if k == g]
+        assert got[g]["points"] == len(values)
+        assert list(got[g])[2:] == pytest.approx(plain(values))
     one = clustering.grouped_kmeans_1d(df, None, "v").first()
     assert one["points"] == len(rows)
+    assert list(one)[1:] == pytest.approx(plain([v for _, v in rows]))
+    assert clustering.grouped_kmeans_1d(df.limit(0), None, "v").count() == 0
+
+
+@pytest.mark.parametrize("kind", ["classifier", "regressor"])
+def test_node_table_reproduces_the_forest(spark, sf, kind):
+    fit = weather.fit_rain_classifier if kind == "classifier" else weather.fit_rain_regressor
+    model, test = fit(spark, sf)
+    trees = {}
+    for n in supervised.describe_trees(spark, model).collect():
+        trees.setdefault(n["tree"], {})[n["node_id"]] = n
+
+    def walk(nodes, x):
+        at = nodes[0]
+        while not at["is_leaf"]:
+            at = nodes[at["left_child"] if x[at["feature"]] <= at["threshold"] else at["right_child"]]
+        return at["prediction"]
+
+    for r in model.transform(test).select("features", "prediction").collect():
+        mean = sum(walk(t, r["features"]) for t in trees.values()) / len(trees)
+        assert (float(mean > 0.5) if kind == "classifier" else pytest.approx(mean)) == r["prediction"]

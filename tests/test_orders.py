@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same, bag, duck_rows, write_tables
+from table_checks import assert_same, bag, duck_rows, write_tables
 from pyspark.sql import functions as F
 
 from marketlens.plans import orders

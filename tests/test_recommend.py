@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same, bag, write_tables
+from table_checks import assert_same, bag, write_tables
 from pyspark.sql import functions as F
 
 from marketlens.operators import recommend as rec

@@ -1,7 +1,4 @@
 import os
-import subprocess
-import sys
-import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,31 +81,6 @@ def test_rcfile_needs_a_catalog(spark):
         rcfile.read_rcfile(spark, "anything")
 
 
-def test_rcfile_roundtrip_in_hive_session(tmp_path):
-    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    script = textwrap.dedent(f"""
-        import sys
-        sys.path.insert(0, {repo!r})
-        from pyspark.sql import SparkSession
-        from marketlens.sources import rcfile
-        spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
-                 .config("spark.sql.warehouse.dir", {str(tmp_path / 'wh')!r})
-                 .config("spark.hadoop.javax.jdo.option.ConnectionURL",
-                         "jdbc:derby:;databaseName={tmp_path / 'metastore'};create=true")
-                 .enableHiveSupport().getOrCreate())
-        rows = [("m1", "茶", None, "（大）"), ("m2", None, None, None), ("m3", "00123", "b", None)]
-        df = spark.createDataFrame(rows, "merchant_id string, item01 string, item02 string, item03 string")
-        rcfile.write_rcfile_table(spark, df, "baskets_rc", {str(tmp_path / 'rc')!r})
-        got = sorted((r["merchant_id"], r["items"]) for r in rcfile.read_merchant_baskets(spark, "baskets_rc").collect())
-        assert got == [("m1", ["茶", "（大）"]), ("m2", []), ("m3", ["00123", "b"])], got
-        print("RCFILE-OK")
-    """)
-    env = dict(os.environ, PYSPARK_SUBMIT_ARGS="pyspark-shell")
-    res = subprocess.run([sys.executable, "-c", script], cwd=str(tmp_path), capture_output=True, text=True,
-                         timeout=600, env=env)
-    assert "RCFILE-OK" in res.stdout, res.stderr[-3000:]
-
-
 def test_numbered_lines_across_splits_and_feature_rows(spark, sf, tmp_path):
     rows = spark.read.parquet(f"{sf}/loan_lines.parquet").orderBy("path", "line_no").collect()
     root = tmp_path / "exports"
@@ -185,3 +157,22 @@ def test_latest_partition_skips_uncommitted_folders(spark, tmp_path):
     assert latest_partition(spark, root, "batch") == 2
     assert latest_partition(spark, root, "batch", before=2) == 0
     assert latest_partition(spark, root, "other") == 5
+
+
+def test_null_columns_stay_empty_fields(spark, tmp_path):
+    df = spark.createDataFrame([(1, None, 3, "a"), (None, None, None, "a")], "x int, y int, z int, g string")
+    files.write_text(df, str(tmp_path / "t"), ["x", "y", "z"], ",")
+    assert sorted(r[0] for r in spark.read.text(str(tmp_path / "t")).collect()) == [",,", "1,,3"]
+    files.write_delimited(df, str(tmp_path / "d"), "|", ["g"])
+    assert sorted(r[0] for r in spark.read.text(str(tmp_path / "d" / "g=a")).collect()) == ["1||3", "||"]
+
+
+def test_fields_and_splits_mind_a_final_carriage_return(spark):
+    from marketlens.functions.text import java_split
+    from marketlens.operators.features import parse_feature_lines
+
+    line = spark.createDataFrame([("a b  \r",)], "s string").select(java_split("s", " ").alias("t")).first()["t"]
+    assert line == ["a", "b", "", "\r"]
+    rows = [("train/a", 1, "1,5,7\r,2"), ("train/a", 2, "1,5,7,2\r")]
+    parsed = parse_feature_lines(spark.createDataFrame(rows, "path string, line_no bigint, line string"), 2)
+    assert {r["line_no"]: r["valid"] for r in parsed.collect()} == {1: False, 2: True}

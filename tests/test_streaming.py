@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from conftest import assert_same, bag
+from table_checks import assert_same, bag
 from pyspark.sql import functions as F
 
 from marketlens.plans import orders
@@ -127,3 +127,19 @@ def test_merge_state_is_joined_without_shuffling_it(spark, sf, tmp_path):
         spark.sql("DROP TABLE IF EXISTS merge_plan_check")
     # Spark reads buckets as such only where that spares the join a shuffle.
     assert "Bucketed: true" in plan
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_stream_reads_a_table_stored_as_a_file_or_a_folder(spark, sf, tmp_path, parts):
+    root = tmp_path / "tables"
+    feed = spark.read.parquet(f"{sf}/trade_orders.parquet")
+    if parts > 1:
+        feed.repartition(parts).write.parquet(str(root / "trade_orders.parquet"))
+    else:
+        feed.coalesce(1).write.parquet(str(tmp_path / "one"))
+        part = next(f for f in os.listdir(tmp_path / "one") if f.endswith(".parquet"))
+        root.mkdir()
+        os.rename(tmp_path / "one" / part, root / "trade_orders.parquet")
+    streamed = bag(orders.order_report_incremental(spark, str(root)).collect())
+    assert streamed
+    assert streamed == bag(orders.daily_merchant_order_report(spark, sf).collect())

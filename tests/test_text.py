@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 import regex
-from conftest import assert_same, write_tables
+from table_checks import assert_same, write_tables
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import java_split, segment, segmentation_pattern, term_index
@@ -137,7 +137,7 @@ def test_hash_vocabulary_is_stable_and_counts_collisions(spark, sf):
     assert again == {r["term"]: r["term_index"] for r in vocab}
     full = reviews.hash_vocabulary(spark, sf)
     one = full.first()
-    from conftest import duck_rows
+    from table_checks import duck_rows
 
     sql = f"SELECT ('0x' || substr(md5('{one['term']}'), 1, 8))::BIGINT % {1 << 20}"
     assert duck_rows(sf, sql)[0][0] == one["term_index"]
