@@ -236,24 +236,39 @@ def decode(ids: Sequence[int], tokens: dict[int, bytes], step: int = 1024) -> It
 
 
 def encode_documents(
-    docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN, text: str = "text", id_col: str = "doc_id"
+    docs: DataFrame,
+    ranks: str,
+    pattern: str = SPLIT_PATTERN,
+    text: str = "text",
+    id_col: str = "doc_id",
+    decoded: str | None = None,
 ) -> DataFrame:
     """Token ids of every document as ``ids`` (array of int), by the rank file at ``ranks``.
 
-    Null and empty texts give no ids; repeated rows are encoded one by one;
-    other columns are ignored.
+    ``decoded`` names a further column with the text that the ids decode to,
+    so that a round trip needs one pass. Null and empty texts give no ids;
+    repeated rows are encoded one by one; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks))
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(shared.value, pattern)
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(ranks)})
+
+    @F.pandas_udf("ids array<int>, text string" if decoded else "ids array<int>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # A worker process keeps this value from task to task, and in it the states found so far.
+        memory = shared.value
+        if "encoder" not in memory:
+            memory["encoder"] = TextEncoder(memory["ranks"], pattern)
+        encoder = memory["encoder"]
         # The remembered states are millions of tuples without cycles; scanning them for garbage takes long.
         gc.disable()
         for batch in batches:
-            yield pd.Series([np.array(encoder.encode(x), dtype=np.int32) for x in batch], dtype=object)
-
-    return docs.select(F.col(id_col), encode(F.col(text)).alias("ids"))
+            ids = [encoder.encode(x) for x in batch]
+            out = {"ids": pd.Series([np.array(x, dtype=np.int32) for x in ids], dtype=object)}
+            if decoded:
+                out["text"] = pd.Series(["".join(decode(x, encoder.machine.tokens)) for x in ids], dtype=object)
+            yield pd.DataFrame(out)
+
+    found = docs.select(F.col(id_col), encode(F.col(text)).alias("_e"))
+    return found.select(id_col, "_e.ids", *([F.col("_e.text").alias(decoded)] if decoded else []))
 
 
 def decode_documents(encoded: DataFrame, ranks: str, ids: str = "ids", out: str = "text") -> DataFrame:

@@ -165,7 +165,10 @@ def test_bpe_equals_merging_by_rank(docs, none):
         assert encoder.encode(text) == plain.encode_ordinary(text)
     back = bpe.decode_documents(bpe.encode_documents(docs, path), path).collect()
     assert sorted(r["text"] for r in back) == sorted(r[1] or "" for r in odd_rows())
-    assert bpe.encode_documents(none, path).count() == 0
+    both = bpe.encode_documents(docs, path, decoded="again").collect()
+    assert sorted(r["again"] for r in both) == sorted(r[1] or "" for r in odd_rows())
+    assert all(r["ids"] == plain.encode_ordinary(r["again"]) for r in both)
+    assert bpe.encode_documents(none, path, decoded="again").count() == 0
 
 
 def test_shards_are_equal_and_mixed(spark, docs, none):
