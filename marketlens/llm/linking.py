@@ -110,3 +110,14 @@ def components(links: DataFrame) -> DataFrame:
         lower = lower.select("unit", F.col("low").alias("label"))
         up = labels.select(F.col("unit").alias("label"), F.col("label").alias("up"))
         labels = lower.join(up, "label").select("unit", F.least("label", "up").alias("label"))
+
+
+def join_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Join each member to its one row of ``classes`` by ``class``.
+
+    ``classes`` comes out of a grouping by class, and a join that reused this
+    layout would hold a hot class in one task. By a key of its own both sides
+    are dealt anew, so adaptive execution can split the hot class.
+    """
+    key = F.bitwise_not(F.col("class"))
+    return members.withColumn("_key", key).join(classes.withColumn("_key", key).drop("class"), "_key").drop("_key")

@@ -131,6 +131,6 @@ def near_duplicate_classes(
         F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"),
         F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row"))["row"].alias("first"),
     )
-    return members.join(classes, "class").select(
+    return linking.join_classes(members, classes).select(
         F.col("id").alias(id_col), "class_id", "class_size", (F.col("row") == F.col("first")).alias("is_first")
     )

@@ -142,7 +142,7 @@ def repeated_spans(docs: DataFrame, text: str, id_col: str, row: str | None = No
     paragraphs = _classes(_repeated_paragraphs(rows))
     order = F.struct(F.col("id").isNull().alias("last"), "id", "row", "start")
     classes = paragraphs.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first")).where("n > 1")
-    repeated = paragraphs.join(classes, "class").select(
+    repeated = linking.join_classes(paragraphs, classes).select(
         "row", "id", "from_word", "to_word", "start", "end", "class",
         ((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start"))).alias("removed"),
     )
