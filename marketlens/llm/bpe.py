@@ -249,23 +249,20 @@ def encode_documents(
     so that a round trip needs one pass. Null and empty texts give no ids;
     repeated rows are encoded one by one; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(ranks)})
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks))
 
     @F.pandas_udf("ids array<int>, text string" if decoded else "ids array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        # A worker process keeps this value from task to task, and in it the states found so far.
-        memory = shared.value
-        if "encoder" not in memory:
-            memory["encoder"] = TextEncoder(memory["ranks"], pattern)
-        encoder = memory["encoder"]
+        encoder = TextEncoder(shared.value, pattern)
         # The remembered states are millions of tuples without cycles; scanning them for garbage takes long.
         gc.disable()
         for batch in batches:
-            ids = [encoder.encode(x) for x in batch]
-            out = {"ids": pd.Series([np.array(x, dtype=np.int32) for x in ids], dtype=object)}
-            if decoded:
-                out["text"] = pd.Series(["".join(decode(x, encoder.machine.tokens)) for x in ids], dtype=object)
-            yield pd.DataFrame(out)
+            rows = []
+            for x in batch:
+                ids = encoder.encode(x)
+                again = ("".join(decode(ids, encoder.machine.tokens)),) if decoded else ()
+                rows.append((np.array(ids, dtype=np.int32), *again))
+            yield pd.DataFrame(rows, columns=["ids", "text"] if decoded else ["ids"])
 
     found = docs.select(F.col(id_col), encode(F.col(text)).alias("_e"))
     return found.select(id_col, "_e.ids", *([F.col("_e.text").alias(decoded)] if decoded else []))
