@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -137,22 +138,27 @@ class BpeTransducer:
 
     def _step(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Find the state after one more byte, and the tokens that are settled by it."""
-        places, ended = [], None
+        places, ended, children, token_at = [], None, self.children, self.token_at
         for node, last, pending in self.states[number]:
-            node = self.children[node].get(byte)
+            node = children[node].get(byte)
             if node is None:
                 continue
-            places.append((node, last, pending))
-            token = self.token_at[node]
+            # A place that no longer token can follow from is closed.
+            if children[node]:
+                places.append((node, last, pending))
+            token = token_at[node]
             if token >= 0 and ended is None and self._fit(last, token):
                 ended = (0, token, (*pending, token))
         places.append(ended)
+        # What the lowest and the highest sequence share, all of them share.
+        waiting = [pending for _, _, pending in places]
         shared = 0
-        shortest = min(len(p[2]) for p in places)
-        while shared < shortest and len({p[2][shared] for p in places}) == 1:
+        for a, b in zip(min(waiting), max(waiting)):
+            if a != b:
+                break
             shared += 1
         out = ended[2][:shared]
-        state = tuple((node, last, pending[shared:]) for node, last, pending in places)
+        state = tuple([(node, last, pending[shared:]) for node, last, pending in places] if shared else places)
         to = self.numbers.get(state)
         if to is None:
             to = self.numbers[state] = len(self.states)
@@ -177,50 +183,31 @@ class BpeTransducer:
         return ids
 
 
+class KnownParts(dict):
+    """Ids of recent parts, as bytes of 32-bit numbers; a part not seen before is encoded when asked for."""
+
+    def __init__(self, machine: BpeTransducer):
+        self.machine = machine
+
+    def __missing__(self, part: str) -> bytes:
+        ids = array("i", self.machine.encode(part.encode("utf-8", "surrogatepass"))).tobytes()
+        if len(part) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_PARTS:
+                self.clear()
+            self[part] = ids
+        return ids
+
+
 class TextEncoder:
-    """Encodes whole texts part by part and remembers the ids of recent words."""
+    """Encodes whole texts part by part and remembers the ids of recent parts."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.machine = BpeTransducer(ranks)
         self.split = regex.compile(pattern).findall
-        self.pieces: dict[str, list[int]] = {}
-        self.parts: dict[str, list[int]] = {}
-
-    def _ids(self, piece: str) -> list[int]:
-        out: list[int] = []
-        for part in self.split(piece):
-            ids = self.parts.get(part)
-            if ids is None:
-                ids = self.machine.encode(part.encode("utf-8", "surrogatepass"))
-                if len(part) <= KNOWN_LENGTH:
-                    self.parts[part] = ids
-            out += ids
-        if len(piece) <= KNOWN_LENGTH:
-            self.pieces[piece] = out
-        return out
-
-    def encode(self, text: str | None) -> list[int]:
-        """Ids of a text; a null text counts as empty.
-
-        No part reaches from a word into the white space behind it, so a text
-        is cut before each single space between words and its pieces are
-        remembered. Texts with longer white space are split as a whole.
-        """
-        for memory in (self.pieces, self.parts):
-            if len(memory) > KNOWN_PARTS:
-                memory.clear()
-        if not text:
-            return []
-        if _WIDE_SPACE(text):
-            return self._ids(text)
-        get, out = self.pieces.get, []
-        for piece in text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]:
-            ids = get(piece)
-            out += self._ids(piece) if ids is None else ids
-        return out
-
+        self.parts = KnownParts(BpeTransducer(ranks))
 
-_WIDE_SPACE = regex.compile(r"\s\s|^\s|\s$").search
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of a text; a null text counts as empty."""
+        return np.frombuffer(b"".join(map(self.parts.__getitem__, self.split(text or ""))), np.int32)
 
 
 def decode(ids: Sequence[int], tokens: dict[int, bytes], step: int = 1024) -> Iterator[str]:
@@ -251,7 +238,7 @@ def encode_documents(
         # The remembered states are millions of tuples without cycles; scanning them for garbage takes long.
         gc.disable()
         for batch in batches:
-            yield pd.Series([np.array(encoder.encode(x), dtype=np.int32) for x in batch], dtype=object)
+            yield pd.Series([encoder.encode(x) for x in batch], dtype=object)
 
     return docs.select(F.col(id_col), encode(F.col(text)).alias("ids"))
 

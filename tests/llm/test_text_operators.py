@@ -162,7 +162,7 @@ def test_bpe_equals_merging_by_rank(docs, none):
     parts = ["a", "b", " ", "  ", "\n", "é", "日本", "😀", "'s", "12", "$$", "\t", "thing", "The", "привет", "\0"]
     for _ in range(2000):
         text = "".join(rnd.choices(parts, k=rnd.randint(0, 25)))
-        assert encoder.encode(text) == plain.encode_ordinary(text)
+        assert encoder.encode(text).tolist() == plain.encode_ordinary(text)
     back = bpe.decode_documents(bpe.encode_documents(docs, path), path).collect()
     assert sorted(r["text"] for r in back) == sorted(r[1] or "" for r in odd_rows())
     assert bpe.encode_documents(none, path).count() == 0
