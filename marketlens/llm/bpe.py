@@ -18,7 +18,7 @@ from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 KNOWN_STATES = 300_000
 KNOWN_PARTS = 400_000
 KNOWN_LENGTH = 64
+# Texts that a task holds as Python objects at a time.
+AT_ONCE = 128
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -222,35 +224,57 @@ def decode(ids: Sequence[int], tokens: dict[int, bytes], step: int = 1024) -> It
     yield machine.decode(b"", final=True)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """The values of Arrow batches, ``AT_ONCE`` at a time, so that few are held as Python objects."""
+    for batch in batches:
+        for at in range(0, len(batch), AT_ONCE):
+            yield batch.slice(at, AT_ONCE).to_pylist()
+
+
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
+
+
 def encode_documents(
-    docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN, text: str = "text", id_col: str = "doc_id"
+    docs: DataFrame,
+    ranks: str,
+    pattern: str = SPLIT_PATTERN,
+    text: str = "text",
+    id_col: str = "doc_id",
+    decoded: str | None = None,
 ) -> DataFrame:
     """Token ids of every document as ``ids`` (array of int), by the rank file at ``ranks``.
 
+    If ``decoded`` names a column, it gets the text that the ids stand for.
     Null and empty texts give no ids; repeated rows are encoded one by one;
     other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TextEncoder(shared.value, pattern)
+        tokens = encoder.parts.machine.tokens
         # The remembered states are millions of tuples without cycles; scanning them for garbage takes long.
         gc.disable()
-        for batch in batches:
-            yield pd.Series([encoder.encode(x) for x in batch], dtype=object)
+        for texts in _slices(batches):
+            ids = [encoder.encode(x) for x in texts]
+            back = ["".join(decode(x.tolist(), tokens)) if decoded else None for x in ids]
+            yield pa.StructArray.from_arrays([_lists(ids), pa.array(back, pa.string())], ["ids", "text"])
 
-    return docs.select(F.col(id_col), encode(F.col(text)).alias("ids"))
+    found = docs.select(F.col(id_col), encode(F.col(text)).alias("_found"))
+    return found.select(id_col, "_found.ids", *([F.col("_found.text").alias(decoded)] if decoded else []))
 
 
 def decode_documents(encoded: DataFrame, ranks: str, ids: str = "ids", out: str = "text") -> DataFrame:
     """Add the text that each row's ids stand for; null ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks))
 
-    @F.pandas_udf("string")
-    def back(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in shared.value.items()}
-        for batch in batches:
-            yield pd.Series(["".join(decode([] if x is None else x.tolist(), tokens)) for x in batch], dtype=object)
+        for rows in _slices(batches):
+            yield pa.array(["".join(decode(x or [], tokens)) for x in rows], pa.string())
 
     return encoded.withColumn(out, back(F.col(ids)))

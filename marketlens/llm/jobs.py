@@ -63,8 +63,7 @@ def credential_report(spark: SparkSession, root: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by a rank file, decode the ids again, and return digests of both."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    encoded = bpe.encode_documents(table(spark, root, "documents"), ranks)
-    return bpe.decode_documents(encoded, ranks).select(
+    return bpe.encode_documents(table(spark, root, "documents"), ranks, decoded="text").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

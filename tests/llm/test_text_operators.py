@@ -165,6 +165,9 @@ def test_bpe_equals_merging_by_rank(docs, none):
         assert encoder.encode(text).tolist() == plain.encode_ordinary(text)
     back = bpe.decode_documents(bpe.encode_documents(docs, path), path).collect()
     assert sorted(r["text"] for r in back) == sorted(r[1] or "" for r in odd_rows())
+    both = bpe.encode_documents(docs, path, decoded="again").collect()
+    assert all(plain.encode_ordinary(r["again"]) == r["ids"] for r in both)
+    assert sorted(r["again"] for r in both) == sorted(r["text"] for r in back)
     assert bpe.encode_documents(none, path).count() == 0
 
 
