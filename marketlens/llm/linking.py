@@ -1,27 +1,24 @@
 """From colliding buckets to classes of similar items: choose pairs, verify them, join links to components.
 
-A bucket of any size gives one pair per member: each is compared with the
-bucket's most central member, the one that shares the most buckets. Members
-that differ from it are dealt into finer buckets and compared once more with
-the centres of those.
+Each member of a bucket is first compared with the bucket's most central
+member, the one that shares the most buckets. That joins large groups of copies
+at one comparison per member. Then every pair of a bucket whose members are
+still in different components is compared too, unless their distances to the
+centre already rule a link out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql.types import DoubleType
 
-from marketlens.llm.words import mix
 from marketlens.session import cut_lineage
 
-LEVELS = 2
-SPLITS = 3
-
 
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two sets given as arrays without repeats."""
@@ -31,18 +28,40 @@ def overlap(a: np.ndarray, b: np.ndarray) -> float:
     return shared / union if union else 1.0
 
 
-@F.pandas_udf(StructType().add("similarity", DoubleType()).add("splits", ArrayType(LongType())))
-def compared(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-    """Exact similarity of an item to its centre, and the finer buckets it goes to below that centre."""
-    seeds = mix(np.arange(1, SPLITS + 1, dtype=np.uint64))
-    for centres, items, others in batches:
-        rows = []
-        for centre, a, b in zip(centres, items, others):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            own = mix(seeds ^ np.array([centre], np.int64).view(np.uint64))
-            lowest = [mix(a ^ seed).min() for seed in own] if len(a) else []
-            rows.append((overlap(a, b), np.array(lowest, np.uint64).view(np.int64)))
-        yield pd.DataFrame(rows, columns=["similarity", "splits"])
+@F.pandas_udf(DoubleType())
+def similarity(items: pd.Series, others: pd.Series) -> pd.Series:
+    """Exact Jaccard similarity of two columns of sets."""
+    pairs = zip(items, others)
+    return pd.Series([overlap(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in pairs], dtype=float)
+
+
+def _judged(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the similarity of each pair (``unit``, ``centre``)."""
+    others = items.select(F.col("unit").alias("centre"), F.col("items").alias("other"))
+    both = pairs.join(items, "unit").join(others, "centre")
+    return cut_lineage(both.select("unit", "centre", similarity("items", "other").alias("similarity")))
+
+
+def _uncompared(members: DataFrame, least: float) -> DataFrame:
+    """The pairs of a bucket that stand in different groups and may be similar.
+
+    ``members`` has ``bucket``, ``unit``, ``group``, ``length`` of the items and
+    ``near``, the similarity to the bucket's centre. Jaccard distance obeys the
+    triangle inequality, so two members whose distances to the centre differ
+    by more than a link's greatest distance are not similar.
+    """
+    groups = members.select("bucket", "group").distinct()
+    mixed = groups.join(groups.withColumnRenamed("group", "other_group"), "bucket").where("group < other_group")
+    others = members.select(
+        "bucket", F.col("group").alias("other_group"), F.col("unit").alias("other"),
+        F.col("length").alias("other_length"), F.col("near").alias("other_near"),
+    )
+    pairs = members.join(mixed, ["bucket", "group"]).join(others, ["bucket", "other_group"])
+    possible = pairs.where(
+        (F.least("length", "other_length") >= least * F.greatest("length", "other_length") - 1e-6)
+        & (F.abs(F.col("near") - F.col("other_near")) <= 1 - least + 1e-6)
+    )
+    return possible.select(F.least("unit", "other").alias("unit"), F.greatest("unit", "other").alias("centre")).distinct()
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
@@ -51,43 +70,33 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
     return keys.join(sizes, "bucket")
 
 
-def verified_links(
-    shared: DataFrame, contents: Callable[[DataFrame], DataFrame], least: float, levels: int = LEVELS
-) -> DataFrame:
-    """Links (``unit``, ``centre``) between similar units of a bucket.
+def verified_links(shared: DataFrame, contents: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
+    """Links (``unit``, ``centre``) that join all similar units of each bucket.
 
     ``shared`` has ``bucket``, ``unit`` and the bucket's ``size``;
     ``contents`` takes the distinct units and returns ``unit`` and ``items``
     (sorted 64-bit hashes as bytes). Links have a Jaccard similarity of
-    ``least`` or more over those items.
+    ``least`` or more over those items. Two similar units of a bucket are in one
+    component of the links, though not always linked themselves.
     """
     shared = cut_lineage(shared)
     weights = shared.groupBy("unit").agg(F.sum("size").alias("weight"))
     items = cut_lineage(contents(weights.select("unit")))
-    links = None
-    for level in range(levels):
-        ranked = shared.select("bucket", "unit").join(weights, "unit")
-        centres = ranked.groupBy("bucket").agg(F.max(F.struct("weight", "unit"))["unit"].alias("centre"))
-        pairs = ranked.join(centres, "bucket").where("unit <> centre").select("unit", "centre").distinct()
-        judged = cut_lineage(
-            pairs.join(items, "unit")
-            .join(items.select(F.col("unit").alias("centre"), F.col("items").alias("other")), "centre")
-            .select("unit", "centre", compared("centre", "items", "other").alias("c"))
-            .select("unit", "centre", "c.*")
-        )
-        found = judged.where(F.col("similarity") >= least).select("unit", "centre")
-        links = found if links is None else links.unionByName(found)
-        if level + 1 == levels:
-            break
-        # Two similar units are both within reach of a centre's edge; far ones meet in other buckets.
-        edge = judged.where((F.col("similarity") > 2 * least - 1) & (F.col("similarity") < least))
-        finer = edge.select("unit", F.posexplode("splits").alias("n", "split"), "centre").select(
-            F.xxhash64("centre", "n", "split").alias("bucket"), "unit"
-        )
-        shared = cut_lineage(shared_buckets(finer.distinct()))
-        if shared.isEmpty():
-            break
-    return links
+    ranked = shared.select("bucket", "unit").join(weights, "unit")
+    centres = ranked.groupBy("bucket").agg(F.max(F.struct("weight", "unit"))["unit"].alias("centre"))
+    placed = cut_lineage(shared.join(centres, "bucket").where("unit <> centre"))
+    judged = _judged(placed.select("unit", "centre").distinct(), items)
+    links = judged.where(F.col("similarity") >= least).select("unit", "centre")
+    # A bucket of two has no other pair.
+    rest = placed.where("size > 2").join(judged, ["unit", "centre"])
+    members = cut_lineage(
+        rest.join(items.select("unit", F.length("items").alias("length")), "unit")
+        .join(components(links), "unit", "left")
+        .select("bucket", "unit", F.coalesce("label", "unit").alias("group"), "length", F.col("similarity").alias("near"))
+    )
+    done = judged.select(F.least("unit", "centre").alias("unit"), F.greatest("unit", "centre").alias("centre"))
+    pairs = _uncompared(members, least).join(done, ["unit", "centre"], "left_anti")
+    return links.unionByName(_judged(pairs, items).where(F.col("similarity") >= least).select("unit", "centre"))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    bpe, credentials, merkle, neardup, neighbours, packing, passages, quality, repetition, sharding, toxicity,
+    bpe, credentials, linking, merkle, neardup, neighbours, packing, passages, quality, repetition, sharding, toxicity,
 )
 
 WORDS = "river stone lamp green paper cloud seven walk under bright table winter apple night road song".split()
@@ -217,6 +217,18 @@ def test_near_copies_share_a_class(spark, docs, none):
     assert neardup.near_duplicate_classes(none).count() == 0
 
 
+def test_similar_pairs_inside_a_family_are_linked(spark):
+    # All sets share 70 elements; neighbours 2k and 2k + 1 share 25 more, so only they are 0.8 alike.
+    sets = {
+        i: np.sort(np.array([*range(70), *range(1000 * (i // 2 + 1), 1000 * (i // 2 + 1) + 25), 10**6 + i], np.uint64))
+        for i in range(40)
+    }
+    items = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in sets.items()], "unit bigint, items binary")
+    keys = spark.createDataFrame([(7, i) for i in sets], "bucket bigint, unit bigint")
+    links = linking.verified_links(linking.shared_buckets(keys), lambda units: items.join(units, "unit"), 0.8)
+    assert {tuple(sorted(r)) for r in links.collect()} == {(i, i + 1) for i in range(0, 40, 2)}
+
+
 @pytest.mark.parametrize("score", [quality.quality_scores, toxicity.toxicity_scores])
 def test_scores_separate_held_out_rows(spark, docs, none, score):
     # "gruxle" stands for any term that marks one class; made up for this test.
