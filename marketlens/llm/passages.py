@@ -1,11 +1,13 @@
-"""Passages that repeat across documents, found by MinHash banding over short paragraphs.
-
-A passage may stand anywhere in a line, so paragraphs are cut where the words
-themselves say so: after a word whose priority is the lowest within a few words
-on either side, sentence ends first. The same passage is then cut alike in
-every text. Paragraphs that share their least five-word run under one of
-``BANDS`` hashes are compared exactly, similar ones become one class, and every
-member of a class but the first is a removal.
+"""Passages that repeat across documents, found word by word and, for near copies, by paragraph.
+
+Every run of ``LEAST_WORDS`` words that stands more than once is found, and runs
+that overlap or touch are joined, so a repeated stretch reaches to its true
+ends wherever it stands. To keep the comparison small, each run is first looked
+up by the least hash of its shorter runs, which equal runs share.
+
+Near copies are sought among paragraphs: groups of sentences or lines cut where
+the words themselves say so, thus alike in every text. Those that share a band
+of MinHash values are compared exactly, and similar ones become one class.
 """
 
 from __future__ import annotations
@@ -13,83 +15,115 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from marketlens.llm import linking
 from marketlens.llm.membership import key_filter, passes
 from marketlens.llm.words import byte_set, mix, text_bytes, windows, word_hashes, word_spans
-from marketlens.session import cut_lineage
+from marketlens.session import cut_lineage, scratch_path
 
+LEAST_WORDS = 16
+# Length of the shorter runs whose least hash stands for a run of LEAST_WORDS.
+ANCHOR = 8
 RUN = 5
-# A cut has the lowest priority among this many words before and after it.
-REACH = 5
-# Paragraphs of similarity 0.8 share the least run of one of 3 hashes with probability 0.992.
-BANDS = 3
+# A paragraph ends where no better end stands within this many words before and after.
+REACH = 20
+# Paragraphs of similarity 0.8 share a band of 2 values with probability 0.64, one of 6 bands with 0.998.
+BANDS, ROWS = 6, 2
 LEAST_SIMILARITY = 0.8
-LEAST_WORDS = 16
 
 _ENDS = byte_set(b".!?")
-_SEEDS = mix(np.arange(101, 101 + BANDS, dtype=np.uint64))
+_SEEDS = mix(np.arange(101, 101 + BANDS * ROWS, dtype=np.uint64))
 _LATE = np.uint64(1 << 63)
 
 
-class Paragraphs:
-    """The paragraphs of one text: word and character bounds, content hash and band keys."""
+class Words:
+    """The words of one text: hashes, and first and one-past-last code point of each."""
 
     def __init__(self, text: str | None):
-        raw = text_bytes(text)
-        starts, ends = word_spans(raw)
-        hashes = word_hashes(raw, starts, ends)
-        self.runs = windows(hashes, RUN)
-        bounds = np.concatenate(([0], self._cuts(hashes, _ENDS[raw[ends - 1]]), [len(hashes)]))
-        long = np.diff(bounds) >= RUN
+        self.raw = text_bytes(text)
+        self.starts, self.ends = word_spans(self.raw)
+        self.hashes = word_hashes(self.raw, self.starts, self.ends)
+
+    def points(self) -> tuple[np.ndarray, np.ndarray]:
+        points = np.cumsum((self.raw & 0xC0) != 0x80)
+        return points[self.starts] - 1, points[self.ends - 1]
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The least short run of every run of ``LEAST_WORDS`` words, and each place where such a one stands."""
+        short = windows(self.hashes, ANCHOR)
+        size = len(self.hashes) - LEAST_WORDS + 1
+        if size <= 0:
+            return short[:0], short[:0]
+        steps = range(LEAST_WORDS - ANCHOR + 1)
+        least = np.minimum.reduce([short[i : i + size] for i in steps])
+        chosen = np.zeros(len(short), dtype=bool)
+        for i in steps:
+            chosen[i : i + size] |= short[i : i + size] == least
+        return least.view(np.int64), short[chosen].view(np.int64)
+
+
+class Paragraphs:
+    """The paragraphs of one text: word bounds, content hash and band keys."""
+
+    def __init__(self, words: Words):
+        self.runs = windows(words.hashes, RUN)
+        bounds = np.concatenate(([0], self._cuts(words), [len(words.hashes)]))
+        long = np.diff(bounds) >= LEAST_WORDS
         self.first, self.last = bounds[:-1][long], bounds[1:][long]
         self.keys = np.zeros((0, BANDS), np.int64)
         if not len(self.first):
             return
-        points = np.cumsum((raw & 0xC0) != 0x80)
-        self.start = points[starts[self.first]] - 1
-        self.end = points[ends[self.last - 1] - 1]
         # Runs of each paragraph are a slice of the text's runs; the odd slices between them are left out.
         slices = np.stack((self.first, self.last - RUN + 1), axis=1).ravel()
         slices = slices[:-1] if slices[-1] >= len(self.runs) else slices
-        self.unit = mix(np.add.reduceat(mix(self.runs), slices)[::2]).view(np.int64)
-        least = [np.minimum.reduceat(mix(self.runs ^ seed), slices)[::2] for seed in _SEEDS]
-        self.keys = mix(np.stack(least, axis=1) + _SEEDS).view(np.int64)
+        # Runs are well-mixed hashes, so a product is enough to order them anew.
+        least = np.stack([np.minimum.reduceat((self.runs ^ seed) * (seed | np.uint64(1)), slices)[::2] for seed in _SEEDS], axis=1)
+        parts = mix(least + _SEEDS).reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64)
+        self.keys = mix(parts + _SEEDS[:BANDS]).view(np.int64)
 
     @staticmethod
-    def _cuts(hashes: np.ndarray, sentence_end: np.ndarray) -> np.ndarray:
-        """Word numbers before which a new paragraph begins."""
-        priority = (hashes >> np.uint64(1)) | np.where(sentence_end, np.uint64(0), _LATE)
-        lowest = np.ones(len(priority), dtype=bool)
-        for i in range(1, min(REACH + 1, len(priority))):
-            lowest[i:] &= priority[i:] < priority[:-i]
-            lowest[:-i] &= priority[:-i] <= priority[i:]
-        cuts = np.flatnonzero(lowest) + 1
-        return cuts[cuts < len(priority)]
+    def _cuts(words: Words) -> np.ndarray:
+        """Word numbers before which a new paragraph begins: at line ends first, then at sentence ends."""
+        lines = np.cumsum(words.raw == 10)
+        new_line = lines[words.starts[1:]] != lines[words.ends[:-1] - 1]
+        ends = np.flatnonzero(new_line | _ENDS[words.raw[words.ends[:-1] - 1]])
+        priority = (words.hashes[ends] >> np.uint64(1)) | np.where(new_line[ends], np.uint64(0), _LATE)
+        lowest = np.ones(len(ends), dtype=bool)
+        for i in range(1, len(ends)):
+            near = ends[i:] - ends[:-i] <= REACH
+            if not near.any():
+                break
+            lowest[i:] &= ~near | (priority[i:] < priority[:-i])
+            lowest[:-i] &= ~near | (priority[:-i] <= priority[i:])
+        return ends[lowest] + 1
 
     def items(self, i: int) -> bytes:
         """The paragraph's set of runs as sorted hashes."""
         return np.unique(self.runs[self.first[i] : self.last[i] - RUN + 1]).tobytes()
 
 
-def _band_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each band key of each batch with how often it occurs there."""
+def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each anchor and band key of each batch with how often it occurs there."""
     for batch in batches:
-        keys = [Paragraphs(x).keys.ravel() for x in batch["text"]]
-        found, times = np.unique(np.concatenate(keys or [np.zeros(0, np.int64)]), return_counts=True)
-        yield pd.DataFrame({"bucket": found, "times": times})
+        keys = [np.zeros(0, np.int64)]
+        for text in batch.column("text").to_pylist():
+            words = Words(text)
+            if len(words.hashes) >= LEAST_WORDS:
+                keys += [words.anchors()[1], Paragraphs(words).keys.ravel()]
+        found, times = np.unique(np.concatenate(keys), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["bucket", "times"])
 
 
-def _repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """All paragraphs that share a band key with another; ``docs`` has ``row``, ``id`` and ``text``."""
-    counted = docs.select("text").mapInPandas(_band_rows, "bucket bigint, times bigint")
-    shared = cut_lineage(counted.groupBy("bucket").agg(F.sum("times").alias("n")).where("n > 1").select("bucket"))
-    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(shared, "bucket"))
-    bands = [f"band_{i}" for i in range(BANDS)]
+def _stretches(docs: DataFrame, wanted) -> DataFrame:
+    """Runs of ``LEAST_WORDS`` words, and paragraphs with band keys and ``items``, whose keys are ``wanted``.
+
+    ``docs`` has ``row``, ``id`` and ``text``. ``unit`` is a hash of the words.
+    One pass finds both, so that their row numbers agree.
+    """
     numbers = ["from_word", "to_word", "start", "end"]
     schema = StructType(
         [
@@ -97,34 +131,102 @@ def _repeated_paragraphs(docs: DataFrame) -> DataFrame:
             docs.schema["id"],
             *[StructField(n, IntegerType()) for n in numbers],
             StructField("unit", LongType()),
-            *[StructField(b, LongType()) for b in bands],
+            StructField("bands", ArrayType(LongType())),
             StructField("items", BinaryType()),
         ]
     )
 
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row, doc, text in zip(batch["row"], batch["id"].astype(object), batch["text"]):
-                doc = None if pd.isna(doc) else doc
-                p = Paragraphs(text)
-                for i in np.flatnonzero(passes(wanted.value, p.keys.ravel()).reshape(-1, BANDS).any(axis=1)):
-                    rows.append((row, doc, p.first[i], p.last[i], p.start[i], p.end[i], p.unit[i], *p.keys[i], p.items(i)))
-            yield pd.DataFrame(rows, columns=schema.names)
+            at, parts, bands, items = [np.zeros(0, np.int64)], [np.zeros((5, 0), np.int64)], [], []
+            for n, text in enumerate(batch.column("text").to_pylist()):
+                words = Words(text)
+                if len(words.hashes) < LEAST_WORDS:
+                    continue
+                p = Paragraphs(words)
+                hit = np.flatnonzero(passes(wanted.value, p.keys.ravel()).reshape(-1, BANDS).any(axis=1))
+                run = np.flatnonzero(passes(wanted.value, words.anchors()[0]))
+                if not len(hit) + len(run):
+                    continue
+                own = [p.items(i) for i in hit]
+                whole = np.array([mix(np.frombuffer(x, np.uint64)).sum() for x in own], np.uint64)
+                first, last = np.concatenate((run, p.first[hit])), np.concatenate((run + LEAST_WORDS, p.last[hit]))
+                unit = np.concatenate((windows(words.hashes, LEAST_WORDS)[run], mix(whole))).view(np.int64)
+                start, end = words.points()
+                at.append(np.full(len(first), n))
+                parts.append(np.stack((first, last, start[first], end[last - 1], unit)))
+                bands += [None] * len(run) + list(p.keys[hit])
+                items += [None] * len(run) + own
+            at, columns = pa.array(np.concatenate(at)), np.concatenate(parts, axis=1)
+            arrays = [batch.column("row").take(at), batch.column("id").take(at)]
+            arrays += [pa.array(x.astype(np.int32)) for x in columns[:4]] + [pa.array(columns[4])]
+            arrays += [pa.array(bands, pa.list_(pa.int64())), pa.array(items, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, schema.names)
 
-    return cut_lineage(docs.select("row", "id", "text").mapInPandas(found, schema))
+    # Neighbouring runs differ little, so they take a fraction of a checkpoint's room in columns.
+    path = scratch_path(docs.sparkSession, "stretches")
+    docs.select("row", "id", "text").mapInArrow(found, schema).write.parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
 
 
 def _classes(paragraphs: DataFrame) -> DataFrame:
     """Add ``class``: the same for equal and similar paragraphs."""
-    keys = paragraphs.select("unit", F.explode(F.array(*[f"band_{i}" for i in range(BANDS)])).alias("bucket")).distinct()
+    keys = paragraphs.select("unit", F.explode("bands").alias("bucket")).distinct()
 
     def contents(units: DataFrame) -> DataFrame:
         return paragraphs.select("unit", "items").join(units, "unit").dropDuplicates(["unit"])
 
     links = linking.verified_links(linking.shared_buckets(keys), contents, LEAST_SIMILARITY)
     labels = linking.components(links)
-    return paragraphs.drop("items").join(labels, "unit", "left").withColumn("class", F.coalesce("label", "unit"))
+    return paragraphs.join(labels, "unit", "left").withColumn("class", F.coalesce("label", "unit"))
+
+
+def _judged(stretches: DataFrame) -> DataFrame:
+    """The stretches whose ``class`` occurs more than once, and whether an earlier one makes each a removal."""
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "row", "from_word", "to_word")
+    classes = stretches.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first")).where("n > 1")
+    same_row = F.col("row") == F.col("first.row")
+    removed = ~(same_row & (F.col("from_word") == F.col("first.from_word")))
+    # A run that overlaps its own first occurrence would take words from it.
+    inside = removed & same_row & (F.col("from_word") < F.col("first.to_word"))
+    return linking.join_classes(stretches, classes).where(~inside).select(
+        "row", "id", "from_word", "to_word", "start", "end", "class", removed.alias("removed"),
+        F.col("first.row").alias("source"), F.col("items").isNotNull().alias("similar"),
+    )
+
+
+_PASSAGE = (
+    StructType()
+    .add("start", IntegerType())
+    .add("end", IntegerType())
+    .add("n_words", IntegerType())
+    .add("passage_id", LongType())
+    .add("removed", BooleanType())
+)
+
+
+@F.udf(ArrayType(_PASSAGE), useArrow=False)
+def joined(stretches):
+    """Join a document's stretches to passages.
+
+    Removals come first and long ones before short ones. One that adds less than
+    ``LEAST_WORDS`` words to those before it is no passage of its own: by
+    chance, a few words beside a passage are often alike in two of its copies.
+    """
+    ordered = sorted(stretches, key=lambda x: (not x.removed, not x.similar, x.from_word - x.to_word, x.from_word))
+    taken = np.zeros(max(x.to_word for x in stretches), dtype=bool)
+    kept = []
+    for x in ordered:
+        if x.similar or np.count_nonzero(~taken[x.from_word : x.to_word]) >= LEAST_WORDS:
+            kept.append(x)
+            taken[x.from_word : x.to_word] = True
+    out = []
+    for x in sorted(kept, key=lambda x: (x.removed, x.from_word, x.to_word)):
+        if out and out[-1]["removed"] == x.removed and x.from_word <= out[-1]["to_word"]:
+            out[-1]["to_word"], out[-1]["end"] = max(out[-1]["to_word"], x.to_word), max(out[-1]["end"], x.end)
+        else:
+            out.append(x.asDict())
+    return [(x["start"], x["end"], x["to_word"] - x["from_word"], x["passage_id"], x["removed"]) for x in out]
 
 
 def repeated_spans(docs: DataFrame, text: str, id_col: str, row: str | None = None) -> DataFrame:
@@ -132,33 +234,36 @@ def repeated_spans(docs: DataFrame, text: str, id_col: str, row: str | None = No
 
     One row per stretch of at least ``LEAST_WORDS`` words: the document's id
     (and ``row``, if named), ``start`` and ``end`` in code points, ``n_words``,
-    the ``passage_id`` of its first paragraph, and ``removed``: false where the
-    passage stands for the first time by document id. Null and short texts
-    have none; repeated rows count as documents of their own.
+    the ``passage_id`` of its beginning, and ``removed``: false where the
+    passage stands for the first time by document id. Removals of a document
+    never overlap each other, but may overlap a first passage that shares
+    words with them. Null and short texts have none; repeated rows count as
+    documents of their own.
     """
     # Only the second pass keeps the numbers, so they need not be the same in the first.
     number = F.col(row) if row else F.monotonically_increasing_id()
     rows = docs.select(number.alias("row"), F.col(id_col).alias("id"), F.col(text).alias("text"))
-    paragraphs = _classes(_repeated_paragraphs(rows))
-    order = F.struct(F.col("id").isNull().alias("last"), "id", "row", "start")
-    classes = paragraphs.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first")).where("n > 1")
-    repeated = linking.join_classes(paragraphs, classes).select(
-        "row", "id", "from_word", "to_word", "start", "end", "class",
-        ((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start"))).alias("removed"),
-    )
-    along = Window.partitionBy("row").orderBy("start")
-    fresh = (F.lag("to_word", 1, -1).over(along) != F.col("from_word")) | (
-        F.lag("removed").over(along) != F.col("removed")
+    counted = rows.select("text").mapInArrow(_key_rows, "bucket bigint, times bigint")
+    shared = cut_lineage(counted.groupBy("bucket").agg(F.sum("times").alias("n")).where("n > 1").select("bucket"))
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(shared, "bucket"))
+    stretches = _stretches(rows, wanted)
+    equal = _judged(stretches.where("items is null").withColumnRenamed("unit", "class"))
+    near = _judged(_classes(stretches.where("items is not null")))
+    along = Window.partitionBy("row", "removed", "similar", "source").orderBy("from_word", "to_word")
+    before = F.max("to_word").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = F.coalesce(F.col("from_word") > before, F.lit(True))
+    runs = equal.unionByName(near).withColumn("fresh", fresh.cast("int")).withColumn(
+        "run", F.sum("fresh").over(along.rowsBetween(Window.unboundedPreceding, 0))
     )
-    runs = repeated.withColumn("fresh", fresh.cast("int")).withColumn("run", F.sum("fresh").over(along))
-    spans = runs.groupBy("row", "run").agg(
-        F.first("id").alias("id"), F.min("start").alias("start"), F.max("end").alias("end"),
-        F.sum(F.col("to_word") - F.col("from_word")).alias("n_words"),
-        F.min_by("class", "start").alias("passage_id"), F.first("removed").alias("removed"),
+    whole = runs.groupBy("row", "removed", "similar", "source", "run").agg(
+        F.first("id").alias("id"), F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word"),
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        F.min(F.struct("from_word", "class"))["class"].alias("passage_id"),
     )
-    return spans.where(F.col("n_words") >= LEAST_WORDS).select(
-        *([F.col("row").alias(row)] if row else []), F.col("id").alias(id_col),
-        "start", "end", "n_words", "passage_id", "removed",
+    stretch = F.struct("from_word", "to_word", "start", "end", "passage_id", "removed", "similar")
+    spans = whole.groupBy("row").agg(F.first("id").alias("id"), F.collect_list(stretch).alias("all"))
+    return spans.select("row", "id", F.explode(joined("all")).alias("s")).select(
+        *([F.col("row").alias(row)] if row else []), F.col("id").alias(id_col), "s.*"
     )
 
 

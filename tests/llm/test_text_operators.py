@@ -138,6 +138,20 @@ def test_repeated_passages_are_cut_once(spark, none):
     assert passages.repeated_spans(none, "text", "doc_id").count() == 0
 
 
+def test_repeated_passages_reach_their_true_ends(spark):
+    shared, line = prose(501, 55), prose(502, 60)
+    changed = " ".join("changed" if i == 7 else w for i, w in enumerate(line.split()))
+    texts = {i: f"{prose(610 + i, 50)} one{i} {shared} two{i} {prose(710 + i, 50)}" for i in range(3)}
+    texts |= {3: f"{prose(613, 50)}\n{line}\n{prose(713, 50)}", 4: f"{prose(614, 50)}\n{changed}\n{prose(714, 50)}"}
+    texts |= {5: "again and " * 100}
+    df = spark.createDataFrame([(i, t, i) for i, t in texts.items()], "doc_id bigint, text string, n bigint")
+    removed = passages.repeated_spans(df, "text", "doc_id").where("removed").collect()
+    cut = {r["doc_id"]: texts[r["doc_id"]][r["start"] : r["end"]] for r in removed}
+    assert len(removed) == 4 and cut[1] == cut[2] == shared and cut[4] == changed
+    left = {r["doc_id"]: r["text"] for r in passages.without_repeats(df, "text", "doc_id", "n").collect()}
+    assert left[0] == texts[0] and left[3] == texts[3] and 16 <= len(left[5].split()) < 20
+
+
 def test_credentials_are_found_and_judged_by_owners(spark, none):
     # Invented keys, made up for this test.
     own, copied = "Zq81" * 6, "EXAMPLE0" * 3
