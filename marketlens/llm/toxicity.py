@@ -1,11 +1,11 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
 Terms are words and word beginnings, in lower case, so inflected forms meet.
-The index holds those that set toxic examples apart. Its postings are cut into
-blocks of examples with the highest weight of each term in the block; a block
-whose bound can't reach the neighbours found so far is skipped, so the nearest
-examples are exact. They vote with their similarity, and a logistic fit on the
-examples' own leave-one-out votes turns votes into probabilities.
+The index holds every term of the labelled examples, and each document is
+compared with all of them, so the nearest examples are exact. Terms that many
+examples share are kept as a dense table, the others as lists of the examples
+that have them. The nearest vote with their similarity, and a logistic fit on
+the examples' own leave-one-out votes turns votes into probabilities.
 """
 
 from __future__ import annotations
@@ -22,13 +22,12 @@ from marketlens.llm.words import mix, prefix_sums, text_bytes, word_spans
 from marketlens.session import cut_lineage
 
 MOST_LABELLED = 12000
-TERMS = 512
-LEAST_EXAMPLES = 6
-# A term must be this many times as frequent among toxic examples as among others.
-LEAST_RATIO = 8.0
 BEGINNINGS = (4, 5, 6, 7)
 NEIGHBOURS = 15
-BLOCK = 64
+# Terms that more than one in so many examples have are common.
+COMMON = 16
+# Documents compared at a time.
+SLICE = 64
 # Weight of the examples' overall share of toxic texts in each vote.
 PRIOR = 0.25
 
@@ -51,96 +50,75 @@ def terms(text: str | None) -> np.ndarray:
     return mix(np.concatenate(found))
 
 
-def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """The terms that occur in many toxic examples and in few others, sorted."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for label, part in batch.groupby("label"):
-                found, n = np.unique(
-                    np.concatenate([np.unique(terms(x)) for x in part["text"]]), return_counts=True
-                )
-                yield pd.DataFrame({"term": found.view(np.int64), "toxic": n * int(label), "n": n})
-
-    totals = examples.agg(F.count(F.lit(1)), F.sum("label")).first()
-    toxic, clean = totals[1] or 0, totals[0] - (totals[1] or 0)
-    counts = examples.select("text", "label").mapInPandas(count, "term bigint, toxic bigint, n bigint")
-    summed = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-    ratio = (F.col("toxic") / max(toxic, 1)) / ((F.col("n") - F.col("toxic") + 0.5) / max(clean, 1))
-    best = (
-        summed.where((F.col("toxic") >= LEAST_EXAMPLES) & (ratio >= LEAST_RATIO))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(TERMS)
-    )
-    return np.sort(np.array([r.term for r in best.select("term").collect()], np.int64).view(np.uint64))
-
-
 def term_numbers(text: str | None, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the chosen terms a text has, and how often."""
+    """Which of the known terms a text has, and how often."""
     found = terms(text)
     at = np.minimum(np.searchsorted(chosen, found), max(len(chosen) - 1, 0))
     hit = chosen[at] == found if len(chosen) else np.zeros(len(found), bool)
     return np.unique(at[hit], return_counts=True)
 
 
-class BlockMaxIndex:
-    """Postings of labelled examples by term and block, with each block's highest weight."""
+class ExampleIndex:
+    """TF-IDF vectors of the labelled examples, by term."""
 
     def __init__(self, examples: list[tuple[np.ndarray, np.ndarray, int, int]], idf: np.ndarray):
         self.idf = idf
-        weighted = [(t, self.weights(t, n), label, example) for t, n, label, example in examples]
-        # Examples with the same leading term stand together, which keeps the blocks' bounds apart.
-        weighted.sort(key=lambda x: (int(x[0][x[1].argmax()]), len(x[0]), x[3]))
-        self.labels = np.array([x[2] for x in weighted], np.float64)
-        self.ids = np.array([x[3] for x in weighted], np.int64)
-        self.blocks = -(-len(weighted) // BLOCK)
-        self.highest = np.zeros((len(idf), self.blocks))
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for i, (numbers, weights, _, _) in enumerate(weighted):
-            for term, weight in zip(numbers.tolist(), weights.tolist()):
-                lists.setdefault((term, i // BLOCK), []).append((i % BLOCK, weight))
-                self.highest[term, i // BLOCK] = max(self.highest[term, i // BLOCK], weight)
-        for key, pairs in lists.items():
-            places, weights = zip(*pairs)
-            self.postings[key] = np.array(places), np.array(weights)
+        self.labels = np.array([x[2] for x in examples], np.float64)
+        self.ids = np.array([x[3] for x in examples], np.int64)
+        numbers = np.concatenate([x[0] for x in examples])
+        weights = np.concatenate([self.weights(x[0], x[1]) for x in examples])
+        order = np.argsort(numbers, kind="stable")
+        self.owners = np.repeat(np.arange(len(examples), dtype=np.int32), [len(x[0]) for x in examples])[order]
+        self.values = weights[order]
+        self.sizes = np.bincount(numbers, minlength=len(idf))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        common = np.flatnonzero(self.sizes * COMMON > len(examples))
+        self.place = np.full(len(idf), -1, np.int32)
+        self.place[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), len(examples)), np.float32)
+        for row, term in enumerate(common):
+            own = slice(self.starts[term], self.starts[term] + self.sizes[term])
+            self.dense[row, self.owners[own]] = self.values[own]
         self.shape = (0.0, 1.0)
 
     def weights(self, numbers: np.ndarray, times: np.ndarray) -> np.ndarray:
         """Unit-length TF-IDF weights."""
         w = (1 + np.log(times)) * self.idf[numbers]
-        return w / np.linalg.norm(w)
-
-    def nearest(self, numbers: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``size`` nearest examples, best first."""
-        bounds = weights @ self.highest[numbers]
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(cosines) == size and bounds[block] <= cosines[-1]):
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(numbers.tolist(), weights.tolist()):
-                posting = self.postings.get((term, int(block)))
-                if posting:
-                    sums[posting[0]] += weight * posting[1]
-            hit = np.flatnonzero(sums)
-            places = np.concatenate((places, hit + block * BLOCK))
-            cosines = np.concatenate((cosines, sums[hit]))
-            best = np.argsort(-cosines, kind="stable")[:size]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-    def vote(self, numbers: np.ndarray, times: np.ndarray, own: int | None = None) -> tuple[float, np.ndarray, np.ndarray]:
-        """Share of toxic labels among the nearest, weighted by cosine, and the evidence for it."""
-        if not len(numbers):
-            return 0.0, np.zeros(0, np.int64), np.zeros(0)
-        places, cosines = self.nearest(numbers, self.weights(numbers, times), NEIGHBOURS + (own is not None))
-        if own is not None:
-            other = self.ids[places] != own
-            places, cosines = places[other], cosines[other]
+        return (w / np.linalg.norm(w)).astype(np.float32)
+
+    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosine of each text, given by its terms, to each example."""
+        queries = np.zeros((len(texts), len(self.dense)), np.float32)
+        rare = []
+        for query, (numbers, times) in zip(queries, texts):
+            weights, place = self.weights(numbers, times), self.place[numbers]
+            query[place[place >= 0]] = weights[place >= 0]
+            numbers, weights = numbers[place < 0], weights[place < 0]
+            sizes = self.sizes[numbers]
+            at = np.arange(sizes.sum()) + np.repeat(self.starts[numbers] - np.cumsum(sizes) + sizes, sizes)
+            products = np.repeat(weights, sizes) * self.values[at]
+            rare.append(np.bincount(self.owners[at], products, minlength=len(self.ids)))
+        return queries @ self.dense + np.array(rare)
+
+    def votes(
+        self, texts: list[tuple[np.ndarray, np.ndarray]], leave_out: bool = False
+    ) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """Share of toxic labels among the nearest, weighted by cosine, and the evidence for it.
+
+        With ``leave_out``, the texts are the examples themselves, and none votes for itself.
+        """
         mean = self.labels.mean()
-        share = ((cosines * self.labels[places]).sum() + PRIOR * mean) / (cosines.sum() + PRIOR)
-        return float(share), self.ids[places], cosines
+        for first in range(0, len(texts), SLICE):
+            for i, row in enumerate(self.cosines(texts[first : first + SLICE]), first):
+                if leave_out:
+                    row[i] = 0
+                size = min(NEIGHBOURS, len(row))
+                best = np.argpartition(-row, size - 1)[:size]
+                best = best[np.lexsort((best, -row[best]))]
+                best = best[row[best] > 0]
+                near = row[best]
+                share = ((near * self.labels[best]).sum() + PRIOR * mean) / (near.sum() + PRIOR)
+                yield float(share), self.ids[best], near
 
     def calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
         """Fit a logistic curve from votes to labels by Newton steps with a little shrinkage."""
@@ -171,58 +149,50 @@ def toxicity_scores(
     Returns the id, ``score``, and ``evidence``: ids and cosines of the
     nearest labelled examples. The index is built from up to
     ``most_labelled`` allowed rows of ``labels``; document frequencies come
-    from all documents. Texts without a telling term, null and empty ones
-    included, get the share of toxic labels among such examples; without any
+    from all documents. Texts without a term of any example, null and empty ones
+    included, get the share of toxic labels among the examples; without any
     labelled row every score is 0.
     """
     sc = docs.sparkSession.sparkContext
     examples = cut_lineage(training_texts(docs, labels, label, allowed, most_labelled, text, id_col))
-    chosen = _telling_terms(examples)
-    shared_terms = sc.broadcast(chosen)
+    rows = examples.toPandas()
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.unique(terms(x)) for x in rows["text"]]]))
+    shared_terms = sc.broadcast(known)
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(chosen) + 1, np.int64)
+        total = np.zeros(len(shared_terms.value) + 1, np.int64)
         for batch in batches:
             for x in batch["text"]:
-                total[term_numbers(x, chosen)[0]] += 1
+                total[term_numbers(x, shared_terms.value)[0]] += 1
             total[-1] += len(batch)
-        yield pd.DataFrame({"term": np.arange(len(total)), "n": total})
-
-    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pairs = [term_numbers(x, shared_terms.value) for x in batch["text"]]
-            yield pd.DataFrame(
-                {"terms": [a for a, _ in pairs], "times": [b for _, b in pairs], "label": batch["label"], "id": batch["id"]}
-            )
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"term": found, "n": total[found]})
 
     texts = docs.select(F.col(text).alias("text"))
-    counted = texts.mapInPandas(frequencies, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-    n = pd.Series(dict(counted.collect()), dtype=float).reindex(range(len(chosen) + 1), fill_value=0).to_numpy()
+    counted = texts.mapInPandas(frequencies, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    n = np.zeros(len(known) + 1)
+    n[counted["term"].to_numpy(np.int64)] = counted["n"]
     idf = np.log(1 + (n[-1] + 1) / (n[:-1] + 1))
-    known = examples.mapInPandas(numbered, "terms array<bigint>, times array<bigint>, label int, id bigint").toPandas()
-    rows = [(np.asarray(t), np.asarray(c), int(y), int(i)) for t, c, y, i in known.itertuples(index=False)]
-    telling = [r for r in rows if len(r[0])]
+    labelled = [(*term_numbers(x, known), int(y), int(i)) for x, y, i in zip(rows["text"], rows["label"], rows["id"])]
+    labelled = [x for x in labelled if len(x[0])]
     index = None
-    rest = [r[2] for r in rows if not len(r[0])]
-    without = float(np.mean(rest)) if rest else 0.0
-    if telling:
-        index = BlockMaxIndex(telling, idf)
-        votes = np.array([index.vote(t, c, own=i)[0] for t, c, _, i in telling])
-        index.calibrate(votes, np.array([r[2] for r in telling], float))
+    without = float(rows["label"].mean()) if len(rows) else 0.0
+    if labelled:
+        index = ExampleIndex(labelled, idf)
+        votes = np.array([v[0] for v in index.votes([x[:2] for x in labelled], leave_out=True)])
+        index.calibrate(votes, index.labels)
     shared = sc.broadcast(index)
 
     @F.pandas_udf("score double, evidence array<struct<id:bigint,cosine:double>>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for x in batch:
-                numbers, times = term_numbers(x, shared_terms.value)
-                if shared.value is None or not len(numbers):
-                    out.append((without, []))
-                    continue
-                vote, ids, cosines = shared.value.vote(numbers, times)
-                near = [{"id": int(i), "cosine": float(c)} for i, c in zip(ids[:3], cosines[:3])]
-                out.append((shared.value.probability(vote), near))
+            found = [term_numbers(x, shared_terms.value) for x in batch]
+            out = [(without, [])] * len(found)
+            some = [i for i, x in enumerate(found) if len(x[0])]
+            if some:
+                for i, (vote, ids, cosines) in zip(some, shared.value.votes([found[i] for i in some])):
+                    near = [{"id": int(a), "cosine": float(c)} for a, c in zip(ids[:3], cosines[:3])]
+                    out[i] = (shared.value.probability(vote), near)
             yield pd.DataFrame(out, columns=["score", "evidence"])
 
     return docs.select(F.col(id_col), score(F.col(text)).alias("_s")).select(id_col, "_s.*")

@@ -243,6 +243,14 @@ def test_similar_pairs_inside_a_family_are_linked(spark):
     assert {tuple(sorted(r)) for r in links.collect()} == {(i, i + 1) for i in range(0, 40, 2)}
 
 
+def test_toxicity_compares_with_all_words_of_the_examples(spark):
+    rows = [(i, f"{prose(i, 30)} rare{i}", i % 2) for i in range(20)] + [(20, f"{prose(3, 30)} rare3", 0)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, mark int")
+    scores = toxicity.toxicity_scores(df.drop("mark"), df.select("doc_id", "mark"), "mark", F.col("doc_id") < 20)
+    nearest = {r["doc_id"]: r["evidence"][0] for r in scores.collect()}
+    assert nearest[20]["id"] == 3 and nearest[20]["cosine"] == pytest.approx(1, abs=1e-5)
+
+
 @pytest.mark.parametrize("score", [quality.quality_scores, toxicity.toxicity_scores])
 def test_scores_separate_held_out_rows(spark, docs, none, score):
     # "gruxle" stands for any term that marks one class; made up for this test.
