@@ -1,8 +1,9 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and sentences.
 
-Sections are separated by blank lines, paragraphs by line ends, sentences by
-a full stop and a space; sentences without an end are cut every ``SLICE``
-characters. A fingerprint is the root digest followed by the leaves, nested by
+Sections are separated by blank lines, paragraphs by line ends, sentences end
+with their closing sign; sentences without an end are cut every ``SLICE``
+characters, and the first sentence of a text also after 1, 2, 4, 8 and so on, so
+that short texts with the same beginning have leaves in common. A fingerprint is the root digest followed by the leaves, nested by
 separators: ``/`` between sections, ``;`` between paragraphs, ``,`` between
 sentences and ``-`` between slices. Equal roots mean equal texts, and equal
 parts between separators are equal branches, so a comparison walks down only
@@ -11,6 +12,7 @@ where two documents differ.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 SLICE = 256
+_BEGINNING = [1 << i for i in range(SLICE.bit_length() - 1)]
+_END = re.compile("[.!?…؟।](?= )|[。！？]")
 
 
 def _leaf(part: str, full: list[bytes]) -> str:
@@ -29,10 +33,20 @@ def _leaf(part: str, full: list[bytes]) -> str:
     return f"{digest.hexdigest()[:8]}{len(part):x}"
 
 
-def _sentence(part: str, full: list[bytes]) -> str:
-    if len(part) <= SLICE:
+def _sentences(paragraph: str) -> list[str]:
+    ends = [m.end() for m in _END.finditer(paragraph)]
+    if not ends or ends[-1] < len(paragraph):
+        ends.append(len(paragraph))
+    return [paragraph[i:j] for i, j in zip([0, *ends], ends)]
+
+
+def _sentence(part: str, full: list[bytes], first: bool) -> str:
+    first = first and not full
+    if not first and len(part) <= SLICE:
         return _leaf(part, full)
-    return "-".join(_leaf(part[i : i + SLICE], full) for i in range(0, len(part), SLICE))
+    cuts = [0, *(_BEGINNING if first else []), *range(SLICE, len(part), SLICE)]
+    cuts = [i for i in cuts if i < len(part)] or [0]
+    return "-".join(_leaf(part[i:j], full) for i, j in zip(cuts, [*cuts[1:], len(part)]))
 
 
 def fingerprint(text: str | None) -> str:
@@ -42,7 +56,7 @@ def fingerprint(text: str | None) -> str:
     for section in (text or "").split("\n\n"):
         full: list[bytes] = []
         branch = ";".join(
-            ",".join(_sentence(s, full) for s in paragraph.split(". ")) for paragraph in section.split("\n")
+            ",".join(_sentence(s, full, not roots) for s in _sentences(paragraph)) for paragraph in section.split("\n")
         )
         roots.append(blake2b(b"".join(full) + branch.encode(), digest_size=16).digest())
         branches.append(branch)

@@ -72,6 +72,15 @@ def test_fingerprints_tell_equality_and_place(docs, none):
     assert merkle.document_fingerprints(none).count() == 0
 
 
+def test_fingerprints_of_short_texts_share_their_beginning():
+    for text in ("ab", "one short line", "word " * 50, "Really? Yes! So be it"):
+        half = len(text) - len(text) // 2
+        a, b = merkle.fingerprint(text), merkle.fingerprint(text[:half] + "#" * (len(text) // 2))
+        assert 0.2 < merkle.likeness(a, b) < 1
+    a, b = (merkle.fingerprint(f"{x} Is this the same? It is! 同じ。") for x in ("No.", "Yes, it may be."))
+    assert merkle.likeness(a, b) > 0.5
+
+
 def test_next_rows_follow_falling_ids(spark, none):
     rows = [(i * 7 % 50, str(i * 7 % 50)) for i in range(50)]
     df = spark.createDataFrame(rows, "id bigint, v string").repartition(5)
