@@ -2,22 +2,27 @@
 
 Each member of a bucket is first compared with the bucket's most central
 member, the one that shares the most buckets. That joins large groups of copies
-at one comparison per member. Then every pair of a bucket whose members are
-still in different components is compared too, unless their distances to the
-centre already rule a link out.
+at one comparison per member.
+
+Members that this leaves apart may still be similar to each other. They are
+found by a prefix filter: the items of each member are put in one order, those
+that the centre lacks first, and two similar members must then share one of
+their first few items. A family that has only its common part in common
+shares none of these, so it makes no pairs, and no similar pair is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
-from marketlens.session import cut_lineage
+from marketlens.llm.kept import Kept
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
@@ -35,33 +40,64 @@ def similarity(items: pd.Series, others: pd.Series) -> pd.Series:
     return pd.Series([overlap(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in pairs], dtype=float)
 
 
-def _judged(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the similarity of each pair (``unit``, ``centre``)."""
+def leading_items(items: np.ndarray, centre: np.ndarray, least: float) -> np.ndarray:
+    """The items of which a set of similarity ``least`` must have one among its own leading ones.
+
+    Both sets are sorted; items outside ``centre`` come first.
+    """
+    known = np.isin(items, centre, assume_unique=True)
+    return np.concatenate((items[~known], items[known]))[: len(items) - math.ceil(least * len(items) - 1e-9) + 1]
+
+
+def _both(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs (``unit``, ``centre``) with the ``items`` of the one and the ``other`` items."""
     others = items.select(F.col("unit").alias("centre"), F.col("items").alias("other"))
-    both = pairs.join(items, "unit").join(others, "centre")
-    return cut_lineage(both.select("unit", "centre", similarity("items", "other").alias("similarity")))
+    return pairs.join(items, "unit").join(others, "centre")
+
+
+def _judged(pairs: DataFrame, items: DataFrame) -> Kept:
+    """Add the similarity of each pair."""
+    return Kept(_both(pairs, items).select(*pairs.columns, similarity("items", "other").alias("similarity")), "judged")
 
 
-def _uncompared(members: DataFrame, least: float) -> DataFrame:
-    """The pairs of a bucket that stand in different groups and may be similar.
+def _undecided(members: DataFrame, items: DataFrame, least: float) -> DataFrame:
+    """The pairs that share a centre, stand in different groups and may be similar.
 
-    ``members`` has ``bucket``, ``unit``, ``group``, ``length`` of the items and
-    ``near``, the similarity to the bucket's centre. Jaccard distance obeys the
-    triangle inequality, so two members whose distances to the centre differ
-    by more than a link's greatest distance are not similar.
+    ``members`` has ``centre``, ``unit`` and ``group``, the component so far.
     """
-    groups = members.select("bucket", "group").distinct()
-    mixed = groups.join(groups.withColumnRenamed("group", "other_group"), "bucket").where("group < other_group")
-    others = members.select(
-        "bucket", F.col("group").alias("other_group"), F.col("unit").alias("other"),
-        F.col("length").alias("other_length"), F.col("near").alias("other_near"),
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def leading(items: pd.Series, others: pd.Series) -> pd.Series:
+        pairs = zip(items, others)
+        found = [leading_items(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), least) for a, b in pairs]
+        return pd.Series([x.view(np.int64) for x in found], dtype=object)
+
+    groups = members.groupBy("centre").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    mixed = members.join(groups.where("low < high").select("centre"), "centre")
+    size = (F.length("items") / 8).cast("int").alias("n")
+    spread = Kept(
+        _both(mixed, items)
+        .select("centre", "unit", "group", size, F.posexplode(leading("items", "other")).alias("at", "item")),
+        "leading",
+    )
+    # Two sets of sizes n and m are similar from an overlap of need * (n + m) on; of the items
+    # before the first shared one, neither set may have more than that leaves over.
+    need = least / (1 + least)
+    shorter = spread.rows.where(F.col("at") <= F.col("n") - F.ceil(2 * need * F.col("n") - 1e-9))
+    longer = spread.rows.select(
+        "centre", "item", F.col("unit").alias("other"), F.col("group").alias("other_group"),
+        F.col("n").alias("m"), F.col("at").alias("other_at"),
     )
-    pairs = members.join(mixed, ["bucket", "group"]).join(others, ["bucket", "other_group"])
-    possible = pairs.where(
-        (F.least("length", "other_length") >= least * F.greatest("length", "other_length") - 1e-6)
-        & (F.abs(F.col("near") - F.col("other_near")) <= 1 - least + 1e-6)
+    overlap_needed = F.ceil(need * (F.col("n") + F.col("m")) - 1e-9)
+    possible = (
+        (F.col("group") != F.col("other_group"))
+        & ((F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("unit") < F.col("other"))))
+        & (F.col("at") <= F.col("n") - overlap_needed)
+        & (F.col("other_at") <= F.col("m") - overlap_needed)
     )
-    return possible.select(F.least("unit", "other").alias("unit"), F.greatest("unit", "other").alias("centre")).distinct()
+    same = (shorter["centre"] == longer["centre"]) & (shorter["item"] == longer["item"])
+    pairs = shorter.join(longer, same & possible)
+    return pairs.select("unit", F.col("other").alias("centre")).distinct()
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
@@ -70,33 +106,38 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
     return keys.join(sizes, "bucket")
 
 
-def verified_links(shared: DataFrame, contents: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
-    """Links (``unit``, ``centre``) that join all similar units of each bucket.
+def verified_pairs(shared: DataFrame, contents: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
+    """Pairs (``unit``, ``centre``, ``similarity``) that join all similar units of each bucket.
 
     ``shared`` has ``bucket``, ``unit`` and the bucket's ``size``;
     ``contents`` takes the distinct units and returns ``unit`` and ``items``
-    (sorted 64-bit hashes as bytes). Links have a Jaccard similarity of
+    (sorted 64-bit hashes as bytes). Pairs have a Jaccard similarity of
     ``least`` or more over those items. Two similar units of a bucket are in one
-    component of the links, though not always linked themselves.
+    component of the pairs, though not always paired themselves.
     """
-    shared = cut_lineage(shared)
-    weights = shared.groupBy("unit").agg(F.sum("size").alias("weight"))
-    items = cut_lineage(contents(weights.select("unit")))
-    ranked = shared.select("bucket", "unit").join(weights, "unit")
+    shared = Kept(shared, "buckets")
+    weights = shared.rows.groupBy("unit").agg(F.sum("size").alias("weight"))
+    items = Kept(contents(weights.select("unit")), "items")
+    ranked = shared.rows.select("bucket", "unit").join(weights, "unit")
     centres = ranked.groupBy("bucket").agg(F.max(F.struct("weight", "unit"))["unit"].alias("centre"))
-    placed = cut_lineage(shared.join(centres, "bucket").where("unit <> centre"))
-    judged = _judged(placed.select("unit", "centre").distinct(), items)
-    links = judged.where(F.col("similarity") >= least).select("unit", "centre")
-    # A bucket of two has no other pair.
-    rest = placed.where("size > 2").join(judged, ["unit", "centre"])
-    members = cut_lineage(
-        rest.join(items.select("unit", F.length("items").alias("length")), "unit")
-        .join(components(links), "unit", "left")
-        .select("bucket", "unit", F.coalesce("label", "unit").alias("group"), "length", F.col("similarity").alias("near"))
+    placed = shared.rows.join(centres, "bucket").where("unit <> centre")
+    # A bucket of two has no pair but the one with its centre.
+    placed = placed.groupBy("unit", "centre").agg(F.max(F.col("size") > 2).alias("crowd"))
+    judged = _judged(placed, items.rows)
+    shared.remove()
+    found = judged.rows.where(F.col("similarity") >= least).select("unit", "centre", "similarity")
+    labels = components(found)
+    members = judged.rows.where("crowd").join(labels, "unit", "left").select(
+        "centre", "unit", F.coalesce("label", "unit").alias("group")
     )
-    done = judged.select(F.least("unit", "centre").alias("unit"), F.greatest("unit", "centre").alias("centre"))
-    pairs = _uncompared(members, least).join(done, ["unit", "centre"], "left_anti")
-    return links.unionByName(_judged(pairs, items).where(F.col("similarity") >= least).select("unit", "centre"))
+    more = _judged(_undecided(members, items.rows, least), items.rows)
+    items.remove()
+    return found.unionByName(more.rows.where(F.col("similarity") >= least))
+
+
+def verified_links(shared: DataFrame, contents: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
+    """The pairs of ``verified_pairs`` as links (``unit``, ``centre``)."""
+    return verified_pairs(shared, contents, least).select("unit", "centre")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -106,27 +147,30 @@ def components(links: DataFrame) -> DataFrame:
     label's label, so the rounds grow with the logarithm of a chain's length.
     """
     back = links.select(F.col("centre").alias("unit"), F.col("unit").alias("centre"))
-    edges = cut_lineage(links.select("unit", "centre").unionByName(back).distinct())
-    nearest = edges.groupBy("unit").agg(F.min("centre").alias("near"))
-    labels = nearest.select("unit", F.least("unit", "near").alias("label"))
-    while True:
-        labels = cut_lineage(labels)
-        there = labels.select(F.col("unit").alias("centre"), F.col("label").alias("there"))
-        near = edges.join(there, "centre").groupBy("unit").agg(F.min("there").alias("near"))
-        lower = labels.join(near, "unit").select("unit", "label", F.least("label", "near").alias("low"))
-        if lower.where("low < label").isEmpty():
-            return labels
-        lower = lower.select("unit", F.col("low").alias("label"))
-        up = labels.select(F.col("unit").alias("label"), F.col("label").alias("up"))
-        labels = lower.join(up, "label").select("unit", F.least("label", "up").alias("label"))
-
-
-def join_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Join each member to its one row of ``classes`` by ``class``.
-
-    ``classes`` comes out of a grouping by class, and a join that reused this
-    layout would hold a hot class in one task. By a key of its own both sides
+    edges = Kept(links.select("unit", "centre").unionByName(back).distinct(), "edges")
+    nearest = edges.rows.groupBy("unit").agg(F.min("centre").alias("near"))
+    labels = Kept(nearest.select("unit", F.least("unit", "near").alias("label"), F.lit(True).alias("fell")), "labels")
+    while not labels.rows.where("fell").isEmpty():
+        now = labels.rows.select("unit", "label")
+        there = now.select(F.col("unit").alias("centre"), F.col("label").alias("there"))
+        near = edges.rows.join(there, "centre").groupBy("unit").agg(F.min("there").alias("near"))
+        lower = now.join(near, "unit").select("unit", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        up = now.select(F.col("unit").alias("label"), F.col("label").alias("up"))
+        fallen = lower.join(up, "label").select("unit", "old", F.least("label", "up").alias("label"))
+        before, labels = labels, Kept(fallen.select("unit", "label", (F.col("label") < F.col("old")).alias("fell")), "labels")
+        before.remove()
+    edges.remove()
+    return labels.rows.select("unit", "label")
+
+
+def join_anew(members: DataFrame, classes: DataFrame, *on: str) -> DataFrame:
+    """Join each member to its one row of ``classes`` by whole-number columns.
+
+    ``classes`` comes out of a grouping by these, and a join that reused this
+    layout would hold a hot class in one task. By keys of its own both sides
     are dealt anew, so adaptive execution can split the hot class.
     """
-    key = F.bitwise_not(F.col("class"))
-    return members.withColumn("_key", key).join(classes.withColumn("_key", key).drop("class"), "_key").drop("_key")
+    keys = [f"_{c}" for c in on]
+    for key, c in zip(keys, on):
+        members, classes = (x.withColumn(key, F.bitwise_not(F.col(c))) for x in (members, classes))
+    return members.join(classes.drop(*on), keys).drop(*keys)

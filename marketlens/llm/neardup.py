@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from marketlens.llm import linking
+from marketlens.llm.kept import Kept
 from marketlens.llm.membership import key_filter, passes
 from marketlens.llm.words import mix, numbered, shingles
-from marketlens.session import cut_lineage
 
 RUN = 5
 LEAST_SIMILARITY = 0.8
@@ -93,44 +93,53 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """The class of near copies of every document row.
 
-    Returns the id, ``class_id`` (the lowest id in the class), ``class_size``
-    and ``is_first`` (true for one row of each class). Equal texts are one
-    class whatever their length; texts that differ are linked when the
-    multisets of their five-word runs have a Jaccard similarity of ``least``
-    or more. Null texts count as empty; repeated rows are members of their own.
+    Returns the id, ``class_id`` (the lowest id in the class), ``class_size``,
+    ``is_first`` (true for one row of each class) and ``similarity``: the
+    greatest one found to another row, 1 for a text that stands more than
+    once, null for a row that is alone. Equal texts are one class whatever
+    their length; texts that differ are linked when the multisets of their
+    five-word runs have a Jaccard similarity of ``least`` or more. Null texts
+    count as empty; repeated rows are members of their own; an empty table
+    gives no rows.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    unit = F.xxhash64(body)
-    rows = cut_lineage(
+    # Two hashes tell texts apart, also among many billions of them.
+    parts = [F.xxhash64(body).alias("h"), F.xxhash64(F.lit(1), body).alias("g")]
+    rows = Kept(
         docs.select(
-            F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), unit.alias("unit"),
-            bands_of(body).alias("bands"),
-        )
-    )
-    # Copies shrink to one text before any bucket is formed.
-    keys = rows.select("unit", F.explode("bands").alias("bucket")).distinct()
+            F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), *parts, bands_of(body).alias("bands")
+        ),
+        "signatures",
+    ).rows
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row")).alias("first")
+    # Copies shrink to one text before any bucket is formed; its first row's number stands for it.
+    texts = Kept(rows.groupBy("h", "g").agg(F.min("row").alias("unit"), F.count(F.lit(1)).alias("copies"), first), "texts").rows
+    one_each = rows.select(F.col("row").alias("unit"), "bands").join(texts.select("unit"), "unit")
+    keys = one_each.select("unit", F.explode("bands").alias("bucket")).distinct()
 
     def contents(units: DataFrame) -> DataFrame:
-        wanted = docs.sparkSession.sparkContext.broadcast(key_filter(units, "unit"))
+        wanted = Kept(texts.select("h", "g", "unit").join(units, "unit"), "wanted").rows
+        chosen = docs.sparkSession.sparkContext.broadcast(key_filter(wanted, "h"))
 
         @F.pandas_udf("binary")
         def items(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-            for units, texts in batches:
-                hit = passes(wanted.value, units.to_numpy())
+            for hashes, texts in batches:
+                hit = passes(chosen.value, hashes.to_numpy())
                 yield pd.Series([numbered(shingles(t, RUN)).tobytes() if h else None for h, t in zip(hit, texts)], dtype=object)
 
-        found = docs.select(unit.alias("unit"), body.alias("body")).select("unit", items("unit", "body").alias("items"))
-        return found.where("items is not null").join(units, "unit").dropDuplicates(["unit"])
-
-    links = linking.verified_links(linking.shared_buckets(keys), contents, least)
-    labels = linking.components(links)
-    members = rows.select("row", "id", "unit").join(labels, "unit", "left").select(
-        "row", "id", F.coalesce("label", "unit").alias("class")
-    )
-    classes = members.groupBy("class").agg(
-        F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"),
-        F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row"))["row"].alias("first"),
-    )
-    return linking.join_classes(members, classes).select(
-        F.col("id").alias(id_col), "class_id", "class_size", (F.col("row") == F.col("first")).alias("is_first")
+        found = docs.select(*parts, body.alias("body")).select("h", "g", items("h", "body").alias("items"))
+        found = found.where("items is not null").groupBy("h", "g").agg(F.first("items").alias("items"))
+        return found.join(wanted, ["h", "g"]).select("unit", "items")
+
+    pairs = Kept(linking.verified_pairs(linking.shared_buckets(keys), contents, least), "pairs").rows
+    ends = pairs.select("unit", "similarity").unionByName(pairs.select(F.col("centre").alias("unit"), "similarity"))
+    nearest = ends.groupBy("unit").agg(F.max("similarity").alias("nearest"))
+    linked = linking.components(pairs).join(nearest, "unit")
+    texts = texts.join(linked, "unit", "left").withColumn("class", F.coalesce("label", "unit"))
+    classes = texts.groupBy("class").agg(F.sum("copies").alias("class_size"), F.min("first").alias("lead"))
+    known = linking.join_anew(texts, classes, "class")
+    return linking.join_anew(rows.select("row", "id", "h", "g"), known, "h", "g").select(
+        F.col("id").alias(id_col), F.col("lead.id").alias("class_id"), "class_size",
+        (F.col("row") == F.col("lead.row")).alias("is_first"),
+        F.when(F.col("copies") > 1, 1.0).otherwise(F.col("nearest")).alias("similarity"),
     )

@@ -1,13 +1,11 @@
-"""Passages that repeat across documents, found word by word and, for near copies, by paragraph.
-
-Every run of ``LEAST_WORDS`` words that stands more than once is found, and runs
-that overlap or touch are joined, so a repeated stretch reaches to its true
-ends wherever it stands. To keep the comparison small, each run is first looked
-up by the least hash of its shorter runs, which equal runs share.
-
-Near copies are sought among paragraphs: groups of sentences or lines cut where
-the words themselves say so, thus alike in every text. Those that share a band
-of MinHash values are compared exactly, and similar ones become one class.
+"""Passages that repeat across documents: paragraph MinHash banding, then extension word by word.
+
+Texts are cut into short paragraphs where the words themselves say so, at line
+and sentence ends first, thus alike in every text that holds a passage.
+Paragraphs that share a band of MinHash values are compared exactly, and equal
+or similar ones form a class. Every occurrence but the first of its class is
+compared with the first one word by word, beyond both ends of the paragraph, so
+that a passage is found to its true ends wherever it stands.
 """
 
 from __future__ import annotations
@@ -15,218 +13,257 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from marketlens.llm import linking
+from marketlens.llm.kept import Kept
 from marketlens.llm.membership import key_filter, passes
 from marketlens.llm.words import byte_set, mix, text_bytes, windows, word_hashes, word_spans
-from marketlens.session import cut_lineage, scratch_path
 
 LEAST_WORDS = 16
-# Length of the shorter runs whose least hash stands for a run of LEAST_WORDS.
-ANCHOR = 8
 RUN = 5
 # A paragraph ends where no better end stands within this many words before and after.
-REACH = 20
-# Paragraphs of similarity 0.8 share a band of 2 values with probability 0.64, one of 6 bands with 0.998.
-BANDS, ROWS = 6, 2
+REACH = 5
+# Where the words repeat in a cycle no end is better than others; a paragraph longer than this is cut evenly.
+LONGEST = 40
+# Paragraphs of similarity 0.8 share one of 3 least values with a probability of 0.992.
+BANDS = 3
 LEAST_SIMILARITY = 0.8
+# Words by which a passage is followed beyond a paragraph, more than most paragraphs have. They are counted
+# from a few words inside it, as similar paragraphs may differ at their ends.
+INSIDE = 4
+BESIDE = 24 + INSIDE
+# One word may be changed, added or left out if this many words are alike after it.
+ALIKE_AGAIN = 5
 
 _ENDS = byte_set(b".!?")
-_SEEDS = mix(np.arange(101, 101 + BANDS * ROWS, dtype=np.uint64))
-_LATE = np.uint64(1 << 63)
+_SEEDS = mix(np.arange(101, 101 + BANDS, dtype=np.uint64))
+_BORDER = np.uint64(1 << 63)
 
 
-class Words:
-    """The words of one text: hashes, and first and one-past-last code point of each."""
+class Paragraphs:
+    """The paragraphs of one text: word bounds, content hash, band keys and the words beside them."""
 
     def __init__(self, text: str | None):
         self.raw = text_bytes(text)
         self.starts, self.ends = word_spans(self.raw)
-        self.hashes = word_hashes(self.raw, self.starts, self.ends)
-
-    def points(self) -> tuple[np.ndarray, np.ndarray]:
-        points = np.cumsum((self.raw & 0xC0) != 0x80)
-        return points[self.starts] - 1, points[self.ends - 1]
-
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The least short run of every run of ``LEAST_WORDS`` words, and each place where such a one stands."""
-        short = windows(self.hashes, ANCHOR)
-        size = len(self.hashes) - LEAST_WORDS + 1
-        if size <= 0:
-            return short[:0], short[:0]
-        steps = range(LEAST_WORDS - ANCHOR + 1)
-        least = np.minimum.reduce([short[i : i + size] for i in steps])
-        chosen = np.zeros(len(short), dtype=bool)
-        for i in steps:
-            chosen[i : i + size] |= short[i : i + size] == least
-        return least.view(np.int64), short[chosen].view(np.int64)
-
-
-class Paragraphs:
-    """The paragraphs of one text: word bounds, content hash and band keys."""
-
-    def __init__(self, words: Words):
-        self.runs = windows(words.hashes, RUN)
-        bounds = np.concatenate(([0], self._cuts(words), [len(words.hashes)]))
-        long = np.diff(bounds) >= LEAST_WORDS
-        self.first, self.last = bounds[:-1][long], bounds[1:][long]
+        self.words = word_hashes(self.raw, self.starts, self.ends)
+        self.runs = windows(self.words, RUN)
+        bounds = np.concatenate(([0], self._cuts(), [len(self.words)]))
+        long = np.flatnonzero(np.diff(bounds) > LONGEST)
+        more = [np.arange(bounds[i] + LEAST_WORDS, bounds[i + 1], LEAST_WORDS) for i in long]
+        bounds = np.sort(np.concatenate((bounds, *more)))
+        whole = np.diff(bounds) >= RUN
+        self.first, self.last = bounds[:-1][whole], bounds[1:][whole]
         self.keys = np.zeros((0, BANDS), np.int64)
-        if not len(self.first):
-            return
-        # Runs of each paragraph are a slice of the text's runs; the odd slices between them are left out.
+        if len(self.first):
+            # Runs are well-mixed hashes, so a product is enough to order them anew.
+            least = np.stack([self._over_runs(np.minimum, (self.runs ^ s) * (s | np.uint64(1))) for s in _SEEDS], axis=1)
+            self.keys = mix(least + _SEEDS).view(np.int64)
+
+    def _cuts(self) -> np.ndarray:
+        """Word numbers before which a new paragraph begins: at line ends first, then at sentence ends, then anywhere."""
+        if len(self.words) < 2:
+            return np.zeros(0, np.int64)
+        lines = np.cumsum(self.raw == 10)
+        last = self.ends[:-1] - 1
+        new_line, stop = lines[self.starts[1:]] != lines[last], _ENDS[self.raw[last]]
+        rank = mix(self.words[:-1] + (self.words[1:] << np.uint64(1))) >> np.uint64(2)
+        rank |= np.where(new_line, np.uint64(0), np.where(stop, _BORDER >> np.uint64(1), _BORDER))
+        lowest = np.ones(len(rank), dtype=bool)
+        for i in range(1, min(REACH + 1, len(rank))):
+            before, after = rank[:-i], rank[i:]
+            lowest[i:] &= after < before
+            lowest[:-i] &= before <= after
+        return np.flatnonzero(lowest) + 1
+
+    def _over_runs(self, function: np.ufunc, runs: np.ndarray) -> np.ndarray:
+        """Reduce the runs that lie inside each paragraph."""
         slices = np.stack((self.first, self.last - RUN + 1), axis=1).ravel()
-        slices = slices[:-1] if slices[-1] >= len(self.runs) else slices
-        # Runs are well-mixed hashes, so a product is enough to order them anew.
-        least = np.stack([np.minimum.reduceat((self.runs ^ seed) * (seed | np.uint64(1)), slices)[::2] for seed in _SEEDS], axis=1)
-        parts = mix(least + _SEEDS).reshape(-1, BANDS, ROWS).sum(axis=2, dtype=np.uint64)
-        self.keys = mix(parts + _SEEDS[:BANDS]).view(np.int64)
-
-    @staticmethod
-    def _cuts(words: Words) -> np.ndarray:
-        """Word numbers before which a new paragraph begins: at line ends first, then at sentence ends."""
-        lines = np.cumsum(words.raw == 10)
-        new_line = lines[words.starts[1:]] != lines[words.ends[:-1] - 1]
-        ends = np.flatnonzero(new_line | _ENDS[words.raw[words.ends[:-1] - 1]])
-        priority = (words.hashes[ends] >> np.uint64(1)) | np.where(new_line[ends], np.uint64(0), _LATE)
-        lowest = np.ones(len(ends), dtype=bool)
-        for i in range(1, len(ends)):
-            near = ends[i:] - ends[:-i] <= REACH
-            if not near.any():
-                break
-            lowest[i:] &= ~near | (priority[i:] < priority[:-i])
-            lowest[:-i] &= ~near | (priority[:-i] <= priority[i:])
-        return ends[lowest] + 1
+        slices = slices[:-1] if slices[-1] >= len(runs) else slices
+        return function.reduceat(runs, slices)[::2]
+
+    def units(self) -> np.ndarray:
+        """A hash of the words of each paragraph in their order."""
+        begun = np.zeros(len(self.runs), np.int64)
+        begun[self.first] = self.first
+        place = np.arange(len(self.runs)) - np.maximum.accumulate(begun)
+        return mix(self._over_runs(np.add, mix(self.runs + place.astype(np.uint64))))
 
     def items(self, i: int) -> bytes:
         """The paragraph's set of runs as sorted hashes."""
         return np.unique(self.runs[self.first[i] : self.last[i] - RUN + 1]).tobytes()
 
+    def points(self) -> tuple[np.ndarray, np.ndarray]:
+        """First and one-past-last code point of every word."""
+        points = np.cumsum((self.raw & 0xC0) != 0x80)
+        return points[self.starts] - 1, points[self.ends - 1]
+
+    def beside(self, chosen: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        """The words around both ends of the chosen paragraphs, inner ones first: short hashes, then widths in code points."""
+        start, end = self.points()
+        short = (self.words >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
+        steps = np.arange(BESIDE)
+        back, on = self.first[chosen, None] + INSIDE - 1 - steps, self.last[chosen, None] - INSIDE + steps
+        return (
+            _packed(short, np.diff(start, append=0), back, back >= 0),
+            _packed(short, np.diff(end, prepend=0), on, on < len(short)),
+        )
+
+
+def _packed(short: np.ndarray, widths: np.ndarray, at: np.ndarray, real: np.ndarray) -> list[bytes]:
+    at = np.where(real, at, 0)
+    # Nothing is followed beyond a word or gap too wide for a byte.
+    real = np.logical_and.accumulate(real & (widths[at] < 256), axis=1)
+    words, wide = np.where(real, short[at], 0).astype(np.uint16), np.where(real, widths[at], 0).astype(np.uint8)
+    return [a.tobytes() + b.tobytes() for a, b in zip(words, wide)]
+
+
+def _unpacked(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The words and the distances to their far ends, one row per value."""
+    rows = np.frombuffer(b"".join(column), np.uint8).reshape(-1, 3 * BESIDE)
+    far = np.cumsum(rows[:, 2 * BESIDE :], axis=1, dtype=np.int32)
+    return np.ascontiguousarray(rows[:, : 2 * BESIDE]).view(np.uint16), np.pad(far, ((0, 0), (1, 0)))
+
+
+def _alike(words: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many words from the first on are equal in each row."""
+    differ = (words != others) | (words == 0)
+    return np.where(differ.any(axis=1), differ.argmax(axis=1), words.shape[1])
+
+
+def common_words(words: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far each row of words, and of others, belongs to one passage; one word may differ on the way."""
+    same = _alike(words, others)
+    best, best_other = same.copy(), same.copy()
+    steps = np.arange(words.shape[1])
+    for skip, skip_other in ((1, 1), (1, 0), (0, 1)):
+        at, at_other = same[:, None] + skip + steps, same[:, None] + skip_other + steps
+        a, b = (
+            np.where(i < x.shape[1], np.take_along_axis(x, np.minimum(i, x.shape[1] - 1), axis=1), 0)
+            for x, i in ((words, at), (others, at_other))
+        )
+        again = _alike(a, b)
+        better = (again >= ALIKE_AGAIN) & (same + skip + again > best)
+        best = np.where(better, same + skip + again, best)
+        best_other = np.where(better, same + skip_other + again, best_other)
+    return best, best_other
+
 
 def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each anchor and band key of each batch with how often it occurs there."""
+    """Each band key of each batch with how often it occurs there."""
     for batch in batches:
-        keys = [np.zeros(0, np.int64)]
-        for text in batch.column("text").to_pylist():
-            words = Words(text)
-            if len(words.hashes) >= LEAST_WORDS:
-                keys += [words.anchors()[1], Paragraphs(words).keys.ravel()]
+        keys = [np.zeros(0, np.int64), *[Paragraphs(x).keys.ravel() for x in batch.column("text").to_pylist()]]
         found, times = np.unique(np.concatenate(keys), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["bucket", "times"])
 
 
-def _stretches(docs: DataFrame, wanted) -> DataFrame:
-    """Runs of ``LEAST_WORDS`` words, and paragraphs with band keys and ``items``, whose keys are ``wanted``.
+_PLACE = ["from_word", "to_word", "start", "end"]
 
-    ``docs`` has ``row``, ``id`` and ``text``. ``unit`` is a hash of the words.
-    One pass finds both, so that their row numbers agree.
-    """
-    numbers = ["from_word", "to_word", "start", "end"]
+
+def _shared_paragraphs(docs: DataFrame, wanted) -> DataFrame:
+    """The paragraphs one of whose band keys is ``wanted``; ``docs`` has ``row``, ``id`` and ``text``."""
     schema = StructType(
         [
             StructField("row", LongType()),
             docs.schema["id"],
-            *[StructField(n, IntegerType()) for n in numbers],
+            *[StructField(n, IntegerType()) for n in _PLACE],
             StructField("unit", LongType()),
             StructField("bands", ArrayType(LongType())),
-            StructField("items", BinaryType()),
+            *[StructField(n, BinaryType()) for n in ("items", "before", "after")],
         ]
     )
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, parts, bands, items = [np.zeros(0, np.int64)], [np.zeros((5, 0), np.int64)], [], []
+            at, places, lists = [], [np.zeros((5, 0), np.int64)], [[], [], [], []]
             for n, text in enumerate(batch.column("text").to_pylist()):
-                words = Words(text)
-                if len(words.hashes) < LEAST_WORDS:
-                    continue
-                p = Paragraphs(words)
+                p = Paragraphs(text)
                 hit = np.flatnonzero(passes(wanted.value, p.keys.ravel()).reshape(-1, BANDS).any(axis=1))
-                run = np.flatnonzero(passes(wanted.value, words.anchors()[0]))
-                if not len(hit) + len(run):
+                if not len(hit):
                     continue
-                own = [p.items(i) for i in hit]
-                whole = np.array([mix(np.frombuffer(x, np.uint64)).sum() for x in own], np.uint64)
-                first, last = np.concatenate((run, p.first[hit])), np.concatenate((run + LEAST_WORDS, p.last[hit]))
-                unit = np.concatenate((windows(words.hashes, LEAST_WORDS)[run], mix(whole))).view(np.int64)
-                start, end = words.points()
-                at.append(np.full(len(first), n))
-                parts.append(np.stack((first, last, start[first], end[last - 1], unit)))
-                bands += [None] * len(run) + list(p.keys[hit])
-                items += [None] * len(run) + own
-            at, columns = pa.array(np.concatenate(at)), np.concatenate(parts, axis=1)
+                start, end = p.points()
+                first, last = p.first[hit], p.last[hit]
+                at += [n] * len(hit)
+                places.append(np.stack((first, last, start[first], end[last - 1], p.units()[hit].view(np.int64))))
+                for own, new in zip(lists, (list(p.keys[hit]), [p.items(i) for i in hit], *p.beside(hit))):
+                    own += new
+            at, columns = pa.array(at, pa.int32()), np.concatenate(places, axis=1)
             arrays = [batch.column("row").take(at), batch.column("id").take(at)]
             arrays += [pa.array(x.astype(np.int32)) for x in columns[:4]] + [pa.array(columns[4])]
-            arrays += [pa.array(bands, pa.list_(pa.int64())), pa.array(items, pa.binary())]
+            arrays += [pa.array(lists[0], pa.list_(pa.int64())), *[pa.array(x, pa.binary()) for x in lists[1:]]]
             yield pa.RecordBatch.from_arrays(arrays, schema.names)
 
-    # Neighbouring runs differ little, so they take a fraction of a checkpoint's room in columns.
-    path = scratch_path(docs.sparkSession, "stretches")
-    docs.select("row", "id", "text").mapInArrow(found, schema).write.parquet(path)
-    return docs.sparkSession.read.schema(schema).parquet(path)
+    return docs.select("row", "id", "text").mapInArrow(found, schema)
 
 
 def _classes(paragraphs: DataFrame) -> DataFrame:
-    """Add ``class``: the same for equal and similar paragraphs."""
+    """The class of each distinct paragraph that is similar to another one, as (``unit``, ``label``)."""
     keys = paragraphs.select("unit", F.explode("bands").alias("bucket")).distinct()
 
     def contents(units: DataFrame) -> DataFrame:
-        return paragraphs.select("unit", "items").join(units, "unit").dropDuplicates(["unit"])
-
-    links = linking.verified_links(linking.shared_buckets(keys), contents, LEAST_SIMILARITY)
-    labels = linking.components(links)
-    return paragraphs.join(labels, "unit", "left").withColumn("class", F.coalesce("label", "unit"))
-
-
-def _judged(stretches: DataFrame) -> DataFrame:
-    """The stretches whose ``class`` occurs more than once, and whether an earlier one makes each a removal."""
-    order = F.struct(F.col("id").isNull().alias("last"), "id", "row", "from_word", "to_word")
-    classes = stretches.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first")).where("n > 1")
-    same_row = F.col("row") == F.col("first.row")
-    removed = ~(same_row & (F.col("from_word") == F.col("first.from_word")))
-    # A run that overlaps its own first occurrence would take words from it.
-    inside = removed & same_row & (F.col("from_word") < F.col("first.to_word"))
-    return linking.join_classes(stretches, classes).where(~inside).select(
-        "row", "id", "from_word", "to_word", "start", "end", "class", removed.alias("removed"),
-        F.col("first.row").alias("source"), F.col("items").isNotNull().alias("similar"),
-    )
+        return paragraphs.groupBy("unit").agg(F.first("items").alias("items")).join(units, "unit")
 
+    return linking.components(linking.verified_links(linking.shared_buckets(keys), contents, LEAST_SIMILARITY))
 
-_PASSAGE = (
-    StructType()
-    .add("start", IntegerType())
-    .add("end", IntegerType())
-    .add("n_words", IntegerType())
-    .add("passage_id", LongType())
-    .add("removed", BooleanType())
-)
 
+_FOLLOWED = ["back", "back_points", "on", "on_points", "own_back", "own_back_points", "own_on", "own_on_points"]
 
-@F.udf(ArrayType(_PASSAGE), useArrow=False)
-def joined(stretches):
-    """Join a document's stretches to passages.
 
-    Removals come first and long ones before short ones. One that adds less than
-    ``LEAST_WORDS`` words to those before it is no passage of its own: by
-    chance, a few words beside a passage are often alike in two of its copies.
+@F.pandas_udf(StructType([StructField(n, IntegerType()) for n in _FOLLOWED]))
+def _followed(before: pd.Series, after: pd.Series, first_before: pd.Series, first_after: pd.Series) -> pd.DataFrame:
+    """Words and code points by which a copy (first four) and the first occurrence go on beyond the paragraph.
+
+    Fewer than none where the paragraphs differ at an end.
     """
-    ordered = sorted(stretches, key=lambda x: (not x.removed, not x.similar, x.from_word - x.to_word, x.from_word))
-    taken = np.zeros(max(x.to_word for x in stretches), dtype=bool)
-    kept = []
-    for x in ordered:
-        if x.similar or np.count_nonzero(~taken[x.from_word : x.to_word]) >= LEAST_WORDS:
-            kept.append(x)
-            taken[x.from_word : x.to_word] = True
     out = []
-    for x in sorted(kept, key=lambda x: (x.removed, x.from_word, x.to_word)):
-        if out and out[-1]["removed"] == x.removed and x.from_word <= out[-1]["to_word"]:
-            out[-1]["to_word"], out[-1]["end"] = max(out[-1]["to_word"], x.to_word), max(out[-1]["end"], x.end)
-        else:
-            out.append(x.asDict())
-    return [(x["start"], x["end"], x["to_word"] - x["from_word"], x["passage_id"], x["removed"]) for x in out]
+    for own, other in ((before, first_before), (after, first_after)):
+        (words, far), (others, other_far) = _unpacked(own), _unpacked(other)
+        mine, its = common_words(words, others)
+        each = np.arange(len(mine))
+        points, other_points = far[each, mine] - far[:, INSIDE], other_far[each, its] - other_far[:, INSIDE]
+        out.append((mine - INSIDE, points, its - INSIDE, other_points))
+    back, on = out
+    return pd.DataFrame(dict(zip(_FOLLOWED, (*back[:2], *on[:2], *back[2:], *on[2:]))))
+
+
+def _occurrences(paragraphs: DataFrame) -> DataFrame:
+    """Where each repeated class stands, to the true ends, and whether an earlier occurrence makes it a removal."""
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "row", *_PLACE, "before", "after")
+    classes = paragraphs.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
+    classes = Kept(classes.drop("n"), "classes").rows
+    copies = linking.join_anew(paragraphs, classes.withColumn("_class", F.col("class")), "class").where(
+        (F.col("row") != F.col("first.row")) | (F.col("from_word") != F.col("first.from_word"))
+    )
+    follow = _followed("before", "after", "first.before", "first.after")
+    copies = Kept(
+        copies.select("row", "id", *_PLACE, "class", F.struct("first.row", "first.to_word", "first.end").alias("first"),
+                      follow.alias("f")), "copies").rows
+    # A copy never reaches back into its own first occurrence.
+    free = F.when(F.col("row") == F.col("first.row"), F.greatest(F.lit(0), F.col("from_word") - F.col("first.to_word")))
+    inside = F.coalesce(F.col("f.back") > free, F.lit(False))
+    removals = copies.select(
+        "row", "id",
+        F.when(inside, F.greatest("from_word", "first.to_word")).otherwise(F.col("from_word") - F.col("f.back")).alias("from_word"),
+        (F.col("to_word") + F.col("f.on")).alias("to_word"),
+        F.when(inside, F.greatest("start", "first.end")).otherwise(F.col("start") - F.col("f.back_points")).alias("start"),
+        (F.col("end") + F.col("f.on_points")).alias("end"),
+        "class", F.lit(True).alias("removed"),
+    )
+    furthest = copies.groupBy("class").agg(
+        *[F.max(f"f.own_{x}").alias(x) for x in ("back", "back_points", "on", "on_points")]
+    )
+    firsts = classes.join(furthest, "class").select(
+        "first.row", "first.id",
+        (F.col("first.from_word") - F.col("back")).alias("from_word"), (F.col("first.to_word") + F.col("on")).alias("to_word"),
+        (F.col("first.start") - F.col("back_points")).alias("start"), (F.col("first.end") + F.col("on_points")).alias("end"),
+        "class", F.lit(False).alias("removed"),
+    )
+    return removals.unionByName(firsts)
 
 
 def repeated_spans(docs: DataFrame, text: str, id_col: str, row: str | None = None) -> DataFrame:
@@ -238,32 +275,30 @@ def repeated_spans(docs: DataFrame, text: str, id_col: str, row: str | None = No
     passage stands for the first time by document id. Removals of a document
     never overlap each other, but may overlap a first passage that shares
     words with them. Null and short texts have none; repeated rows count as
-    documents of their own.
+    documents of their own; an empty table gives no rows.
     """
     # Only the second pass keeps the numbers, so they need not be the same in the first.
     number = F.col(row) if row else F.monotonically_increasing_id()
     rows = docs.select(number.alias("row"), F.col(id_col).alias("id"), F.col(text).alias("text"))
     counted = rows.select("text").mapInArrow(_key_rows, "bucket bigint, times bigint")
-    shared = cut_lineage(counted.groupBy("bucket").agg(F.sum("times").alias("n")).where("n > 1").select("bucket"))
-    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(shared, "bucket"))
-    stretches = _stretches(rows, wanted)
-    equal = _judged(stretches.where("items is null").withColumnRenamed("unit", "class"))
-    near = _judged(_classes(stretches.where("items is not null")))
-    along = Window.partitionBy("row", "removed", "similar", "source").orderBy("from_word", "to_word")
+    shared = Kept(counted.groupBy("bucket").agg(F.sum("times").alias("n")).where("n > 1").select("bucket"), "keys")
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(shared.rows, "bucket"))
+    shared.remove()
+    paragraphs = Kept(_shared_paragraphs(rows, wanted), "paragraphs").rows
+    labelled = paragraphs.drop("bands", "items").join(_classes(paragraphs), "unit", "left")
+    stretches = _occurrences(labelled.withColumn("class", F.coalesce("label", "unit")).drop("label", "unit"))
+    along = Window.partitionBy("row", "removed").orderBy("from_word", "to_word", "class")
     before = F.max("to_word").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    fresh = F.coalesce(F.col("from_word") > before, F.lit(True))
-    runs = equal.unionByName(near).withColumn("fresh", fresh.cast("int")).withColumn(
-        "run", F.sum("fresh").over(along.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    whole = runs.groupBy("row", "removed", "similar", "source", "run").agg(
-        F.first("id").alias("id"), F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word"),
-        F.min("start").alias("start"), F.max("end").alias("end"),
+    fresh = F.coalesce(F.col("from_word") > before, F.lit(True)).cast("int")
+    runs = stretches.withColumn("fresh", fresh).withColumn("run", F.sum("fresh").over(along))
+    spans = runs.groupBy("row", "removed", "run").agg(
+        F.min("id").alias("id"), F.min("start").alias("start"), F.max("end").alias("end"),
+        (F.max("to_word") - F.min("from_word")).alias("n_words"),
         F.min(F.struct("from_word", "class"))["class"].alias("passage_id"),
     )
-    stretch = F.struct("from_word", "to_word", "start", "end", "passage_id", "removed", "similar")
-    spans = whole.groupBy("row").agg(F.first("id").alias("id"), F.collect_list(stretch).alias("all"))
-    return spans.select("row", "id", F.explode(joined("all")).alias("s")).select(
-        *([F.col("row").alias(row)] if row else []), F.col("id").alias(id_col), "s.*"
+    return spans.where(F.col("n_words") >= LEAST_WORDS).select(
+        *([F.col("row").alias(row)] if row else []), F.col("id").alias(id_col),
+        "start", "end", "n_words", "passage_id", "removed",
     )
 
 
@@ -275,17 +310,9 @@ def without_repeats(docs: DataFrame, text: str, id_col: str, row: str) -> DataFr
     spans = repeated_spans(docs, text, id_col, row).where("removed")
     cuts = spans.groupBy(F.col(row).alias("_row")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
     whole = F.col(text)
-
-    def keep(done, cut):
-        part = F.substring(whole, done["at"] + 1, cut["start"] - done["at"])
-        return F.struct(cut["end"].alias("at"), F.concat(done["text"], part).alias("text"))
-
-    left = F.aggregate(
-        "_cuts",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        keep,
-        lambda done: F.concat(done["text"], F.substring(whole, done["at"] + 1, F.length(whole))),
-    )
+    begins = F.concat(F.array(F.lit(0)), F.col("_cuts.end"))
+    ends = F.concat(F.col("_cuts.start"), F.array(F.length(whole)))
+    left = F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(whole, a + 1, b - a)), "")
     joined = docs.join(cuts, F.col(row) == F.col("_row"), "left")
     kept = joined.where(F.col("_cuts").isNull() | left.rlike(r"\S"))
     return kept.withColumn(text, F.when(F.col("_cuts").isNull(), whole).otherwise(left)).drop("_row", "_cuts")
