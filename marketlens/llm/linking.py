@@ -5,24 +5,31 @@ member, the one that shares the most buckets. That joins large groups of copies
 at one comparison per member.
 
 Members that this leaves apart may still be similar to each other. They are
-found by a prefix filter: the items of each member are put in one order, those
-that the centre lacks first, and two similar members must then share one of
-their first few items. A family that has only its common part in common
-shares none of these, so it makes no pairs, and no similar pair is lost.
+found by a prefix filter: the items of each member are put in one order, rare
+ones first, and two similar members must then share one of their first few
+items. Where these belong to the common part of a family, bitmaps of the items
+tell most pairs apart: each differing item changes one bit at most. Both are
+exact bounds, so no similar pair is lost.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from marketlens.llm.kept import Kept
+from marketlens.llm.membership import key_filter, passes
+
+# Items that more units than this have are common; they come last in the prefix filter.
+COMMON = 16
+BITMAP_WORDS = 4
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
@@ -40,15 +47,21 @@ def similarity(items: pd.Series, others: pd.Series) -> pd.Series:
     return pd.Series([overlap(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in pairs], dtype=float)
 
 
-def leading_items(items: np.ndarray, centre: np.ndarray, least: float) -> np.ndarray:
+def leading_items(items: np.ndarray, common: np.ndarray, least: float) -> np.ndarray:
     """The items of which a set of similarity ``least`` must have one among its own leading ones.
 
-    Both sets are sorted; items outside ``centre`` come first.
+    Items outside the ``common`` filter come first.
     """
-    known = np.isin(items, centre, assume_unique=True)
+    known = passes(common, items)
     return np.concatenate((items[~known], items[known]))[: len(items) - math.ceil(least * len(items) - 1e-9) + 1]
 
 
+def parity_bits(items: np.ndarray) -> np.ndarray:
+    """A bitmap in which every item flips one bit; two sets differ in at least as many items as bits."""
+    bits = np.bincount((items >> np.uint64(40)).astype(np.int64) % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _both(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs (``unit``, ``centre``) with the ``items`` of the one and the ``other`` items."""
     others = items.select(F.col("unit").alias("centre"), F.col("items").alias("other"))
@@ -60,44 +73,64 @@ def _judged(pairs: DataFrame, items: DataFrame) -> Kept:
     return Kept(_both(pairs, items).select(*pairs.columns, similarity("items", "other").alias("similarity")), "judged")
 
 
+def _common_items(items: DataFrame) -> np.ndarray:
+    """A filter of the items that more than ``COMMON`` units have."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.frombuffer(b"".join(batch.column("items").to_pylist()), np.int64)
+            values, times = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(times)], ["item", "times"])
+
+    counted = items.select("items").mapInArrow(count, "item bigint, times bigint").groupBy("item").agg(F.sum("times").alias("n"))
+    found = Kept(counted.where(F.col("n") > COMMON).select("item"), "common")
+    common = key_filter(found.rows, "item")
+    found.remove()
+    return common
+
+
 def _undecided(members: DataFrame, items: DataFrame, least: float) -> DataFrame:
     """The pairs that share a centre, stand in different groups and may be similar.
 
     ``members`` has ``centre``, ``unit`` and ``group``, the component so far.
     """
-
-    @F.pandas_udf(ArrayType(LongType()))
-    def leading(items: pd.Series, others: pd.Series) -> pd.Series:
-        pairs = zip(items, others)
-        found = [leading_items(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), least) for a, b in pairs]
-        return pd.Series([x.view(np.int64) for x in found], dtype=object)
-
     groups = members.groupBy("centre").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    mixed = members.join(groups.where("low < high").select("centre"), "centre")
+    mixed = Kept(members.join(groups.where("low < high").select("centre"), "centre"), "mixed").rows
+    items = items.join(mixed.select("unit").distinct(), "unit")
+    common = items.sparkSession.sparkContext.broadcast(_common_items(items))
+    words = [f"w{i}" for i in range(BITMAP_WORDS)]
+
+    @F.pandas_udf(StructType([StructField("first", ArrayType(LongType())), *[StructField(w, LongType()) for w in words]]))
+    def outline(items: pd.Series) -> pd.DataFrame:
+        sets = [np.frombuffer(x, np.uint64) for x in items]
+        first = pd.Series([leading_items(x, common.value, least).view(np.int64) for x in sets], dtype=object)
+        bits = np.array([parity_bits(x) for x in sets]).reshape(-1, BITMAP_WORDS)
+        return pd.DataFrame({"first": first} | {w: bits[:, i] for i, w in enumerate(words)})
+
     size = (F.length("items") / 8).cast("int").alias("n")
-    spread = Kept(
-        _both(mixed, items)
-        .select("centre", "unit", "group", size, F.posexplode(leading("items", "other")).alias("at", "item")),
-        "leading",
+    outlines = items.select("unit", size, outline("items").alias("o")).select("unit", "n", "o.*")
+    spread = mixed.join(outlines, "unit").select(
+        "centre", "unit", "group", "n", *words, F.posexplode("first").alias("at", "item")
     )
+    spread = Kept(spread, "leading").rows
     # Two sets of sizes n and m are similar from an overlap of need * (n + m) on; of the items
     # before the first shared one, neither set may have more than that leaves over.
     need = least / (1 + least)
-    shorter = spread.rows.where(F.col("at") <= F.col("n") - F.ceil(2 * need * F.col("n") - 1e-9))
-    longer = spread.rows.select(
-        "centre", "item", F.col("unit").alias("other"), F.col("group").alias("other_group"),
-        F.col("n").alias("m"), F.col("at").alias("other_at"),
-    )
-    overlap_needed = F.ceil(need * (F.col("n") + F.col("m")) - 1e-9)
+    shorter = spread.where(F.col("at") <= F.col("n") - F.ceil(2 * need * F.col("n") - 1e-9))
+    longer = spread.select("centre", "item", *[F.col(c).alias(f"other_{c}") for c in ("unit", "group", "n", "at", *words)])
+    both = F.col("n") + F.col("other_n")
+    overlap_needed = F.ceil(need * both - 1e-9)
+    differing = sum((F.bit_count(F.col(w).bitwiseXOR(F.col(f"other_{w}"))) for w in words), F.lit(0))
     possible = (
         (F.col("group") != F.col("other_group"))
-        & ((F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("unit") < F.col("other"))))
+        & ((F.col("n") < F.col("other_n")) | ((F.col("n") == F.col("other_n")) & (F.col("unit") < F.col("other_unit"))))
         & (F.col("at") <= F.col("n") - overlap_needed)
-        & (F.col("other_at") <= F.col("m") - overlap_needed)
+        & (F.col("other_at") <= F.col("other_n") - overlap_needed)
+        & (differing <= both - 2 * overlap_needed)
     )
     same = (shorter["centre"] == longer["centre"]) & (shorter["item"] == longer["item"])
     pairs = shorter.join(longer, same & possible)
-    return pairs.select("unit", F.col("other").alias("centre")).distinct()
+    return pairs.select("unit", F.col("other_unit").alias("centre")).distinct()
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
