@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    bpe, credentials, merkle, neardup, neighbours, packing, passages, quality, repetition, sharding, toxicity,
+    alignment, bpe, credentials, merkle, neardup, neighbours, packing, passages, personal, quality, repetition, sharding,
+    spelling, toxicity,
 )
 from marketlens.llm.labelled import remainder
 from marketlens.session import table
@@ -120,3 +121,30 @@ def toxicity_votes(spark: SparkSession, root: str) -> DataFrame:
     held_out = remainder("doc_id", 5) == 0
     docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
     return _classified(toxicity.toxicity_scores(docs, labels, "toxic", ~held_out), held_out)
+
+
+def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the personal data found, with a digest of the positions of proven kinds."""
+    found = personal.personal_spans(table(spark, root, "documents"))
+    return found.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans")
+
+
+def spelling_variants(spark: SparkSession, root: str, damage_every: int = 199) -> DataFrame:
+    """Group the frequent words of all documents by spelling.
+
+    One run of letters in ``damage_every``, chosen by a checksum of document
+    and run, loses a letter first, which gives the texts a known share of typos.
+    """
+    runs = table(spark, root, "documents").select(
+        F.col("doc_id").cast("string").alias("id"), F.explode(F.regexp_extract_all("text", F.lit(spelling.RUNS), F.lit(0))).alias("run")
+    )
+    word = spelling.lowered(F.col("run"))
+    number = F.crc32(F.concat_ws(":", "id", "word").cast("binary"))
+    words = runs.select("id", word.alias("word")).select(spelling.damaged(F.col("word"), number, damage_every).alias("word"))
+    return spelling.spelling_variants(spelling.word_counts(words))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align the tokens of a byte-level BPE and of a piece tokenizer in every document."""
+    paths = [tokenizer_file(n, tokenizer_dir) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_documents(table(spark, root, "documents"), *paths)
