@@ -93,10 +93,16 @@ def grouped_kmeans_1d(
         return points.sparkSession.createDataFrame([(row["points"], *centres)], schema)
     sizes = cut_lineage(first)
     centres = sizes.drop("points")
-    for r in range(rounds):
-        centres = _moved(hist.join(centres, group), names, group)
-        if (r + 1) % CHECKPOINT_EVERY == 0 or r == rounds - 1:
-            centres = cut_lineage(centres)
+    for first_round in range(0, rounds, CHECKPOINT_EVERY):
+        for _ in range(min(CHECKPOINT_EVERY, rounds - first_round)):
+            before, centres = centres, _moved(hist.join(centres, group), names, group)
+        old = before.select(group, *[F.col(n).alias(f"_{n}") for n in names])
+        moved = F.array(*names) != F.array(*[f"_{n}" for n in names])
+        both = cut_lineage(centres.join(old, group).select(group, *names, moved.alias("_moved")))
+        centres = both.drop("_moved")
+        # Once no centre moves, further rounds change nothing.
+        if both.where("_moved").isEmpty():
+            break
     return sizes.select(group, "points").join(centres, group)
 
 

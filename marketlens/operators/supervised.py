@@ -24,12 +24,23 @@ from marketlens.session import scratch_path
 SEED = 12345
 
 
+def _rows_for_bins(train: DataFrame, bins: int) -> DataFrame:
+    """``train`` repeated as a whole until it has a row for every bin.
+
+    Tree learners allow no more bins than rows, but need one for each code of
+    a category. Equal copies of all rows leave the best splits as they are.
+    """
+    rows = train.count()
+    copies = -(-bins // rows) if rows else 1
+    return train.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy") if copies > 1 else train
+
+
 def forest_classifier(train: DataFrame, features: str = "vector", label: str = "label", trees: int = 30,
                       depth: int = 5, bins: int = 32, seed: int = SEED, subset: str = "auto"):
     """Binary random forest with gini impurity."""
     rf = RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=trees, maxDepth=depth,
                                 maxBins=bins, impurity="gini", featureSubsetStrategy=subset, seed=seed)
-    return rf.fit(train)
+    return rf.fit(_rows_for_bins(train, bins))
 
 
 def forest_regressor(train: DataFrame, features: str = "vector", label: str = "label", trees: int = 50,
@@ -37,7 +48,7 @@ def forest_regressor(train: DataFrame, features: str = "vector", label: str = "l
     """Random forest of variance-impurity regression trees."""
     rf = RandomForestRegressor(featuresCol=features, labelCol=label, numTrees=trees, maxDepth=depth,
                                maxBins=bins, impurity="variance", featureSubsetStrategy=subset, seed=seed)
-    return rf.fit(train)
+    return rf.fit(_rows_for_bins(train, bins))
 
 
 def gbt_classifier(train: DataFrame, features: str = "vector", label: str = "label", iters: int = 3,
@@ -45,7 +56,7 @@ def gbt_classifier(train: DataFrame, features: str = "vector", label: str = "lab
     """Log-loss gradient-boosted trees."""
     gbt = GBTClassifier(featuresCol=features, labelCol=label, maxIter=iters, maxDepth=depth, maxBins=bins,
                         lossType="logistic", seed=seed)
-    return gbt.fit(train)
+    return gbt.fit(_rows_for_bins(train, bins))
 
 
 def gbt_regressor(train: DataFrame, features: str = "vector", label: str = "label", iters: int = 30,
@@ -53,7 +64,7 @@ def gbt_regressor(train: DataFrame, features: str = "vector", label: str = "labe
     """Squared-error gradient-boosted regression trees."""
     gbt = GBTRegressor(featuresCol=features, labelCol=label, maxIter=iters, maxDepth=depth, maxBins=bins,
                        lossType="squared", seed=seed)
-    return gbt.fit(train)
+    return gbt.fit(_rows_for_bins(train, bins))
 
 
 def linear_svm(train: DataFrame, features: str = "vector", label: str = "label", iters: int = 100,

@@ -156,7 +156,8 @@ def rule_lines(rules: DataFrame, sep: str = RULE_SEPARATOR) -> DataFrame:
 
 def write_merchant_rules(rules: DataFrame, path: str, sep: str = RULE_SEPARATOR) -> None:
     """Write rules as delimited lines with one output folder per merchant."""
-    rule_lines(rules, sep).write.mode("overwrite").partitionBy("merchant_id").text(path)
+    lines = rule_lines(rules, sep).repartition("merchant_id")
+    lines.write.mode("overwrite").partitionBy("merchant_id").text(path)
 
 
 def merchant_association_rules(
@@ -176,6 +177,49 @@ def merchant_association_rules(
     return rules
 
 
+def suggest_items(baskets: DataFrame, itemsets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Items that a merchant's rules suggest for each basket, with the greatest confidence.
+
+    A rule can only apply to baskets that hold the rarest item of its
+    antecedent, so it is looked up by that item alone and then tested whole.
+    ``baskets`` has ``order_id``, ``merchant_id`` and ``items``; ``itemsets``
+    and ``rules`` are those mined within each merchant.
+    """
+    single = itemsets.where(F.size("items") == 1).select("merchant_id", F.col("items")[0].alias("item"), "freq")
+    numbered = rules.withColumn("_rule", F.struct("antecedent", "consequent"))
+    rarest = (
+        numbered.select("merchant_id", "_rule", "confidence", F.explode("antecedent").alias("item"))
+        .join(single, ["merchant_id", "item"])
+        .groupBy("merchant_id", "_rule", "confidence")
+        .agg(F.min(F.struct("freq", "item"))["item"].alias("item"))
+    )
+    held = baskets.select("order_id", "merchant_id", "items", F.explode("items").alias("item"))
+    fits = (F.size(F.array_except("_rule.antecedent", "items")) == 0) & ~F.array_contains("items", F.col("_rule.consequent"))
+    return held.join(rarest, ["merchant_id", "item"]).where(fits).groupBy(
+        "order_id", F.col("_rule.consequent").alias("item_name")
+    ).agg(F.min("merchant_id").alias("merchant_id"), F.max("confidence").alias("confidence")).select(
+        "order_id", "merchant_id", "item_name", "confidence"
+    )
+
+
+def merchant_basket_suggestions(
+    spark: SparkSession, root: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Further items for every order, from its merchant's rules and what is already in the basket."""
+    baskets = cut_lineage(order_baskets(spark, root))
+    found = patterns.grouped_frequent_itemsets(baskets, "merchant_id", "order_id", "items", min_support)
+    rules = patterns.rules_from_itemsets(found, min_confidence, group="merchant_id")
+    return suggest_items(baskets, found, rules)
+
+
+MERCHANT_BASKET_SUGGESTIONS_SQL = MERCHANT_ASSOCIATION_RULES_SQL.replace("SELECT r.merchant_id, r.antecedent", """,
+rules AS (SELECT r.merchant_id, r.antecedent""", 1).replace("r.joint / a.freq >= 0.3\n", """r.joint / a.freq >= 0.3)
+SELECT b.order_id, b.merchant_id, rules.consequent AS item_name, max(rules.confidence) AS confidence
+FROM b JOIN rules ON b.merchant_id = rules.merchant_id AND list_has_all(b.items, rules.antecedent)
+WHERE NOT list_contains(b.items, rules.consequent) GROUP BY ALL
+""", 1)
+
+
 def item_sales(spark: SparkSession, root: str) -> DataFrame:
     """Units sold per merchant and exact item name.
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.relational import filter_status_window, latest_versions
+from marketlens.operators.relational import drop_repeats, filter_status_window, latest_versions
 from marketlens.session import fs_path, latest_partition, scratch_path, table
 
 ORDER_COLUMNS = [
@@ -33,6 +33,8 @@ REPORT_START = "2015-01-01"
 REPORT_END = "2015-10-15"
 REPORT_KEYS = ["system_id", "merchant_id", "merchant_type"]
 BUSIEST_MERCHANT = "1000000001"
+COMPACT_EVERY = 16
+FILES_PER_DAY = 4
 
 
 def current_orders(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -47,22 +49,24 @@ def current_orders(feed: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return latest.select(*wanted)
 
 
-def merge_order_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> str:
+def merge_order_batch(spark: SparkSession, table_path: str, batch: DataFrame, compact_every: int = COMPACT_EVERY) -> str:
     """Upsert one feed batch into the current-orders table stored at ``table_path``.
 
-    Each merge writes a complete new version folder ``version=N``; a version
-    becomes visible only once Spark's job commit has finished, so a stopped
-    run leaves the previous version intact and can simply be re-run. The
-    merge keeps the greatest ``updated_at`` per order, which makes it
-    idempotent and independent of batch order. Returns the written folder.
+    A merge writes the newest version of the batch's own orders only, as a
+    change folder ``version=N``; reading merges the changes. After every
+    ``compact_every`` changes the merged table is written as ``base=N``, which
+    later reads start from. A folder counts only once Spark's job commit has
+    finished, so a stopped run can simply be re-run. The greatest
+    ``updated_at`` per order wins, which makes merging idempotent and
+    independent of batch order. Returns the written change folder.
     """
-    previous = read_current_orders(spark, table_path)
-    current_version = _latest_version(spark, table_path)
-    merged = batch.select(*ORDER_COLUMNS)
-    if previous is not None:
-        merged = merged.unionByName(previous.select(*ORDER_COLUMNS))
-    target = f"{table_path.rstrip('/')}/version={current_version + 1:08d}"
-    current_orders(merged).write.mode("overwrite").parquet(target)
+    path = table_path.rstrip("/")
+    number = _latest_version(spark, path) + 1
+    target = f"{path}/version={number:08d}"
+    current_orders(batch.select(*ORDER_COLUMNS)).write.mode("overwrite").parquet(target)
+    if number - (latest_partition(spark, path, "base") or 0) >= compact_every:
+        merged = read_current_orders(spark, path).select(*ORDER_COLUMNS)
+        merged.write.mode("overwrite").parquet(f"{path}/base={number:08d}")
     return target
 
 
@@ -71,11 +75,20 @@ def _latest_version(spark: SparkSession, table_path: str) -> int:
 
 
 def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest committed version of the current-orders table, or None if there is none."""
-    v = _latest_version(spark, table_path)
-    if v == 0:
+    """The current-orders table as of its newest committed change, or None if there is none."""
+    path = table_path.rstrip("/")
+    last = _latest_version(spark, path)
+    if last == 0:
         return None
-    return spark.read.parquet(f"{table_path.rstrip('/')}/version={v:08d}")
+    base = latest_partition(spark, path, "base") or 0
+    folders = [f"{path}/base={base:08d}"] if base else []
+    folders += [f"{path}/version={v:08d}" for v in range(base + 1, last + 1)]
+    # Each folder is named in full, so Spark takes none of them for a partition column.
+    parts = [spark.read.parquet(f) for f in folders]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return merged if len(parts) == 1 else current_orders(merged)
 
 
 def daily_order_counts(
@@ -237,6 +250,117 @@ def approx_distinct_buyers_daily(spark: SparkSession, root: str, rsd: float = 0.
     )
 
 
+def version_history(feed: DataFrame) -> DataFrame:
+    """Every version of every order with ``valid_to``, when the order's next version replaced it.
+
+    Rows equal in (order_id, updated_at) are copies. The feed is dealt out by
+    order once, which serves both the removal of copies and the search for the
+    next version; an order has few versions.
+    """
+    versions = feed.repartition("order_id").dropDuplicates(["order_id", "updated_at"])
+    later = Window.partitionBy("order_id").orderBy("updated_at")
+    return versions.withColumn("valid_to", F.lead("updated_at").over(later))
+
+
+def order_history(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The history table: for any moment, which version of each order was in force.
+
+    A version holds from ``updated_at`` up to, not including, ``valid_to``
+    (null: still in force). The table is written as parquet to ``out_path``,
+    by default a new folder under the shared checkpoint location.
+    """
+    target = out_path or scratch_path(spark, "order-history")
+    history = version_history(table(spark, root, "trade_orders").select(*ORDER_COLUMNS))
+    history.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+ORDER_HISTORY_SQL = """
+SELECT order_id, system_id, merchant_id, merchant_type, member_id, status, trade_time, updated_at, pay_amount, remark,
+       lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS valid_to
+FROM (SELECT DISTINCT ON (order_id, updated_at) * FROM trade_orders)
+"""
+
+
+def settled_member_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders of known members that were settled or refunded, with a known trade time."""
+    orders = current_orders(table(spark, root, "trade_orders"), ["merchant_id", "member_id", "status", "trade_time"])
+    known = F.col("trade_time").isNotNull() & F.col("member_id").isNotNull()
+    return orders.where(F.col("status").isin(list(REPORT_STATUSES)) & known)
+
+
+def buyer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant, how many of the buyers won in one month ordered again in each later month.
+
+    A buyer's months at a merchant form one small set, built by a partial
+    aggregate. Buyers with the same months are counted together before the
+    sets are spread out to cohorts, so a large merchant costs no more than its
+    number of different sets.
+    """
+    month = F.trunc("trade_time", "month")
+    months = settled_member_orders(spark, root).groupBy("merchant_id", "member_id").agg(
+        F.array_sort(F.collect_set(month)).alias("months")
+    )
+    alike = months.groupBy("merchant_id", "months").agg(F.count(F.lit(1)).alias("n"))
+    return alike.select(
+        "merchant_id", F.get("months", F.lit(0)).alias("cohort_month"), F.explode("months").alias("order_month"), "n"
+    ).groupBy("merchant_id", "cohort_month", "order_month").agg(F.sum("n").alias("buyers"))
+
+
+_SETTLED_SQL = """
+WITH settled AS (
+  SELECT * FROM (SELECT * FROM trade_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1)
+  WHERE status IN ('SUCCESS', 'REFUND', 'PARTIAL_REFUND') AND trade_time IS NOT NULL AND member_id IS NOT NULL
+)"""
+
+BUYER_RETENTION_SQL = _SETTLED_SQL + """, m AS (
+  SELECT DISTINCT merchant_id, member_id, CAST(date_trunc('month', trade_time) AS DATE) AS order_month FROM settled
+), c AS (
+  SELECT *, min(order_month) OVER (PARTITION BY merchant_id, member_id) AS cohort_month FROM m
+)
+SELECT merchant_id, cohort_month, order_month, count(*) AS buyers FROM c GROUP BY ALL
+"""
+
+
+def daily_purchase_counts(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Units of each item that each member bought per day, written partitioned by day (``dt``).
+
+    ``max_num`` is the greatest count among the member's items of that day.
+    An existing table at ``out_path`` keeps the days that this run has no rows
+    for. By default a new folder under the shared checkpoint location is used.
+    """
+    bought = settled_member_orders(spark, root).select("order_id", "member_id", F.date_format("trade_time", "yyyyMMdd").alias("dt"))
+    lines = drop_repeats(table(spark, root, "order_lines"), ["order_id", "line_no"], ["item_id", "qty"])
+    counts = bought.join(lines, "order_id").groupBy("dt", "member_id", "item_id").agg(
+        F.sum(F.coalesce("qty", F.lit(0))).cast("long").alias("num")
+    )
+    whole = counts.withColumn("max_num", F.max("num").over(Window.partitionBy("dt", "member_id")))
+    target = out_path or scratch_path(spark, "purchase-counts")
+    write_days(whole, target)
+    schema = "member_id bigint, item_id bigint, num bigint, max_num bigint, dt string"
+    return spark.read.schema(schema).parquet(target).select("dt", "member_id", "item_id", "num", "max_num")
+
+
+def write_days(counts: DataFrame, path: str) -> None:
+    """Write rows partitioned by ``dt``, replacing only the days that they belong to.
+
+    Rows are dealt out by day and member, so a day is written by several tasks but not by all.
+    """
+    spread = F.pmod(F.xxhash64("member_id"), F.lit(FILES_PER_DAY))
+    counts.repartition("dt", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "dt"
+    ).parquet(path)
+
+
+DAILY_PURCHASE_COUNTS_SQL = _SETTLED_SQL + """, n AS (
+  SELECT strftime(trade_time, '%Y%m%d') AS dt, member_id, item_id, CAST(sum(coalesce(qty, 0)) AS BIGINT) AS num
+  FROM settled JOIN (SELECT DISTINCT ON (order_id, line_no) order_id, item_id, qty FROM order_lines) USING (order_id)
+  GROUP BY ALL
+)
+SELECT *, max(num) OVER (PARTITION BY dt, member_id) AS max_num FROM n
+"""
+
+
 def order_report_incremental(
     spark: SparkSession,
     root: str,

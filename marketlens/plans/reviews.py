@@ -94,6 +94,24 @@ def term_weights(spark: SparkSession, root: str) -> DataFrame:
     return txt.term_weights(review_tfidf(spark, root)[1])
 
 
+def merchant_review_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant and word, the rated reviews that use it and their mean stars.
+
+    Reviews are counted per item first and items rolled up to merchants, so a
+    large merchant's reviews meet as one row per item and word.
+    """
+    rated = distinct_reviews(spark, root, ["text", "item_id", "stars"]).where(F.col("stars").isNotNull())
+    words = rated.select("item_id", "stars", F.array_distinct(segment("text", lexicon_pattern(spark, root))).alias("terms"))
+    # explode_outer, as a plain one would run the segmentation in a filter of its own first.
+    per_item = words.select("item_id", "stars", F.explode_outer("terms").alias("term")).where("term is not null").groupBy(
+        "item_id", "term"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("stars"))
+    goods = table(spark, root, "goods").select("item_id", "merchant_id")
+    return per_item.join(goods, "item_id").groupBy("merchant_id", "term").agg(
+        F.sum("n").alias("reviews"), (F.sum("stars") / F.sum("n")).alias("mean_stars")
+    )
+
+
 def index_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive 0-based document numbers in review_id order."""
     ids = table(spark, root, "reviews").select("review_id").distinct()

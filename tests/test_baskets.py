@@ -104,3 +104,20 @@ def test_order_lines_deduplicated_before_shuffle(spark, sf):
     plan = baskets.order_item_lists(spark, sf)._jdf.queryExecution().executedPlan().toString()
     below_exchange = plan.split("Exchange hashpartitioning")[1]
     assert "partial_collect_set" in below_exchange
+
+
+def test_suggestions_match_reference_sql(spark, sf):
+    assert_same(baskets.merchant_basket_suggestions(spark, sf), sf, baskets.MERCHANT_BASKET_SUGGESTIONS_SQL)
+
+
+def test_suggestions_take_the_greatest_confidence(spark):
+    held = spark.createDataFrame(
+        [(1, "m", ["a", "c"]), (2, "m", ["a"]), (3, "m", []), (4, "other", ["a"])], "order_id int, merchant_id string, items array<string>"
+    )
+    itemsets = spark.createDataFrame([("m", ["a"], 9), ("m", ["b"], 5), ("m", ["c"], 4)], "merchant_id string, items array<string>, freq bigint")
+    rules = spark.createDataFrame(
+        [("m", ["a"], "b", 0.5), ("m", ["a", "c"], "b", 0.8), ("m", ["a"], "c", 0.4)],
+        "merchant_id string, antecedent array<string>, consequent string, confidence double",
+    )
+    got = sorted(map(tuple, baskets.suggest_items(held, itemsets, rules).collect()))
+    assert got == [(1, "m", "b", 0.8), (2, "m", "b", 0.5), (2, "m", "c", 0.4)]

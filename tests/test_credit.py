@@ -136,3 +136,15 @@ def test_feature_metadata_declares_nominal_features():
     meta = features.feature_metadata(prof, 5)["ml_attr"]
     assert meta["num_attrs"] == 5
     assert meta["attrs"]["nominal"] == [{"idx": 3, "name": "f3", "num_vals": 5}]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [credit.credit_forest_classifier_eval, credit.credit_forest_regressor_eval, credit.credit_forest_classifier_scoring,
+     credit.credit_forest_regression_scoring, credit.credit_gbt_regressor_scoring],
+)
+def test_trees_fit_on_fewer_rows_than_codes(spark, data_root, job):
+    root = f"{data_root}/sf0.001"
+    got = job(spark, root).collect()
+    ingested = credit.loan_lines_ingest(spark, root)
+    assert len(got) == (1 if "eval" in job.__name__ else ingested.where("split = 'test'").count())

@@ -10,6 +10,9 @@ ORACLE = [
     (orders.filter_orders, orders.FILTER_ORDERS_SQL),
     (orders.merchant_order_rows_sql, orders.MERCHANT_ORDER_ROWS_SQL),
     (orders.distinct_buyers_per_merchant, orders.DISTINCT_BUYERS_PER_MERCHANT_SQL),
+    (orders.order_history, orders.ORDER_HISTORY_SQL),
+    (orders.buyer_retention, orders.BUYER_RETENTION_SQL),
+    (orders.daily_purchase_counts, orders.DAILY_PURCHASE_COUNTS_SQL),
 ]
 
 
@@ -96,3 +99,33 @@ def test_merchant_rows_sql_counts_and_exact_text(spark, sf):
     _, none = orders.merchant_order_rows(spark, orders_df, " 1000000001")
     assert none == 0
     assert orders_df.where(F.col("merchant_id") == "1000000001").count() == n
+
+
+def test_changes_are_merged_and_compacted(spark, tmp_path):
+    feed = spark.createDataFrame(_feed_rows(), ORDER_SCHEMA)
+    path = str(tmp_path / "orders")
+    ids = [r[0] for r in feed.select("order_id").distinct().collect()]
+    for i in ids:
+        written = orders.merge_order_batch(spark, path, feed.where(F.col("order_id").eqNullSafe(i)), compact_every=2)
+        assert spark.read.parquet(written).count() == 1
+    assert len(list((tmp_path / "orders").glob("base=*"))) == len(ids) // 2
+    want = orders.current_orders(feed).select(*orders.ORDER_COLUMNS)
+    assert bag(orders.read_current_orders(spark, path).collect()) == bag(want.collect())
+
+
+def test_history_does_not_depend_on_arrival(spark, sf):
+    feed = spark.read.parquet(f"{sf}/trade_orders.parquet")
+    late = feed.orderBy(F.desc("updated_at")).unionByName(feed.limit(500))
+    columns = ["order_id", "updated_at", "valid_to"]
+    history = orders.version_history(feed)
+    assert bag(history.select(columns).collect()) == bag(orders.version_history(late).select(columns).collect())
+    current = history.where("valid_to is null").select(orders.ORDER_COLUMNS)
+    assert bag(current.collect()) == bag(orders.current_orders(feed).select(orders.ORDER_COLUMNS).collect())
+
+
+def test_only_written_days_are_replaced(spark, tmp_path):
+    path, schema = str(tmp_path / "counts"), "dt string, member_id bigint, num bigint"
+    orders.write_days(spark.createDataFrame([("20150101", 1, 1), ("20150102", 1, 2)], schema), path)
+    orders.write_days(spark.createDataFrame([("20150102", 2, 3)], schema), path)
+    got = spark.read.parquet(path).select(F.col("dt").cast("string"), "member_id", "num").collect()
+    assert sorted(map(tuple, got)) == [("20150101", 1, 1), ("20150102", 2, 3)]

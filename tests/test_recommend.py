@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from table_checks import assert_same, bag, write_tables
 from pyspark.sql import functions as F
@@ -156,3 +157,38 @@ def test_tune_grid_shape(spark, sf):
     explicit = [r for r in grid if not r["implicit"]]
     best = min(r["mse"] for r in explicit)
     assert [r for r in grid if r["best"]] == [r for r in explicit if r["mse"] == best]
+
+
+@pytest.mark.parametrize("most", [1 << 18, 40])
+def test_top_items_equal_a_full_comparison(spark, most):
+    rnd = np.random.default_rng(5)
+    # Whole numbers make many ties; half of the items repeat another one's vector.
+    users = rnd.integers(-3, 4, (60, 4)).astype(float)
+    items = rnd.integers(-3, 4, (150, 4)).astype(float)
+    items = np.concatenate((items, items))
+    tables = [spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(t)], "id int, features array<float>") for t in (users, items)]
+    got = {}
+    for r in rec.top_items(*tables, 10, most).collect():
+        got.setdefault(r["_u"], {})[r["rank"]] = (r["_i"], r["score"])
+    for u, x in enumerate(users):
+        best = sorted((-float(x @ y), i) for i, y in enumerate(items))[:10]
+        assert [got[u][k] for k in range(1, 11)] == [(i, -s) for s, i in best]
+
+
+def test_equal_items_are_ranked_by_id(spark):
+    rows = [(m, i, float(10 * m)) for m in (1, 2, 3) for i in range(1, 31)]
+    fm = rec.als_fit(spark.createDataFrame(rows, "member_id bigint, item_id bigint, rating double"), rank=3, iters=5)
+    for got in (rec.recommend_all(fm, 10), rec.recommend_for_users(fm, spark.createDataFrame([(2,)], "member_id bigint"), 10)):
+        by_member = {}
+        for r in got.collect():
+            by_member.setdefault(r["member_id"], []).append((r["rank"], r["item_id"]))
+        assert all(sorted(x) == [(i, i) for i in range(1, 11)] for x in by_member.values()) and by_member
+
+
+def test_hit_rates_count_distinct_items(spark):
+    schema = "member_id bigint, item_id bigint"
+    recommended = spark.createDataFrame([(1, i) for i in range(10)] + [(2, 5)], schema)
+    bought = spark.createDataFrame([(1, 3), (1, 3), (1, 99), (2, 7), (3, 1)], schema)
+    rates = ratings.hit_rates(recommended, bought, recommended.select("member_id").distinct())
+    assert sorted(map(tuple, rates.collect())) == [(1, 2, 1, 0.1, 0.5), (2, 1, 0, 0.0, 0.0)]
+    assert tuple(ratings.hit_rate_summary(rates).first()) == (2, 0.05, 0.25)

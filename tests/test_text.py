@@ -177,3 +177,17 @@ def test_hot_keyword_schemes_follow_their_inputs(spark, sf):
     assert hotitems.hot_terms(spark, sf).count() >= 1
     dk = hotitems.denoised_hot_keywords(spark, sf).collect()
     assert all(r["occurrences"] >= r["items"] >= 1 for r in dk)
+
+
+def test_merchant_terms_count_each_review_once(spark, odd, sf):
+    for root in (odd, sf):
+        stars = {r["review_id"]: r for r in spark.read.parquet(f"{root}/reviews.parquet").collect() if r["stars"] is not None}
+        merchants = {r["item_id"]: r["merchant_id"] for r in spark.read.parquet(f"{root}/goods.parquet").collect()}
+        want = {}
+        for r in reviews.tokenize_reviews(spark, root).collect():
+            rated = stars.get(r["review_id"])
+            if rated and rated["item_id"] in merchants:
+                for term in set(r["tokens"] or []):
+                    want.setdefault((merchants[rated["item_id"]], term), []).append(rated["stars"])
+        got = {(r["merchant_id"], r["term"]): (r["reviews"], r["mean_stars"]) for r in reviews.merchant_review_terms(spark, root).collect()}
+        assert got == {k: (len(v), pytest.approx(sum(v) / len(v))) for k, v in want.items()}
