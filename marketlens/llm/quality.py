@@ -134,7 +134,7 @@ def quality_scores(
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [term_counts(x).astype(np.uint16).tobytes() for x in batch["text"]]
+            found = [np.minimum(term_counts(x), 65535).astype(np.uint16).tobytes() for x in batch["text"]]
             yield pd.DataFrame({"counts": found, "label": batch["label"]})
 
     known = sample.mapInPandas(counted, "counts binary, label int").toPandas()
@@ -142,15 +142,18 @@ def quality_scores(
     if len(known):
         rows = np.stack([np.frombuffer(x, np.uint16) for x in known["counts"]]).astype(np.float32)
         model = LatentVotes(rows, known["label"].to_numpy(), _document_frequency(docs.select(F.col(text).alias("text"))))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays travel, so that executors need no copy of this package.
+    shared = docs.sparkSession.sparkContext.broadcast(model and vars(model))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = LatentVotes.__new__(LatentVotes)
+        vars(model).update(shared.value or {})
         for batch in batches:
             out = np.full(len(batch), 0.5)
             for at in range(0, len(batch) if shared.value else 0, BLOCK):
                 part = batch.iloc[at : at + BLOCK]
-                out[at : at + BLOCK] = shared.value.score(np.stack([term_counts(x) for x in part]))
+                out[at : at + BLOCK] = model.score(np.stack([term_counts(x) for x in part]))
             yield pd.Series(out)
 
     return docs.select(F.col(id_col), score(F.col(text)).alias("score"))

@@ -1,11 +1,13 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Terms are words and word beginnings, in lower case, so inflected forms meet.
-The index holds every term of the labelled examples, and each document is
-compared with all of them, so the nearest examples are exact. Terms that many
-examples share are kept as a dense table, the others as lists of the examples
-that have them. The nearest vote with their similarity, and a logistic fit on
-the examples' own leave-one-out votes turns votes into probabilities.
+Terms are words and word beginnings, in lower case, so inflected forms meet;
+those in too few documents tell little and are left out. The examples stand in
+an inverted index whose lists are cut into blocks with the greatest weight of
+each. A document first gets an upper bound for every block, then exact cosines
+block by block, the most promising ones first, until no other block can hold
+one of its nearest examples. So these are the same as in a full comparison.
+They vote with their similarity, and a logistic fit on the examples' own
+leave-one-out votes turns votes into probabilities.
 """
 
 from __future__ import annotations
@@ -19,15 +21,15 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.labelled import training_texts
 from marketlens.llm.words import mix, prefix_sums, text_bytes, word_spans
-from marketlens.session import cut_lineage
 
-MOST_LABELLED = 12000
-BEGINNINGS = (4, 5, 6, 7)
+MOST_LABELLED = 4000
+BEGINNINGS = (4, 6)
+# A term counts if one document in so many has it, which also bounds the index.
+RAREST = 150
 NEIGHBOURS = 15
-# Terms that more than one in so many examples have are common.
-COMMON = 16
-# Documents compared at a time.
-SLICE = 64
+# Examples in a block, and blocks compared before the bounds are looked at again.
+BLOCK = 64
+BLOCKS_AT_ONCE = 8
 # Weight of the examples' overall share of toxic texts in each vote.
 PRIOR = 0.25
 
@@ -58,67 +60,71 @@ def term_numbers(text: str | None, chosen: np.ndarray) -> tuple[np.ndarray, np.n
     return np.unique(at[hit], return_counts=True)
 
 
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of ranges given by their starts and sizes."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class ExampleIndex:
-    """TF-IDF vectors of the labelled examples, by term."""
+    """TF-IDF vectors of the labelled examples, by term and block."""
 
     def __init__(self, examples: list[tuple[np.ndarray, np.ndarray, int, int]], idf: np.ndarray):
         self.idf = idf
+        weights = [self.weights(x[0], x[1]) for x in examples]
+        # Examples with the same heaviest term share a block where possible.
+        order = np.lexsort(([x[3] for x in examples], [x[0][w.argmax()] for x, w in zip(examples, weights)]))
+        examples, weights = [examples[i] for i in order], [weights[i] for i in order]
         self.labels = np.array([x[2] for x in examples], np.float64)
         self.ids = np.array([x[3] for x in examples], np.int64)
         numbers = np.concatenate([x[0] for x in examples])
-        weights = np.concatenate([self.weights(x[0], x[1]) for x in examples])
-        order = np.argsort(numbers, kind="stable")
-        self.owners = np.repeat(np.arange(len(examples), dtype=np.int32), [len(x[0]) for x in examples])[order]
-        self.values = weights[order]
-        self.sizes = np.bincount(numbers, minlength=len(idf))
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        common = np.flatnonzero(self.sizes * COMMON > len(examples))
-        self.place = np.full(len(idf), -1, np.int32)
-        self.place[common] = np.arange(len(common))
-        self.dense = np.zeros((len(common), len(examples)), np.float32)
-        for row, term in enumerate(common):
-            own = slice(self.starts[term], self.starts[term] + self.sizes[term])
-            self.dense[row, self.owners[own]] = self.values[own]
+        by_term = np.argsort(numbers, kind="stable")
+        self.owners = np.repeat(np.arange(len(examples), dtype=np.int32), [len(x[0]) for x in examples])[by_term]
+        self.values = np.concatenate(weights)[by_term]
+        # A part of a list for each term and block.
+        key = numbers[by_term].astype(np.int64) * len(examples) + self.owners // BLOCK
+        self.part_starts = np.flatnonzero(np.diff(key, prepend=-1)).astype(np.int32)
+        self.part_sizes = np.diff(self.part_starts, append=len(key)).astype(np.int32)
+        self.part_blocks = self.owners[self.part_starts] // BLOCK
+        self.part_tops = np.maximum.reduceat(self.values, self.part_starts)
+        self.parts = np.bincount(numbers[by_term][self.part_starts], minlength=len(idf))
+        self.first_parts = np.cumsum(self.parts) - self.parts
         self.shape = (0.0, 1.0)
 
     def weights(self, numbers: np.ndarray, times: np.ndarray) -> np.ndarray:
         """Unit-length TF-IDF weights."""
-        w = (1 + np.log(times)) * self.idf[numbers]
+        w = times * self.idf[numbers]
         return (w / np.linalg.norm(w)).astype(np.float32)
 
-    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Cosine of each text, given by its terms, to each example."""
-        queries = np.zeros((len(texts), len(self.dense)), np.float32)
-        rare = []
-        for query, (numbers, times) in zip(queries, texts):
-            weights, place = self.weights(numbers, times), self.place[numbers]
-            query[place[place >= 0]] = weights[place >= 0]
-            numbers, weights = numbers[place < 0], weights[place < 0]
-            sizes = self.sizes[numbers]
-            at = np.arange(sizes.sum()) + np.repeat(self.starts[numbers] - np.cumsum(sizes) + sizes, sizes)
-            products = np.repeat(weights, sizes) * self.values[at]
-            rare.append(np.bincount(self.owners[at], products, minlength=len(self.ids)))
-        return queries @ self.dense + np.array(rare)
-
-    def votes(
-        self, texts: list[tuple[np.ndarray, np.ndarray]], leave_out: bool = False
-    ) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-        """Share of toxic labels among the nearest, weighted by cosine, and the evidence for it.
-
-        With ``leave_out``, the texts are the examples themselves, and none votes for itself.
-        """
-        mean = self.labels.mean()
-        for first in range(0, len(texts), SLICE):
-            for i, row in enumerate(self.cosines(texts[first : first + SLICE]), first):
-                if leave_out:
-                    row[i] = 0
-                size = min(NEIGHBOURS, len(row))
-                best = np.argpartition(-row, size - 1)[:size]
-                best = best[np.lexsort((best, -row[best]))]
-                best = best[row[best] > 0]
-                near = row[best]
-                share = ((near * self.labels[best]).sum() + PRIOR * mean) / (near.sum() + PRIOR)
-                yield float(share), self.ids[best], near
+    def nearest(self, numbers: np.ndarray, times: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples of a text given by its terms, and their cosines; ``without`` is left out."""
+        sizes = self.parts[numbers]
+        part = _spread(self.first_parts[numbers], sizes)
+        weight = np.repeat(self.weights(numbers, times), sizes)
+        blocks = self.part_blocks[part]
+        bounds = np.bincount(blocks, weight * self.part_tops[part], minlength=-(-len(self.ids) // BLOCK))
+        cosines = np.zeros(len(self.ids))
+        waiting, least = np.argsort(-bounds, kind="stable"), 0.0
+        while len(waiting := waiting[bounds[waiting] > 0]) and bounds[waiting[0]] * (1 + 1e-6) >= least:
+            chosen = np.zeros(len(bounds), dtype=bool)
+            chosen[waiting[:BLOCKS_AT_ONCE]] = True
+            waiting = waiting[BLOCKS_AT_ONCE:]
+            hit = chosen[blocks]
+            own, length = part[hit], self.part_sizes[part[hit]]
+            at = _spread(self.part_starts[own], length)
+            cosines += np.bincount(self.owners[at], np.repeat(weight[hit], length) * self.values[at], minlength=len(cosines))
+            if without >= 0:
+                cosines[without] = 0
+            if len(cosines) > NEIGHBOURS:
+                least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
+        best = np.flatnonzero((cosines >= least) & (cosines > 0))
+        best = best[np.lexsort((self.ids[best], -cosines[best]))][:NEIGHBOURS]
+        return best, cosines[best]
+
+    def vote(self, numbers: np.ndarray, times: np.ndarray, without: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
+        """Share of toxic labels among the nearest, weighted by cosine, and the evidence for it."""
+        best, near = self.nearest(numbers, times, without)
+        share = ((near * self.labels[best]).sum() + PRIOR * self.labels.mean()) / (near.sum() + PRIOR)
+        return float(share), self.ids[best], near
 
     def calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
         """Fit a logistic curve from votes to labels by Newton steps with a little shrinkage."""
@@ -154,9 +160,19 @@ def toxicity_scores(
     labelled row every score is 0.
     """
     sc = docs.sparkSession.sparkContext
-    examples = cut_lineage(training_texts(docs, labels, label, allowed, most_labelled, text, id_col))
-    rows = examples.toPandas()
-    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.unique(terms(x)) for x in rows["text"]]]))
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.unique(terms(x), return_counts=True) for x in batch["text"]]
+            yield pd.DataFrame({
+                "terms": [x.tobytes() for x, _ in found], "times": [n.astype(np.int32).tobytes() for _, n in found],
+                "label": batch["label"], "id": batch["id"],
+            })
+
+    sample = training_texts(docs, labels, label, allowed, most_labelled, text, id_col)
+    rows = sample.mapInPandas(counted, "terms binary, times binary, label int, id bigint").toPandas()
+    own = [np.frombuffer(x, np.uint64) for x in rows["terms"]]
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]))
     shared_terms = sc.broadcast(known)
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,30 +185,41 @@ def toxicity_scores(
         yield pd.DataFrame({"term": found, "n": total[found]})
 
     texts = docs.select(F.col(text).alias("text"))
-    counted = texts.mapInPandas(frequencies, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    counts = texts.mapInPandas(frequencies, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     n = np.zeros(len(known) + 1)
-    n[counted["term"].to_numpy(np.int64)] = counted["n"]
-    idf = np.log(1 + (n[-1] + 1) / (n[:-1] + 1))
-    labelled = [(*term_numbers(x, known), int(y), int(i)) for x, y, i in zip(rows["text"], rows["label"], rows["id"])]
-    labelled = [x for x in labelled if len(x[0])]
+    n[counts["term"].to_numpy(np.int64)] = counts["n"]
+    often = n[:-1] * RAREST >= n[-1]
+    idf = np.log(1 + (n[-1] + 1) / (n[:-1][often] + 1))
+    chosen = known[often]
+    labelled = []
+    for x, times, y, i in zip(own, rows["times"], rows["label"], rows["id"]):
+        hit = np.isin(x, chosen, assume_unique=True)
+        if hit.any():
+            labelled.append((np.searchsorted(chosen, x[hit]), np.frombuffer(times, np.int32)[hit], int(y), int(i)))
     index = None
     without = float(rows["label"].mean()) if len(rows) else 0.0
     if labelled:
         index = ExampleIndex(labelled, idf)
-        votes = np.array([v[0] for v in index.votes([x[:2] for x in labelled], leave_out=True)])
-        index.calibrate(votes, index.labels)
-    shared = sc.broadcast(index)
+        place = {i: at for at, i in enumerate(index.ids.tolist())}
+        votes = np.array([index.vote(*x[:2], without=place[x[3]])[0] for x in labelled])
+        index.calibrate(votes, np.array([x[2] for x in labelled], np.float64))
+    # Plain arrays travel, so that executors need no copy of this package.
+    shared = sc.broadcast((chosen, index and vars(index)))
 
     @F.pandas_udf("score double, evidence array<struct<id:bigint,cosine:double>>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        chosen, values = shared.value
+        index = ExampleIndex.__new__(ExampleIndex)
+        vars(index).update(values or {})
         for batch in batches:
-            found = [term_numbers(x, shared_terms.value) for x in batch]
-            out = [(without, [])] * len(found)
-            some = [i for i, x in enumerate(found) if len(x[0])]
-            if some:
-                for i, (vote, ids, cosines) in zip(some, shared.value.votes([found[i] for i in some])):
-                    near = [{"id": int(a), "cosine": float(c)} for a, c in zip(ids[:3], cosines[:3])]
-                    out[i] = (shared.value.probability(vote), near)
+            out = []
+            for x in batch:
+                numbers, times = term_numbers(x, chosen)
+                if values is None or not len(numbers):
+                    out.append((without, []))
+                    continue
+                vote, ids, cosines = index.vote(numbers, times)
+                out.append((index.probability(vote), [{"id": int(a), "cosine": float(c)} for a, c in zip(ids[:3], cosines[:3])]))
             yield pd.DataFrame(out, columns=["score", "evidence"])
 
     return docs.select(F.col(id_col), score(F.col(text)).alias("_s")).select(id_col, "_s.*")

@@ -260,6 +260,22 @@ def test_toxicity_compares_with_all_words_of_the_examples(spark):
     assert nearest[20]["id"] == 3 and nearest[20]["cosine"] == pytest.approx(1, abs=1e-5)
 
 
+def test_nearest_examples_equal_a_full_comparison():
+    rnd = np.random.default_rng(7)
+    draw = lambda: np.unique((rnd.random(30) ** 3 * 400).astype(int), return_counts=True)
+    examples = [(*draw(), int(rnd.random() < 0.3), i) for i in range(1500)]
+    index = toxicity.ExampleIndex(examples, rnd.random(400) + 0.5)
+    vectors = np.zeros((1500, 400))
+    for numbers, times, _, i in examples:
+        vectors[i, numbers] = index.weights(numbers, times)
+    for _ in range(50):
+        numbers, times = draw()
+        cosines = vectors[:, numbers] @ index.weights(numbers, times)
+        best, near = index.nearest(numbers, times)
+        assert near == pytest.approx(np.sort(cosines)[::-1][:15], abs=1e-5)
+        assert cosines[index.ids[best]] == pytest.approx(near, abs=1e-5)
+
+
 @pytest.mark.parametrize("score", [quality.quality_scores, toxicity.toxicity_scores])
 def test_scores_separate_held_out_rows(spark, docs, none, score):
     # "gruxle" stands for any term that marks one class; made up for this test.
