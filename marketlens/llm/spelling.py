@@ -4,9 +4,9 @@ Of each word's bigrams the three rarest are its prefix, and two of them that
 do not overlap are its pivots, chosen by dynamic programming to be as rare as
 possible. One edit can damage only one of two disjoint bigrams. Of two words
 one edit apart, the one whose prefix ends earlier in the order of rarity thus
-has a pivot that the other has in its prefix, moved by no more than the edit
-moves it. So joining pivots with prefixes on the bigram, its place and the
-word's length finds every such pair.
+has a pivot that the other has in its prefix, in the same place counted from the
+end that the edit leaves alone. So joining pivots with prefixes on the word's
+length and all letters from that end to the bigram finds every such pair.
 """
 
 from __future__ import annotations
@@ -80,16 +80,20 @@ def near_words(words: DataFrame) -> DataFrame:
 
     size = F.length("word").alias("size")
     placed = Kept(words.select("word", "n", size, chosen("word").alias("c")), "grams").rows
-    prefixes = placed.select("word", "n", "size", F.explode("c.prefix").alias("g")).select("word", "n", "size", "g.*")
-    # An edit before the bigram moves it by the difference in length, one after it does not.
-    moves = [F.struct(F.lit(a).alias("longer"), F.lit(b).alias("moved")) for a, b in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))]
-    pivots = placed.select("word", "n", "size", F.explode("c.pivots").alias("g")).select(
-        F.col("word").alias("other"), F.col("n").alias("other_n"), "size", "g.*", F.explode(F.array(*moves)).alias("m")
+    # One edit leaves the word as it is on one side of the bigram, so that side is compared whole.
+    left, right = F.substring("word", F.lit(1), F.col("g.at") + 2), F.substring("word", F.col("g.at") + 1, F.length("word"))
+    sides = F.explode(F.array(F.struct(F.lit("l").alias("side"), left.alias("part")), F.struct(F.lit("r").alias("side"), right.alias("part"))))
+
+    def halves(grams: str) -> DataFrame:
+        places = placed.select("word", "n", "size", F.explode(grams).alias("g"))
+        return places.select("word", "n", "size", sides.alias("s")).select("word", "n", "size", "s.*")
+
+    prefixes = halves("c.prefix")
+    pivots = halves("c.pivots").select(
+        F.col("word").alias("other"), F.col("n").alias("other_n"), "side", "part",
+        F.explode(F.array(F.col("size") - 1, F.col("size"), F.col("size") + 1)).alias("size"),
     )
-    pivots = pivots.select(
-        "other", "other_n", "gram", (F.col("size") + F.col("m.longer")).alias("size"), (F.col("at") + F.col("m.moved")).alias("at")
-    )
-    same = [prefixes[c] == pivots[c] for c in ("gram", "size", "at")]
+    same = [prefixes[c] == pivots[c] for c in ("side", "part", "size")]
     apart = F.levenshtein("word", "other", 1) == 1
     found = prefixes.join(pivots, same[0] & same[1] & same[2] & apart).select("word", "n", "other", "other_n")
     back = found.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
