@@ -14,17 +14,20 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from marketlens.llm.bpe import SPLIT_PATTERN
 from marketlens.llm.kept import Kept
 
 # Tokens of the first side after which a document goes on in another lane, if a cut is there.
@@ -34,6 +37,10 @@ SLICE = 1 << 19
 # Most frequent pairs whose counts are sent to the tasks; all others meet their counts in a join.
 MOST_SENT = 1 << 20
 SIDE = 1 << 16
+# Parts of texts whose ids are remembered before the memory starts anew.
+MOST_KNOWN = 1 << 19
+
+_SPLIT = regex.compile(SPLIT_PATTERN)
 
 
 def lockstep_cuts(ends: np.ndarray, others: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,9 +96,17 @@ class ByteTokens:
         self.bytes = [b""] * self.tokenizer.get_vocab_size()
         for token, i in self.tokenizer.get_vocab().items():
             self.bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        self.known: dict[str, list[int]] = {}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+        """Ids of each text with a leading space; each part of the split pattern is merged once and remembered."""
+        parts = [_SPLIT.findall(" " + t) for t in texts]
+        if len(self.known) > MOST_KNOWN:
+            self.known = {}
+        new = list(set(chain.from_iterable(parts)).difference(self.known))
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, [x.ids for x in found]))
+        return [list(chain.from_iterable(map(self.known.__getitem__, x))) for x in parts]
 
 
 class PieceTokens:
@@ -124,8 +139,10 @@ class Aligner:
         out = []
         for text, *ids in zip(texts, *[s.encode(texts) for s in self.sides]):
             whole = b" " + text.encode("utf-8", "surrogatepass")
-            right = text and all(b"".join(map(s.bytes.__getitem__, x)) == whole for s, x in zip(self.sides, ids))
-            out.append(tuple(np.array(x if right else [], np.int64) for x in ids))
+            a, b = (np.array(x, np.int64) for x in ids)
+            # A byte-level token stands for the bytes it was cut from, so only lost ones can make a difference.
+            right = text and self.lengths[0][a].sum() == len(whole) and b"".join(map(self.sides[1].bytes.__getitem__, ids[1])) == whole
+            out.append((a, b) if right else (a[:0], b[:0]))
         return out
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, bytes, bytes]]:
