@@ -95,8 +95,8 @@ class Paragraphs:
         return mix(self._over_runs(np.add, mix(self.runs + place.astype(np.uint64))))
 
     def items(self, i: int) -> bytes:
-        """The paragraph's set of runs as sorted hashes."""
-        return np.unique(self.runs[self.first[i] : self.last[i] - RUN + 1]).tobytes()
+        """The hashes of the paragraph's runs."""
+        return self.runs[self.first[i] : self.last[i] - RUN + 1].tobytes()
 
     def points(self) -> tuple[np.ndarray, np.ndarray]:
         """First and one-past-last code point of every word."""
@@ -201,12 +201,19 @@ def _shared_paragraphs(docs: DataFrame, wanted) -> DataFrame:
     return docs.select("row", "id", "text").mapInArrow(found, schema)
 
 
+@F.pandas_udf(BinaryType())
+def _as_set(runs: pd.Series) -> pd.Series:
+    """Sorted hashes without repeats."""
+    return pd.Series([np.unique(np.frombuffer(x, np.uint64)).tobytes() for x in runs], dtype=object)
+
+
 def _classes(paragraphs: DataFrame) -> DataFrame:
     """The class of each distinct paragraph that is similar to another one, as (``unit``, ``label``)."""
     keys = paragraphs.select("unit", F.explode("bands").alias("bucket")).distinct()
 
     def contents(units: DataFrame) -> DataFrame:
-        return paragraphs.groupBy("unit").agg(F.first("items").alias("items")).join(units, "unit")
+        found = paragraphs.groupBy("unit").agg(F.first("items").alias("items")).join(units, "unit")
+        return found.select("unit", _as_set("items").alias("items"))
 
     return linking.components(linking.verified_links(linking.shared_buckets(keys), contents, LEAST_SIMILARITY))
 

@@ -3,9 +3,9 @@
 Terms are words and word beginnings, in lower case, so inflected forms meet;
 those in too few documents tell little and are left out. The examples stand in
 an inverted index whose lists are cut into blocks with the greatest weight of
-each. A document first gets an upper bound for every block, then exact cosines
-block by block, the most promising ones first, until no other block can hold
-one of its nearest examples. So these are the same as in a full comparison.
+each. A document first gets an upper bound for every block, then exact cosines with the
+most promising ones, then with those others that can still hold one of its
+nearest examples. So these are the same as in a full comparison.
 They vote with their similarity, and a logistic fit on the examples' own
 leave-one-out votes turns votes into probabilities.
 """
@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from marketlens.llm.labelled import training_texts
 from marketlens.llm.words import mix, prefix_sums, text_bytes, word_spans
 
-MOST_LABELLED = 4000
+MOST_LABELLED = 2000
 BEGINNINGS = (4, 6)
 # A term counts if one document in so many has it, which also bounds the index.
 RAREST = 150
 NEIGHBOURS = 15
-# Examples in a block, and blocks compared before the bounds are looked at again.
-BLOCK = 64
-BLOCKS_AT_ONCE = 8
+# Examples in a block, and blocks compared before the others are judged by their bounds.
+BLOCK = 256
+FIRST_BLOCKS = 2
 # Weight of the examples' overall share of toxic texts in each vote.
 PRIOR = 0.25
 
@@ -103,15 +103,16 @@ class ExampleIndex:
         blocks = self.part_blocks[part]
         bounds = np.bincount(blocks, weight * self.part_tops[part], minlength=-(-len(self.ids) // BLOCK))
         cosines = np.zeros(len(self.ids))
-        waiting, least = np.argsort(-bounds, kind="stable"), 0.0
-        while len(waiting := waiting[bounds[waiting] > 0]) and bounds[waiting[0]] * (1 + 1e-6) >= least:
+        order, least = np.argsort(-bounds, kind="stable"), 0.0
+        # The most promising blocks give a limit; all others that may reach it follow at once.
+        for blocks_now in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
             chosen = np.zeros(len(bounds), dtype=bool)
-            chosen[waiting[:BLOCKS_AT_ONCE]] = True
-            waiting = waiting[BLOCKS_AT_ONCE:]
-            hit = chosen[blocks]
-            own, length = part[hit], self.part_sizes[part[hit]]
+            chosen[blocks_now] = bounds[blocks_now] * (1 + 1e-6) >= least
+            own = part[chosen[blocks]]
+            length = self.part_sizes[own]
             at = _spread(self.part_starts[own], length)
-            cosines += np.bincount(self.owners[at], np.repeat(weight[hit], length) * self.values[at], minlength=len(cosines))
+            products = np.repeat(weight[chosen[blocks]], length) * self.values[at]
+            cosines += np.bincount(self.owners[at], products, minlength=len(cosines))
             if without >= 0:
                 cosines[without] = 0
             if len(cosines) > NEIGHBOURS:
