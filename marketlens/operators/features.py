@@ -16,9 +16,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import cut_lineage
+
 NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 FIELD = r'^(-?[0-9]+(\.[0-9]+)?|"-?[0-9]+")\z'
 MIN_BINS = 32
+# Kinds of fields, and the least share that a group counts with in the stability index.
+MISSING, CODE, RANGE = 0, 1, 2
+LEAST_SHARE = 0.0001
 
 
 def parse_feature_lines(lines: DataFrame, n_features: int = 40) -> DataFrame:
@@ -149,3 +154,71 @@ def as_vectors(encoded: DataFrame, profile: CategoryProfile | None, n_features:
     """Add an ML vector column; with a profile its categorical features are declared as such."""
     meta = feature_metadata(profile, n_features)
     return encoded.withColumn(out, array_to_vector("features").alias(out, metadata=meta))
+
+
+def decile_cuts(counts: DataFrame) -> DataFrame:
+    """Per feature the nine numbers that cut its rows into tenths, from ``(feature, number, n)``.
+
+    Cut ``j`` is the least number with at least ``j`` tenths of the rows at or
+    below it. Numbers are dealt out in ranges, so that a feature with very
+    many different numbers is ranked by several tasks; only the sum of each
+    range meets those of the others.
+    """
+    ranges = counts.repartitionByRange("feature", "number").withColumn("part", F.spark_partition_id())
+    ranges = cut_lineage(ranges)
+    feature = Window.partitionBy("feature")
+    below = feature.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranges.groupBy("feature", "part").agg(F.sum("n").alias("rows")).select(
+        "feature", "part", F.coalesce(F.sum("rows").over(below), F.lit(0)).alias("before"), F.sum("rows").over(feature).alias("total")
+    )
+    so_far = F.col("before") + F.sum("n").over(Window.partitionBy("feature", "part").orderBy("number"))
+    reached = ranges.join(sums, ["feature", "part"]).select("feature", "number", "total", so_far.alias("reached"))
+    cuts = [F.min(F.when(F.col("reached") * 10 >= F.col("total") * j, F.col("number"))) for j in range(1, 10)]
+    return reached.groupBy("feature").agg(F.array(*cuts).alias("cuts"))
+
+
+def feature_drift(rows: DataFrame, n_features: int = 40) -> DataFrame:
+    """Population stability index of every feature between the ``train`` and ``test`` rows.
+
+    A field belongs to the group of missing values, to its category code, or to
+    one of ten number ranges cut at the deciles of the training rows. Fields
+    are counted by value first, so everything after that works on distinct
+    values. Without rows on one side the index is null, as are that side's
+    shares.
+    """
+    field = F.col("field")
+    kind = F.when(field == "-1", MISSING).when(_quoted(field), CODE).otherwise(RANGE)
+    code = F.when(_quoted(field), F.regexp_replace(field, '"', "").try_cast("long"))
+    number = F.when(~_quoted(field) & (field != "-1"), field.try_cast("double"))
+    cells = rows.select("split", F.posexplode("fields").alias("feature", "field"))
+    counts = cut_lineage(
+        cells.groupBy("feature", kind.alias("kind"), code.alias("code"), number.alias("number")).agg(
+            F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "test").alias("test")
+        )
+    )
+    cuts = decile_cuts(counts.where((F.col("kind") == RANGE) & (F.col("train") > 0)).select("feature", "number", F.col("train").alias("n")))
+    in_range = F.size(F.filter(F.coalesce("cuts", F.array().cast("array<double>")), lambda cut: cut < F.col("number")))
+    group = F.when(F.col("kind") == RANGE, in_range.cast("long")).otherwise(F.col("code"))
+    groups = counts.join(cuts, "feature", "left").groupBy("feature", "kind", group.alias("group")).agg(
+        F.sum("train").alias("train"), F.sum("test").alias("test")
+    )
+    # One feature has as many groups as codes, so this window stays small.
+    feature = Window.partitionBy("feature")
+    shares = groups.select(
+        "*", *[F.try_divide(F.col(side), F.sum(side).over(feature)).alias(f"{side}_share") for side in ("train", "test")]
+    )
+    p, q = (F.when(F.col(c).isNotNull(), F.greatest(c, F.lit(LEAST_SHARE))) for c in ("train_share", "test_share"))
+    missing = F.col("kind") == MISSING
+
+    def share_missing(side: str) -> Column:
+        known = F.col(f"{side}_share").isNotNull()
+        return F.sum(F.when(known, F.when(missing, F.col(f"{side}_share")).otherwise(0.0)))
+
+    drift = shares.groupBy("feature").agg(
+        F.sum((q - p) * F.log(q / p)).alias("psi"),
+        share_missing("train").alias("train_missing"),
+        share_missing("test").alias("test_missing"),
+        F.sum(F.when((F.col("kind") == CODE) & (F.col("train") == 0), F.col("test")).otherwise(0)).alias("unseen_codes"),
+    )
+    features = rows.sparkSession.range(n_features).select(F.col("id").cast("int").alias("feature"))
+    return features.join(drift, "feature", "left").fillna(0, ["unseen_codes"])

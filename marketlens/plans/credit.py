@@ -91,6 +91,40 @@ SELECT feature, min, max, cardinality, CAST(greatest(max(cardinality) OVER (), 3
 """
 
 
+def credit_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature of the rows to be scored has drifted from the training rows."""
+    return features.feature_drift(loan_lines_ingest(spark, root), N_FEATURES)
+
+
+CREDIT_FEATURE_DRIFT_SQL = "WITH v AS (" + LOAN_LINES_INGEST_SQL + """),
+c AS (
+  SELECT v.split, CAST(u.pos - 1 AS INTEGER) AS feature, u.value = '-1' AS missing,
+         CASE WHEN starts_with(u.value, '"') THEN CAST(replace(u.value, '"', '') AS BIGINT) END AS code,
+         CASE WHEN u.value <> '-1' THEN TRY_CAST(u.value AS DOUBLE) END AS number
+  FROM v, unnest(v.fields) WITH ORDINALITY AS u(value, pos)
+), r AS (
+  SELECT feature, number, count(*) OVER (PARTITION BY feature ORDER BY number) AS reached,
+         count(*) OVER (PARTITION BY feature) AS total
+  FROM c WHERE split = 'train' AND number IS NOT NULL
+), cuts AS (
+  SELECT feature, j, min(number) AS cut FROM r, range(1, 10) AS s(j) WHERE 10 * reached >= j * total GROUP BY feature, j
+), g AS (
+  SELECT c.feature, missing, code, CASE WHEN number IS NOT NULL THEN
+           (SELECT count(*) FROM cuts WHERE cuts.feature = c.feature AND cut < number) END AS part,
+         count(*) FILTER (WHERE split = 'train') AS train, count(*) FILTER (WHERE split = 'test') AS test
+  FROM c GROUP BY ALL
+), s AS (
+  SELECT *, train / nullif(sum(train) OVER w, 0) AS p, test / nullif(sum(test) OVER w, 0) AS q
+  FROM g WINDOW w AS (PARTITION BY feature)
+)
+SELECT feature, sum((greatest(q, 0.0001) - greatest(p, 0.0001)) * ln(greatest(q, 0.0001) / greatest(p, 0.0001))) AS psi,
+       coalesce(sum(p) FILTER (WHERE missing), 0) AS train_missing,
+       coalesce(sum(q) FILTER (WHERE missing), 0) AS test_missing,
+       CAST(coalesce(sum(test) FILTER (WHERE code IS NOT NULL AND train = 0), 0) AS BIGINT) AS unseen_codes
+FROM s GROUP BY feature
+"""
+
+
 @dataclass
 class Prepared:
     """Encoded rows with vectors, the collected profile, and the keyed hold-out split of train rows."""

@@ -11,8 +11,8 @@ from marketlens.sources.cells import scan_key_range
 PROFILE_CELLS = [("info", "id"), ("info", "level"), ("info", "city")]
 
 
-def member_key_range_scan(spark: SparkSession, root: str, start: str = "100", stop: str = "200") -> DataFrame:
-    """Members whose row key lies in ``[start, stop)``, with id, level and city decoded."""
+def member_key_range_scan(spark: SparkSession, root: str, start: str | None = "100", stop: str | None = "200") -> DataFrame:
+    """Members whose row key lies in ``[start, stop)`` (None: open), with id, level and city decoded."""
     rows = scan_key_range(table(spark, root, "member_cells"), start, stop, PROFILE_CELLS)
     return rows.select(
         "row_key",

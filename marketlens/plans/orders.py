@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.relational import drop_repeats, filter_status_window, latest_versions
-from marketlens.session import fs_path, latest_partition, scratch_path, table
+from marketlens.operators.relational import drop_repeats, filter_status_window, latest_versions, ordered_prefix
+from marketlens.session import cut_lineage, fs_path, latest_partition, scratch_path, table
 
 ORDER_COLUMNS = [
     "order_id",
@@ -361,6 +361,64 @@ SELECT *, max(num) OVER (PARTITION BY dt, member_id) AS max_num FROM n
 """
 
 
+def fifths(df: DataFrame, column: str) -> F.Column:
+    """The score of ``column``: 1 plus the whole fifths of all rows with a smaller value, so 1 to 5.
+
+    The score only rises with the value, so the least value of each score says
+    it all: rows are counted by value and compared with four literals.
+    """
+    counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = ordered_prefix(counts, ["value"], "n", "smaller")
+    rows = df.count()
+    starts = ranked.agg(
+        *[F.min(F.when(F.col("smaller") * 5 >= F.lit(step * rows), F.col("value"))).alias(str(step)) for step in range(1, 5)]
+    ).first()
+    score = F.lit(1)
+    for start in starts:
+        if start is not None:
+            score += (F.col(column) >= F.lit(start)).cast("int")
+    return score
+
+
+def member_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every buyer's last day, orders and amount spent, each scored from 1 to 5 against all buyers.
+
+    Only current orders with status ``SUCCESS``, a known member and a known
+    trade time count; refunded orders bring no value.
+    """
+    feed = table(spark, root, "trade_orders")
+    orders = current_orders(feed, ["member_id", "status", "trade_time", "pay_amount"])
+    paid = orders.where((F.col("status") == "SUCCESS") & F.col("trade_time").isNotNull() & F.col("member_id").isNotNull())
+    members = cut_lineage(
+        paid.groupBy("member_id").agg(
+            F.unix_date(F.to_date(F.max("trade_time"))).alias("day"),
+            F.count(F.lit(1)).alias("orders"),
+            F.round(F.sum(F.coalesce("pay_amount", F.lit(0.0))), 2).alias("amount"),
+        )
+    )
+    return members.select(
+        "member_id", F.date_from_unix_date("day").alias("last_day"), "orders", "amount",
+        fifths(members, "day").alias("recency"),
+        fifths(members, "orders").alias("frequency"),
+        fifths(members, "amount").alias("monetary"),
+    )
+
+
+MEMBER_VALUE_SCORES_SQL = """
+WITH m AS (
+  SELECT member_id, CAST(max(trade_time) AS DATE) AS last_day, count(*) AS orders,
+         round(sum(coalesce(pay_amount, 0)), 2) AS amount
+  FROM (SELECT * FROM trade_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1)
+  WHERE status = 'SUCCESS' AND trade_time IS NOT NULL AND member_id IS NOT NULL
+  GROUP BY member_id
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_day) - 1) // count(*) OVER () AS recency,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency,
+       1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER () AS monetary
+FROM m
+"""
+
+
 def order_report_incremental(
     spark: SparkSession,
     root: str,

@@ -22,17 +22,19 @@ def decode_utf8(value: F.Column) -> F.Column:
 
 def scan_key_range(
     cells: DataFrame,
-    start: str,
-    stop: str,
+    start: str | None,
+    stop: str | None,
     columns: Sequence[tuple[str, str]],
 ) -> DataFrame:
     """One row per row key in ``[start, stop)`` with any cell; chosen cells decoded as text.
 
+    A bound that is None leaves that end of the range open.
     ``columns`` lists ``(family, qualifier)`` pairs; each becomes a string
     column named after the qualifier, holding the newest version (ties to the
     greater bytes), or null if absent or not valid UTF-8.
     """
-    in_range = cells.where((F.col("row_key") >= F.lit(start)) & (F.col("row_key") < F.lit(stop)))
+    in_range = cells if start is None else cells.where(F.col("row_key") >= F.lit(start))
+    in_range = in_range if stop is None else in_range.where(F.col("row_key") < F.lit(stop))
     aggs = []
     for family, qualifier in columns:
         hit = (F.col("family") == family) & (F.col("qualifier") == qualifier)

@@ -148,3 +148,23 @@ def test_trees_fit_on_fewer_rows_than_codes(spark, data_root, job):
     got = job(spark, root).collect()
     ingested = credit.loan_lines_ingest(spark, root)
     assert len(got) == (1 if "eval" in job.__name__ else ingested.where("split = 'test'").count())
+
+
+def test_feature_drift_matches_sql(spark, sf, odd):
+    for root in (sf, odd):
+        assert_same(credit.credit_feature_drift(spark, root), root, credit.CREDIT_FEATURE_DRIFT_SQL)
+
+
+def test_feature_drift_of_equal_new_and_absent_rows(spark):
+    schema = "split string, fields array<string>"
+    fields = [["1", '"3"'], ["2.5", "-1"], ["2.5", '"4"']]
+    train = spark.createDataFrame([("train", f) for f in fields], schema)
+    test = spark.createDataFrame([("test", f) for f in fields], schema)
+    same = features.feature_drift(train.union(test), 2).collect()
+    assert [abs(r["psi"]) < 1e-12 for r in same] == [True, True]
+    new = spark.createDataFrame([("test", ["9", '"5"'])], schema)
+    drifted = {r["feature"]: r for r in features.feature_drift(train.union(new), 2).collect()}
+    assert drifted[1]["unseen_codes"] == 1 and drifted[1]["psi"] > 0
+    assert drifted[1]["train_missing"] == pytest.approx(1 / 3) and drifted[1]["test_missing"] == 0
+    alone = features.feature_drift(train, 3).collect()
+    assert len(alone) == 3 and all(r["psi"] is None and r["test_missing"] is None for r in alone)

@@ -13,6 +13,7 @@ ORACLE = [
     (orders.order_history, orders.ORDER_HISTORY_SQL),
     (orders.buyer_retention, orders.BUYER_RETENTION_SQL),
     (orders.daily_purchase_counts, orders.DAILY_PURCHASE_COUNTS_SQL),
+    (orders.member_value_scores, orders.MEMBER_VALUE_SCORES_SQL),
 ]
 
 
@@ -129,3 +130,17 @@ def test_only_written_days_are_replaced(spark, tmp_path):
     orders.write_days(spark.createDataFrame([("20150102", 2, 3)], schema), path)
     got = spark.read.parquet(path).select(F.col("dt").cast("string"), "member_id", "num").collect()
     assert sorted(map(tuple, got)) == [("20150101", 1, 1), ("20150102", 2, 3)]
+
+
+def test_member_scores_share_ties_and_start_at_one(spark, tmp_path):
+    import datetime as dt
+
+    day = dt.datetime(2015, 3, 1)
+    members = [1, 2, 3, 4, 4] + [5] * 7
+    rows = [(i, "pos", "m", None, m, "SUCCESS", day, day, None, None) for i, m in enumerate(members)]
+    root = write_tables(spark, str(tmp_path), trade_orders=(rows + rows[:2], ORDER_SCHEMA))
+    got = {r["member_id"]: r for r in orders.member_value_scores(spark, root).collect()}
+    assert [got[m]["frequency"] for m in range(1, 6)] == [1, 1, 1, 4, 5]
+    assert {(r["recency"], r["monetary"], r["amount"]) for r in got.values()} == {(1, 1, 0.0)}
+    empty = write_tables(spark, str(tmp_path / "none"), trade_orders=([], ORDER_SCHEMA))
+    assert orders.member_value_scores(spark, empty).count() == 0

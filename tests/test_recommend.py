@@ -192,3 +192,26 @@ def test_hit_rates_count_distinct_items(spark):
     rates = ratings.hit_rates(recommended, bought, recommended.select("member_id").distinct())
     assert sorted(map(tuple, rates.collect())) == [(1, 2, 1, 0.1, 0.5), (2, 1, 0, 0.0, 0.0)]
     assert tuple(ratings.hit_rate_summary(rates).first()) == (2, 0.05, 0.25)
+
+
+def test_similar_items_and_city_lists_match_sql(spark, sf, odd):
+    for root in (sf, odd):
+        assert_same(ratings.also_bought_items(spark, root), root, ratings.ALSO_BOUGHT_ITEMS_SQL)
+        assert_same(ratings.cold_start_recommendations(spark, root), root, ratings.COLD_START_RECOMMENDATIONS_SQL)
+
+
+def test_similar_items_of_a_very_active_member(spark, tmp_path):
+    # Member 1 buys 40 items, most of which nobody else buys; some items share all buyers.
+    bought = [(1, i) for i in range(1, 41)] + [(2, i) for i in range(1, 7)] + [(3, 2), (3, 3), (4, 99), (2, 6)]
+    rows = [("20151218", m, i, None, 1) for m, i in bought]
+    root = write_tables(spark, str(tmp_path), purchase_counts=(rows, COUNT_SCHEMA))
+    assert_same(ratings.also_bought_items(spark, root), root, ratings.ALSO_BOUGHT_ITEMS_SQL)
+    assert rec.similar_items(spark.createDataFrame([], "member_id bigint, item_id bigint")).count() == 0
+
+
+def test_city_lists_fill_up_with_best_sellers(spark):
+    bought = spark.createDataFrame([(1, 7), (1, 7), (2, 8), (3, 8), (4, 9)], "member_id bigint, item_id bigint")
+    members = spark.createDataFrame([(1, "a"), (1, "a"), (5, "b"), (6, None)], "member_id bigint, city string")
+    got = {r["city"]: [tuple(x) for x in r["best"]] for r in rec.best_sellers_by_group(bought, members, "city", 2).collect()}
+    assert got == {"a": [(7, 1, 1), (8, 0, 2)], "b": [(8, 0, 2), (7, 0, 1)], None: [(8, 0, 2), (7, 0, 1)]}
+    assert rec.best_sellers_by_group(bought.limit(0), members, "city", 2).where(F.size("best") > 0).count() == 0
