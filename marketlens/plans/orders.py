@@ -451,3 +451,41 @@ def order_report_incremental(
         glob=None if is_folder else "trade_orders.parquet",
     )
     return report if report is not None else daily_merchant_order_report(spark, root).limit(0)
+
+
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The parquet table ``name`` read as a stream of files, whether it is a folder or a single file."""
+    fs, path = fs_path(spark, f"{root}/{name}.parquet")
+    reader = spark.readStream.schema(table(spark, root, name).schema).option("maxFilesPerTrigger", files_per_batch)
+    if fs.getFileStatus(path).isDirectory():
+        return reader.parquet(f"{root}/{name}.parquet")
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def merchant_hourly_sales(
+    spark: SparkSession, root: str, out_path: str | None = None, checkpoint_path: str | None = None
+) -> DataFrame:
+    """Orders, units and sales value per merchant and hour, from orders and lines that arrive as separate streams.
+
+    With the same ``out_path`` and ``checkpoint_path`` a later call updates
+    only the hours that newly arrived files change.
+    """
+    from marketlens.streaming.hourly_sales import run_hourly_sales
+
+    return run_hourly_sales(
+        table_stream(spark, root, "trade_orders"),
+        table_stream(spark, root, "order_lines"),
+        out_path or scratch_path(spark, "hourly-sales"),
+        checkpoint_path or scratch_path(spark, "hourly-sales-progress"),
+        REPORT_STATUSES,
+    )
+
+
+MERCHANT_HOURLY_SALES_SQL = """
+SELECT o.merchant_id, date_trunc('hour', trade_time) AS sales_hour, count(DISTINCT order_id) AS orders,
+       CAST(sum(coalesce(qty, 0)) AS BIGINT) AS units, sum(coalesce(qty, 0) * unit_price) AS amount
+FROM (SELECT * FROM trade_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1) o
+JOIN (SELECT DISTINCT ON (order_id, line_no) order_id, qty, unit_price FROM order_lines) USING (order_id)
+WHERE status IN ('SUCCESS', 'REFUND', 'PARTIAL_REFUND') AND trade_time IS NOT NULL
+GROUP BY ALL
+"""
