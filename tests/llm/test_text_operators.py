@@ -6,13 +6,16 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    bpe, credentials, linking, merkle, neardup, neighbours, packing, passages, quality, repetition, sharding, toxicity,
+    bpe, credentials, linking, membership, merkle, neardup, neighbours, packing, passages, quality, repetition,
+    sharding, toxicity,
 )
+from marketlens.llm.kept import Kept
 
 WORDS = "river stone lamp green paper cloud seven walk under bright table winter apple night road song".split()
 SCHEMA = "doc_id bigint, text string, source string, kept string, row string"
@@ -289,3 +292,25 @@ def test_scores_separate_held_out_rows(spark, docs, none, score):
     assert len(some) == len(odd_rows()) and all(0 <= r["score"] <= 1 for r in some)
     assert score(none, labels, "mark", F.lit(True)).count() == 0
     assert score(docs, labels.limit(0), "mark", F.lit(True)).count() == len(odd_rows())
+
+
+def test_key_filter_passes_few_other_keys(spark):
+    rnd = np.random.default_rng(8)
+    keys, others = (rnd.integers(-(2**63), 2**63 - 1, 40_000) for _ in range(2))
+    table = spark.createDataFrame(pd.DataFrame({"key": keys}))
+    bits = membership.key_filter(table, "key")
+    assert membership.passes(bits, keys).all()
+    assert membership.passes(bits, others).mean() < 0.025
+    found = spark.createDataFrame(pd.DataFrame({"key": others})).where(membership.may_be_among(table, "key", F.col("key"))).count()
+    assert found == membership.passes(bits, others).sum()
+    assert not membership.passes(membership.key_filter(table.limit(0), "key"), others).any()
+
+
+def test_kept_tables_leave_no_shuffle_files(spark):
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, shuffles = spark.conf.get(option), tracker.shuffleStatuses().size()
+    table = Kept(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert table.rows.count() == 7 and spark.conf.get(option) == before
+    table.remove()
+    assert tracker.shuffleStatuses().size() <= shuffles + 1
