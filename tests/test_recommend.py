@@ -215,3 +215,13 @@ def test_city_lists_fill_up_with_best_sellers(spark):
     got = {r["city"]: [tuple(x) for x in r["best"]] for r in rec.best_sellers_by_group(bought, members, "city", 2).collect()}
     assert got == {"a": [(7, 1, 1), (8, 0, 2)], "b": [(8, 0, 2), (7, 0, 1)], None: [(8, 0, 2), (7, 0, 1)]}
     assert rec.best_sellers_by_group(bought.limit(0), members, "city", 2).where(F.size("best") > 0).count() == 0
+
+
+def test_factor_blocks_follow_the_cores(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert rec.factor_blocks(spark.range(100)) == spark.sparkContext.defaultParallelism
+        assert rec.factor_blocks(spark.range(20 * rec.RATINGS_PER_BLOCK)) == 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
