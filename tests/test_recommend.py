@@ -217,6 +217,16 @@ def test_city_lists_fill_up_with_best_sellers(spark):
     assert rec.best_sellers_by_group(bought.limit(0), members, "city", 2).where(F.size("best") > 0).count() == 0
 
 
+def test_item_search_ends_before_the_last_items(spark, monkeypatch):
+    users = spark.createDataFrame([(i, [1.0, i / 10]) for i in range(20)], "id int, features array<float>")
+    items = spark.createDataFrame([(i, [1000.0 / (i + 1), 0.0]) for i in range(200)], "id int, features array<float>")
+    collected, plain = [], rec._longest_items
+    monkeypatch.setattr(rec, "_longest_items", lambda *args: collected.append(plain(*args)) or collected[-1])
+    got = rec.top_items(users, items, 5, most=20).where("_u = 7").orderBy("rank").collect()
+    assert [r["_i"] for r in got] == [0, 1, 2, 3, 4]
+    assert sum(map(len, collected)) < 60
+
+
 def test_factor_blocks_follow_the_cores(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
