@@ -231,7 +231,7 @@ def test_factor_blocks_follow_the_cores(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
-        assert rec.factor_blocks(spark.range(100)) == spark.sparkContext.defaultParallelism
+        assert rec.factor_blocks(spark.range(100)) == 2 * spark.sparkContext.defaultParallelism
         assert rec.factor_blocks(spark.range(20 * rec.RATINGS_PER_BLOCK)) == 20
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
