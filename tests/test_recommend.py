@@ -1,8 +1,12 @@
+import random
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from table_checks import assert_same, bag, write_tables
 from pyspark.sql import functions as F
 
+from marketlens.operators import overlaps
 from marketlens.operators import recommend as rec
 from marketlens.plans import members, ratings
 
@@ -209,6 +213,24 @@ def test_similar_items_of_a_very_active_member(spark, tmp_path):
     assert rec.similar_items(spark.createDataFrame([], "member_id bigint, item_id bigint")).count() == 0
 
 
+def test_similar_items_write_no_table_of_pairs(spark, capsys):
+    rec.similar_items(spark.createDataFrame([(1, 1), (1, 2), (2, 2)], "member_id bigint, item_id bigint")).explain()
+    assert not [x for x in capsys.readouterr().out.splitlines() if "Join" in x and "member_id" in x]
+
+
+def test_most_similar_sets_equal_a_full_comparison(spark, monkeypatch):
+    # Small bounds, so that every task goes through several blocks and parts.
+    for name, value in {"FREQUENT": 3, "MOST_HELD": 40, "MOST_MET": 20, "FIRST_PATTERNS": 2}.items():
+        monkeypatch.setattr(overlaps, name, value)
+    rnd = random.Random(5)
+    sets = {i: {int(rnd.paretovariate(0.7)) % 50 for _ in range(rnd.randint(1, 9))} for i in range(120)}
+    rows = [(i, m) for i, members in sets.items() for m in members]
+    got = overlaps.most_similar(spark.createDataFrame(rows, "id bigint, member bigint"), 4).collect()
+    for i, a in sets.items():
+        near = sorted((-Fraction(len(a & b) ** 2, len(b)), j, len(a & b), len(b)) for j, b in sets.items() if a & b)[:4]
+        assert {tuple(r)[1:] for r in got if r["id"] == i} == {x[1:] for x in near}
+
+
 def test_city_lists_fill_up_with_best_sellers(spark):
     bought = spark.createDataFrame([(1, 7), (1, 7), (2, 8), (3, 8), (4, 9)], "member_id bigint, item_id bigint")
     members = spark.createDataFrame([(1, "a"), (1, "a"), (5, "b"), (6, None)], "member_id bigint, city string")
