@@ -253,7 +253,14 @@ def test_factor_blocks_follow_the_cores(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
-        assert rec.factor_blocks(spark.range(100)) == 2 * spark.sparkContext.defaultParallelism
+        assert rec.factor_blocks(spark.range(100)) == spark.sparkContext.defaultParallelism
         assert rec.factor_blocks(spark.range(20 * rec.RATINGS_PER_BLOCK)) == 20
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_fewer_ids_get_fewer_factor_blocks(spark):
+    few_members = spark.range(400).selectExpr("id % 4 AS member_id", "id AS item_id")
+    most = rec.factor_blocks(few_members)
+    assert rec.side_blocks(few_members) == (-(-most // 4), most)
+    assert rec.side_blocks(few_members.selectExpr("item_id AS member_id", "item_id")) == (most, most)
