@@ -1,6 +1,8 @@
 """Each operation on small built tables with odd rows, against brute force or a round trip."""
 
 import collections
+import contextlib
+import io
 import os
 import random
 import re
@@ -255,6 +257,24 @@ def test_similar_pairs_inside_a_family_are_linked(spark):
     assert {tuple(sorted(r)) for r in links.collect()} == {(i, i + 1) for i in range(0, 40, 2)}
 
 
+def test_near_duplicates_read_each_text_once_a_step(spark, monkeypatch):
+    steps = {}
+
+    class Explained(Kept):
+        def __init__(self, df, name="step"):
+            with contextlib.redirect_stdout(io.StringIO()) as plan:
+                df.explain()
+            steps[name] = len(re.findall("EvalPython|MapInArrow", plan.getvalue()))
+            super().__init__(df, name)
+
+    monkeypatch.setattr(neardup, "Kept", Explained)
+    monkeypatch.setattr(linking, "Kept", Explained)
+    docs = spark.createDataFrame([(i, prose(i // 2, 60) + " end" * (i % 2)) for i in range(8)], "doc_id bigint, text string")
+    sizes = [r["class_size"] for r in neardup.near_duplicate_classes(docs).collect()]
+    assert sizes == [2] * 8
+    assert steps["signatures"] == steps["items"] == steps["leading"] == 1
+
+
 def test_toxicity_compares_with_all_words_of_the_examples(spark):
     rows = [(i, f"{prose(i, 30)} rare{i}", i % 2) for i in range(20)] + [(20, f"{prose(3, 30)} rare3", 0)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, mark int")
